@@ -15,10 +15,10 @@ like an RDD ``zipWithIndex`` after a ``filter``:
    contain dropped rows shuffle, by (file, block), and number their kept rows
    with ``row_number``; each such window holds at most ``block_rows`` rows.
 
-``number_in_order`` gives 1-based positions in a total order.  It sorts once
-(range partitioned), writes the sorted rows with their partition and in-partition
-index to the checkpoint folder so both passes see the same placement, and
-adds per-partition offsets.
+``number_in_order`` gives 1-based positions in a total order.  Small inputs
+use one window; large ones are sorted once (range partitioned), written with
+their partition and in-partition index to the checkpoint folder so both
+passes see the same placement, and numbered with per-partition offsets.
 """
 
 from __future__ import annotations
@@ -68,14 +68,20 @@ def number_in_storage_order(df: DataFrame, keep: Column, id_col: str = "row_id",
     return clean.select(*cols, id_col).unionByName(gapped.select(*cols, id_col))
 
 
-def number_in_order(df: DataFrame, order: list[Column], position_col: str = "position") -> DataFrame:
+def number_in_order(df: DataFrame, order: list[Column], position_col: str = "position",
+                    single_task_rows: int = 1_000_000) -> DataFrame:
     """Add a 1-based ``position_col`` following the total order ``order``.
 
-    Rows equal in every order key take consecutive positions.  The sorted
-    rows are written once to the checkpoint folder (``DataFrame.checkpoint``)
-    so that the per-partition counts and the final numbering read the same
-    placement, even if an executor is lost in between.
+    Rows equal in every order key take consecutive positions.  The rows are
+    counted first: up to ``single_task_rows`` rows are numbered by one
+    window in one task.  Larger inputs are sorted (range partitioned) and
+    written once to the checkpoint folder (``DataFrame.checkpoint``) with
+    their partition and in-partition index, so that the per-partition counts
+    and the final numbering read the same placement even if an executor is
+    lost in between; offsets per partition then give the positions.
     """
+    if df.count() <= single_task_rows:
+        return df.withColumn(position_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
     checkpoint_root(df.sparkSession)
     sorted_rows = (df.orderBy(*order)
                    .withColumn("_pid", F.spark_partition_id())

@@ -109,3 +109,45 @@ def run_courses_job(spark: SparkSession, input_root: str, output_dir: str) -> Da
     ranked_courses(read_table(spark, input_root, "courses")).write.mode("overwrite").parquet(
         f"{out}/interview_course_ranking")
     return written
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the
+# queries above return; the tests compare each query with it.
+CATALOG_SQL = """
+SELECT c.id AS course_id, c.title AS course_title, c.created, c.rating, c.instructors_id,
+       i.display_name, i.job_title
+FROM courses c JOIN instructors i ON c.instructors_id = i.id
+"""
+
+TOP_SPARK_INSTRUCTOR_SQL = """
+SELECT display_name, job_title FROM (""" + CATALOG_SQL + """) j
+WHERE lower(course_title) LIKE '%spark%' AND created > TIMESTAMPTZ '2018-01-01 00:00:00+00'
+ORDER BY rating DESC NULLS LAST, course_id ASC
+LIMIT 1
+"""
+
+INTERVIEW_RANKING_SQL = """
+WITH k AS (
+  SELECT id, title,
+         round(CAST(CAST(rating AS VARCHAR) AS DECIMAL(38, 10)), 1)::DOUBLE AS course_rating, created
+  FROM courses WHERE regexp_matches(lower(title), 'interviews?'))
+SELECT id, title, course_rating, created,
+       (row_number() OVER (ORDER BY course_rating DESC NULLS LAST, created DESC NULLS LAST,
+                           id ASC NULLS LAST))::INTEGER AS position
+FROM k
+"""
+
+RATING_BY_JOB_TITLE_SQL = """
+SELECT job_title, count(*)::BIGINT AS courses, count(rating)::BIGINT AS rated_courses, avg(rating) AS avg_rating
+FROM (""" + CATALOG_SQL + """) j GROUP BY job_title
+"""
+
+INSTRUCTOR_TOP_COURSE_SQL = """
+WITH r AS (
+  SELECT instructors_id, id, title, rating,
+         count(*) OVER (PARTITION BY instructors_id) AS courses,
+         row_number() OVER (PARTITION BY instructors_id
+                            ORDER BY rating DESC NULLS LAST, created DESC NULLS LAST, id ASC NULLS LAST) AS rn
+  FROM courses WHERE instructors_id IS NOT NULL)
+SELECT instructors_id, courses::BIGINT AS courses, id, title, rating FROM r WHERE rn = 1
+"""

@@ -148,3 +148,57 @@ def run_flights_job(spark: SparkSession, input_root: str, output_dir: str) -> Da
     good.write.mode("overwrite").parquet(f"{out}/good_lines")
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/placement_counts")
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the
+# queries above return; the tests compare each query with it.
+_NUMBERED_LINES_SQL = """
+WITH l AS (SELECT value, row_number() OVER () AS pos FROM departure_lines),
+h AS (SELECT value FROM l WHERE pos = 1),
+k AS (SELECT value, (row_number() OVER (ORDER BY pos) - 1)::BIGINT AS row_id,
+             string_split(value, ',') AS f
+      FROM l WHERE value <> (SELECT value FROM h)),
+p AS (SELECT row_id, value, CASE WHEN len(f) >= 4 THEN f[4] END AS origin, f FROM k)
+"""
+
+LINE_PLACEMENT_SQL = _NUMBERED_LINES_SQL + """
+SELECT row_id, value, origin,
+       (CASE WHEN coalesce(origin = 'ATL', false) THEN 0 ELSE row_id % 3 + 1 END)::INTEGER AS partition
+FROM p
+"""
+
+PARTITION_PLACEMENT_SQL = _NUMBERED_LINES_SQL + """,
+placed AS (SELECT (CASE WHEN coalesce(origin = 'ATL', false) THEN 0 ELSE row_id % 3 + 1 END)::INTEGER AS partition,
+                  coalesce(origin = 'ATL', false) AS pinned FROM p),
+parts AS (SELECT range::INTEGER AS partition FROM range(4))
+SELECT parts.partition, count(placed.partition)::BIGINT AS rows,
+       coalesce(sum(CASE WHEN placed.pinned THEN 1 ELSE 0 END), 0)::BIGINT AS pinned_rows
+FROM parts LEFT JOIN placed ON parts.partition = placed.partition
+GROUP BY parts.partition
+"""
+
+LINE_QUARANTINE_SQL = _NUMBERED_LINES_SQL + """,
+r AS (SELECT row_id, value,
+  CASE WHEN len(f) <> 5 THEN 'field_count'
+       WHEN NOT regexp_full_match(f[1], '[0-9]{8}') THEN 'date'
+       WHEN NOT (regexp_full_match(f[2], '-?[0-9]+') AND regexp_full_match(f[3], '-?[0-9]+')) THEN 'number'
+       WHEN NOT regexp_full_match(f[4], '[A-Z]{3}') THEN 'origin'
+       WHEN NOT regexp_full_match(f[5], '[A-Z]{3}') THEN 'destination' END AS reason
+  FROM p)
+SELECT row_id, value, reason FROM r WHERE reason IS NOT NULL
+"""
+
+ORIGIN_SHARE_SQL = """
+WITH h AS (SELECT value FROM departure_lines LIMIT 1),
+k AS (SELECT string_split(value, ',') AS f FROM departure_lines WHERE value <> (SELECT value FROM h))
+SELECT CASE WHEN len(f) >= 4 THEN f[4] END AS origin, count(*)::BIGINT AS lines,
+       round(count(*) / (SELECT count(*) FROM k), 6) AS share
+FROM k GROUP BY 1
+"""
+
+ORIGIN_COUNTS_SQL = """
+SELECT string_split(value, ',')[4] AS origin, count(*)::BIGINT AS lines
+FROM departure_lines
+WHERE value <> 'date,delay,distance,origin,destination' AND len(string_split(value, ',')) >= 4
+GROUP BY 1
+"""

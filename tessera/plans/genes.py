@@ -45,3 +45,26 @@ def junction_diversity(spark: SparkSession, root: str, rsd: float = 0.01) -> Dat
                  F.count_if(productive).alias("productive"),
                  F.approx_count_distinct(F.when(productive, F.col("junction_aa")), rsd)
                  .alias("junctions_estimate")))
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the
+# queries above return; the tests compare each query with it.
+PAIR_FREQUENCY_SQL = """
+WITH p AS (
+  SELECT v_call, j_call, count(*)::BIGINT AS sequences FROM gene_calls
+  WHERE v_call IS NOT NULL AND j_call IS NOT NULL GROUP BY 1, 2)
+SELECT (row_number() OVER (ORDER BY sequences DESC, v_call, j_call))::INTEGER AS rank, v_call, j_call, sequences
+FROM p ORDER BY sequences DESC, v_call, j_call LIMIT 10
+"""
+
+PAIR_COUNTS_SQL = """
+SELECT repertoire_id, v_call, j_call, count(*)::BIGINT AS sequences FROM gene_calls
+WHERE v_call IS NOT NULL AND j_call IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+PAIR_BY_REPERTOIRE_SQL = """
+WITH p AS (""" + PAIR_COUNTS_SQL + """)
+SELECT repertoire_id, v_call, j_call, sequences,
+       sequences / sum(sequences) OVER (PARTITION BY repertoire_id) AS share
+FROM p
+"""

@@ -171,3 +171,64 @@ def run_health_job(spark: SparkSession, input_csv: str, output_dir: str) -> Data
     report = class_report_of(df)
     report.write.mode("overwrite").parquet(f"{out}/class_report")
     return spark.read.parquet(f"{out}/class_report")
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the
+# queries above return; the tests compare each query with it.
+CLASS_DISTRIBUTION_SQL = """
+SELECT Diabetes_012, count(*)::BIGINT AS count,
+       round(count(*) / sum(count(*)) OVER (), 6) AS percentage
+FROM health_indicators GROUP BY Diabetes_012
+"""
+
+CLASS_REPORT_SQL = """
+SELECT Diabetes_012, count(*)::BIGINT AS count,
+       round(count(*) / sum(count(*)) OVER (), 6) AS percentage,
+       avg(HighBP) AS avg_HighBP, avg(HighChol) AS avg_HighChol, avg(BMI) AS avg_BMI,
+       avg(PhysActivity) AS avg_PhysActivity, avg(Age) AS avg_Age
+FROM health_indicators GROUP BY Diabetes_012
+"""
+
+MEANS_RECONCILE_SQL = """
+WITH m AS (
+  SELECT Diabetes_012, avg(HighBP) AS a1, avg(HighChol) AS a2, avg(BMI) AS a3,
+         avg(PhysActivity) AS a4, avg(Age) AS a5
+  FROM health_indicators GROUP BY Diabetes_012)
+SELECT Diabetes_012,
+       a1 AS avg_HighBP_dfapi, a1 AS avg_HighBP_sql, a1 - a1 AS diff_HighBP,
+       a2 AS avg_HighChol_dfapi, a2 AS avg_HighChol_sql, a2 - a2 AS diff_HighChol,
+       a3 AS avg_BMI_dfapi, a3 AS avg_BMI_sql, a3 - a3 AS diff_BMI,
+       a4 AS avg_PhysActivity_dfapi, a4 AS avg_PhysActivity_sql, a4 - a4 AS diff_PhysActivity,
+       a5 AS avg_Age_dfapi, a5 AS avg_Age_sql, a5 - a5 AS diff_Age
+FROM m
+"""
+
+CLASS_TREND_SQL = """
+WITH m AS (
+  SELECT Diabetes_012, avg(HighBP) AS HighBP, avg(HighChol) AS HighChol, avg(BMI) AS BMI,
+         avg(PhysActivity) AS PhysActivity, avg(Age) AS Age
+  FROM health_indicators WHERE Diabetes_012 IS NOT NULL GROUP BY Diabetes_012),
+l AS (
+  SELECT 'HighBP' AS indicator, Diabetes_012, HighBP AS mean FROM m UNION ALL
+  SELECT 'HighChol', Diabetes_012, HighChol FROM m UNION ALL
+  SELECT 'BMI', Diabetes_012, BMI FROM m UNION ALL
+  SELECT 'PhysActivity', Diabetes_012, PhysActivity FROM m UNION ALL
+  SELECT 'Age', Diabetes_012, Age FROM m),
+c AS (SELECT *, mean - lag(mean) OVER (PARTITION BY indicator ORDER BY Diabetes_012) AS change FROM l)
+SELECT indicator, Diabetes_012, mean, change,
+       CASE WHEN change > 0 THEN 'up' WHEN change < 0 THEN 'down' WHEN change = 0 THEN 'flat' END AS direction
+FROM c
+"""
+
+INDICATOR_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS indicator, Diabetes_012, count(*)::BIGINT AS rows, count({c})::BIGINT AS non_null, "
+    f"avg({c}) AS mean FROM health_indicators GROUP BY Diabetes_012"
+    for c in HEALTH_INDICATORS)
+
+ROW_VALIDATION_SQL = (
+    "WITH r AS (SELECT CASE WHEN NOT coalesce(Diabetes_012 IN (0, 1, 2), false) THEN 'class' "
+    "WHEN " + " OR ".join(f"NOT coalesce({c} IN (0, 1), false)" for c in FLAG_COLUMNS) + " THEN 'flag' "
+    "WHEN " + " OR ".join(f"NOT coalesce({c} = floor({c}) AND {c} BETWEEN {lo} AND {hi}, false)"
+                          for c, (lo, hi) in RANGE_COLUMNS.items()) + " THEN 'range' "
+    "ELSE 'valid' END AS reason FROM health_indicators) "
+    "SELECT reason, count(*)::BIGINT AS rows FROM r GROUP BY reason")

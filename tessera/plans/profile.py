@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.sources.tables import RAW_TABLES, read_table
+from tessera.sources.tables import RAW_TABLES, SCHEMAS, read_table
 
 
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
@@ -38,3 +38,20 @@ def table_profile(spark: SparkSession, root: str, tables: list[str] | None = Non
     """Profile of every raw input table under ``root``."""
     parts = [profile_table(read_table(spark, root, t), t) for t in (tables or RAW_TABLES)]
     return reduce(DataFrame.unionByName, parts)
+
+
+def _profile_sql(table: str) -> str:
+    fields = SCHEMAS[table].fields
+    parts = [
+        f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, {i + 1} AS position, "
+        f"'{f.dataType.simpleString()}' AS data_type, count(*)::BIGINT AS rows, "
+        f"count(*) FILTER (WHERE \"{f.name}\" IS NULL)::BIGINT AS nulls, "
+        f"count(DISTINCT \"{f.name}\")::BIGINT AS distinct_values FROM {table}"
+        for i, f in enumerate(fields)]
+    return " UNION ALL ".join(parts)
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the
+# profile returns; the tests compare the query with it.
+TABLE_PROFILE_SQL = "SELECT table_name, column_name, position::INTEGER AS position, data_type, rows, nulls, " \
+    "distinct_values FROM (" + " UNION ALL ".join(_profile_sql(t) for t in RAW_TABLES) + ")"

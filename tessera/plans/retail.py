@@ -137,3 +137,64 @@ def run_retail_job(spark: SparkSession, input_root: str, output_dir: str) -> Dat
                      ("top_products", top_products), ("row_counts", row_counts)]:
         fn(spark, input_root).write.mode("overwrite").parquet(f"{out}/{name}")
     return spark.read.parquet(f"{out}/retail_clean")
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the
+# queries above return; the tests compare each query with it.
+CLEAN_SQL = """
+SELECT DISTINCT * FROM retail_orders
+WHERE Quantity > 0 AND UnitPrice > 0 AND NOT starts_with(InvoiceNo, 'C')
+"""
+
+ROW_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM retail_orders)::BIGINT AS raw_rows,
+       (SELECT count(*) FROM retail_orders WHERE starts_with(InvoiceNo, 'C'))::BIGINT AS cancelled_rows,
+       (SELECT count(*) FROM retail_orders
+        WHERE NOT starts_with(InvoiceNo, 'C') AND NOT (Quantity > 0 AND UnitPrice > 0))::BIGINT AS non_positive_rows,
+       ((SELECT count(*) FROM retail_orders
+         WHERE Quantity > 0 AND UnitPrice > 0 AND NOT starts_with(InvoiceNo, 'C'))
+        - (SELECT count(*) FROM (""" + CLEAN_SQL + """)))::BIGINT AS repeat_rows,
+       (SELECT count(*) FROM (""" + CLEAN_SQL + """))::BIGINT AS clean_rows
+"""
+
+ORDERS_BY_HOUR_SQL = """
+SELECT hour(InvoiceDate)::INTEGER AS hour, count(DISTINCT InvoiceNo)::BIGINT AS orders, count(*)::BIGINT AS lines
+FROM (""" + CLEAN_SQL + """) c GROUP BY 1
+"""
+
+ORDERS_BY_COUNTRY_SQL = """
+WITH c AS (""" + CLEAN_SQL + """)
+SELECT Country, count(DISTINCT InvoiceNo)::BIGINT AS orders, count(DISTINCT CustomerID)::BIGINT AS customers,
+       count(*)::BIGINT AS lines, count(DISTINCT InvoiceNo) / (SELECT count(DISTINCT InvoiceNo) FROM c) AS share
+FROM c GROUP BY Country
+"""
+
+TOP_PRODUCTS_SQL = """
+WITH p AS (
+  SELECT StockCode, count(DISTINCT InvoiceNo)::BIGINT AS orders, sum(Quantity)::BIGINT AS quantity
+  FROM (""" + CLEAN_SQL + """) c GROUP BY StockCode)
+SELECT (row_number() OVER (ORDER BY orders DESC, StockCode ASC))::INTEGER AS rank, StockCode, orders, quantity
+FROM p ORDER BY orders DESC, StockCode ASC LIMIT 10
+"""
+
+TOP_PRODUCTS_BY_COUNTRY_SQL = """
+WITH p AS (
+  SELECT Country, StockCode, count(DISTINCT InvoiceNo)::BIGINT AS orders
+  FROM (""" + CLEAN_SQL + """) c GROUP BY Country, StockCode),
+r AS (SELECT *, row_number() OVER (PARTITION BY Country ORDER BY orders DESC, StockCode ASC) AS rank FROM p)
+SELECT Country, rank::INTEGER AS rank, StockCode, orders FROM r WHERE rank <= 3
+"""
+
+COUNTRY_HOUR_ORDERS_SQL = """
+WITH c AS (""" + CLEAN_SQL + """),
+h AS (SELECT Country, hour(InvoiceDate)::INTEGER AS hour, count(DISTINCT InvoiceNo)::BIGINT AS orders
+      FROM c GROUP BY 1, 2),
+t AS (SELECT Country, count(DISTINCT InvoiceNo) AS n FROM c GROUP BY 1)
+SELECT h.Country, h.hour, h.orders, h.orders / t.n AS share_of_country FROM h JOIN t ON h.Country = t.Country
+"""
+
+HOURLY_ORDERS_SQL = """
+SELECT date_trunc('hour', InvoiceDate) AS window_start, count(DISTINCT InvoiceNo)::BIGINT AS orders,
+       count(*)::BIGINT AS lines
+FROM (""" + CLEAN_SQL + """) c GROUP BY 1
+"""

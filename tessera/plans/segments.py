@@ -234,3 +234,95 @@ def run_segments_job(spark: SparkSession, output_dir: str, input_root: str | Non
     if disagree:
         raise AssertionError(f"DataFrame and SQL forms disagree on {disagree} segment gaps")
     return written
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the
+# queries above return; the tests compare each query with it.
+_YEAR_TOTALS_SQL = """
+WITH t AS (
+  SELECT c.Segment, y.CustomerID, sum(y.Consumption) AS year_total
+  FROM yearmonth y JOIN card_customers c ON y.CustomerID = c.CustomerID
+  WHERE c.Currency = 'CZK' AND y.Date BETWEEN '201301' AND '201312'
+  GROUP BY c.Segment, y.CustomerID),
+m AS (
+  SELECT Segment, CustomerID, year_total,
+         row_number() OVER (PARTITION BY Segment ORDER BY year_total ASC NULLS FIRST, CustomerID ASC) AS rn
+  FROM t)
+"""
+
+SEGMENT_MINIMUMS_SQL = _YEAR_TOTALS_SQL + """
+SELECT Segment, CustomerID, year_total AS annual_avg_consumption FROM m WHERE rn = 1
+"""
+
+SEGMENT_GAPS_REFERENCE_SQL = _YEAR_TOTALS_SQL + """,
+v AS (SELECT Segment, year_total AS value FROM m WHERE rn = 1),
+p(difference_type, a, b) AS (VALUES ('SME-LAM', 'SME', 'LAM'), ('LAM-KAM', 'LAM', 'KAM'), ('KAM-SME', 'KAM', 'SME'))
+SELECT p.difference_type,
+       (SELECT value FROM v WHERE v.Segment = p.a) - (SELECT value FROM v WHERE v.Segment = p.b) AS difference_value
+FROM p
+"""
+
+SEGMENT_GAPS_ROW_SQL = _YEAR_TOTALS_SQL + """,
+v AS (SELECT Segment, year_total AS value FROM m WHERE rn = 1)
+SELECT max(CASE WHEN Segment = 'SME' THEN value END) - max(CASE WHEN Segment = 'LAM' THEN value END) AS diff_SME_LAM,
+       max(CASE WHEN Segment = 'LAM' THEN value END) - max(CASE WHEN Segment = 'KAM' THEN value END) AS diff_LAM_KAM,
+       max(CASE WHEN Segment = 'KAM' THEN value END) - max(CASE WHEN Segment = 'SME' THEN value END) AS diff_KAM_SME
+FROM v
+"""
+
+SEGMENT_AVERAGE_SQL = _YEAR_TOTALS_SQL + """
+SELECT Segment, count(*)::BIGINT AS customers, sum(year_total) AS total_consumption,
+       sum(year_total) / count(*) AS annual_avg_consumption
+FROM t GROUP BY Segment
+"""
+
+CUSTOMER_YEAR_TOTALS_SQL = """
+SELECT y.CustomerID, CAST(substr(y.Date, 1, 4) AS INTEGER) AS year, c.Segment, c.Currency,
+       count(*)::BIGINT AS months, count(y.Consumption)::BIGINT AS consumption_months,
+       sum(y.Consumption) AS year_total
+FROM yearmonth y JOIN card_customers c ON y.CustomerID = c.CustomerID
+WHERE regexp_full_match(y.Date, '[0-9]{6}')
+GROUP BY y.CustomerID, year, c.Segment, c.Currency
+"""
+
+SEGMENT_YEAR_GAPS_SQL = """
+WITH j AS (
+  SELECT y.CustomerID, y.Date, y.Consumption, c.Segment
+  FROM yearmonth y JOIN card_customers c ON y.CustomerID = c.CustomerID WHERE c.Currency = 'CZK'),
+years AS (SELECT DISTINCT substr(Date, 1, 4) AS y FROM j WHERE regexp_full_match(Date, '[0-9]{6}')),
+t AS (
+  SELECT years.y, j.Segment, j.CustomerID, sum(j.Consumption) AS year_total
+  FROM years JOIN j ON j.Date BETWEEN years.y || '01' AND years.y || '12'
+  GROUP BY years.y, j.Segment, j.CustomerID),
+m AS (
+  SELECT y, Segment, year_total,
+         row_number() OVER (PARTITION BY y, Segment ORDER BY year_total ASC NULLS FIRST, CustomerID ASC) AS rn
+  FROM t),
+v AS (SELECT y, Segment, year_total AS value FROM m WHERE rn = 1),
+p(difference_type, a, b) AS (VALUES ('SME-LAM', 'SME', 'LAM'), ('LAM-KAM', 'LAM', 'KAM'), ('KAM-SME', 'KAM', 'SME'))
+SELECT CAST(years.y AS INTEGER) AS year, p.difference_type,
+       (SELECT value FROM v WHERE v.y = years.y AND v.Segment = p.a)
+         - (SELECT value FROM v WHERE v.y = years.y AND v.Segment = p.b) AS difference_value
+FROM years, p
+"""
+
+SEGMENT_MONTHLY_PIVOT_SQL = """
+SELECT y.Date,
+       sum(CASE WHEN c.Segment = 'SME' THEN y.Consumption END) AS SME,
+       sum(CASE WHEN c.Segment = 'LAM' THEN y.Consumption END) AS LAM,
+       sum(CASE WHEN c.Segment = 'KAM' THEN y.Consumption END) AS KAM,
+       count(DISTINCT y.CustomerID)::BIGINT AS customers
+FROM yearmonth y JOIN card_customers c ON y.CustomerID = c.CustomerID
+WHERE c.Currency = 'CZK'
+GROUP BY y.Date
+"""
+
+YEARMONTH_QUARANTINE_SQL = """
+WITH r AS (
+  SELECT y.CustomerID, y.Date, y.Consumption,
+         CASE WHEN NOT regexp_full_match(y.Date, '[0-9]{4}(0[1-9]|1[0-2])') THEN 'date'
+              WHEN NOT EXISTS (SELECT 1 FROM card_customers c WHERE c.CustomerID = y.CustomerID) THEN 'orphan'
+              WHEN y.Consumption IS NULL THEN 'consumption' END AS reason
+  FROM yearmonth y)
+SELECT CustomerID, Date, Consumption, reason FROM r WHERE reason IS NOT NULL
+"""

@@ -11,28 +11,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Options shared by writer and reader so a written folder reads back exactly.
-CSV_ROUND_TRIP = {
+# Options for reading CSV exports: header line, doubled quotes inside quoted
+# fields, no white-space trimming, empty fields are NULL.
+CSV_READ = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Spark reads an empty quoted field as the NULL text, so folders this library
+# writes mark NULL with the NUL character instead; an empty string is then
+# written as "" and read back as an empty string.
+NULL_MARK = "\u0000"
+CSV_WRITE = {**CSV_READ, "nullValue": NULL_MARK, "emptyValue": '""'}
+CSV_READ_WRITTEN = {**CSV_READ, "nullValue": NULL_MARK, "emptyValue": ""}
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             multi_line: bool = True, **options: str) -> DataFrame:
+             multi_line: bool = True, written_here: bool = False, **options: str) -> DataFrame:
     """Read CSV files with a header line.
 
     With a ``schema`` no inference pass is made.  ``multi_line`` allows
     quoted fields that contain line breaks; each file is then read by one
     task, which is why writers should produce many part files.
+    ``written_here`` reads a folder produced by ``write_csv``.
     """
-    reader = spark.read.options(**CSV_ROUND_TRIP).option("multiLine", str(multi_line).lower())
+    reader = spark.read.options(**(CSV_READ_WRITTEN if written_here else CSV_READ)).option("multiLine", str(multi_line).lower())
     reader = reader.option("mode", "FAILFAST").options(**options)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
@@ -43,7 +50,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 def write_csv(df: DataFrame, path: str, **options: str) -> None:
     """Write ``df`` as CSV part files with a header, replacing ``path``."""
-    df.write.mode("overwrite").options(**CSV_ROUND_TRIP).options(**options).csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE).options(**options).csv(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -53,8 +53,8 @@ class AftModel:
             z = b / s
             p = py_normal_two_sided_p(z)
             lo, hi = b - Z_95 * s, b + Z_95 * s
-            out.append((param, cov, b, math.exp(b), float(s), lo, hi, math.exp(lo), math.exp(hi), 0.0,
-                        float(z), float(p), py_neg_log2(p)))
+            row = (b, math.exp(b), s, lo, hi, math.exp(lo), math.exp(hi), 0.0, z, p, py_neg_log2(p))
+            out.append((param, cov, *[float(x) for x in row]))
         return out
 
     def summary(self, spark: SparkSession) -> DataFrame:
