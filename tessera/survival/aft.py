@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.stats import py_neg_log2, py_normal_two_sided_p
-from tessera.survival.design import FitError, cells, frame_facts, upper_pairs
+from tessera.survival.design import FitError, cached_cells, cells, frame_facts, upper_pairs
 
 Z_95 = 1.959964
 
@@ -75,24 +75,31 @@ def _softplus(z: Column) -> Column:
     return F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
 
 
+def _prepare(table: DataFrame, p: int) -> DataFrame:
+    """Cells with ``v = (-x..., -1, ln t)`` as columns ``v<i>``, cached."""
+    v = [(-F.col(f"x{j}")).alias(f"v{j}") for j in range(p)]
+    v += [F.lit(-1.0).alias(f"v{p}"), F.log("t").alias(f"v{p + 1}")]
+    return cached_cells(table.select("e", "w", *v))
+
+
 def _step_sums(table: DataFrame, theta: np.ndarray, p: int) -> tuple[float, np.ndarray, np.ndarray]:
-    """Log-likelihood, gradient and information in (g, k) at ``theta``."""
-    k = float(theta[-1])
-    logt = F.log(F.col("t"))
-    # v = (-x..., -1, ln t); z = theta . v
-    v = [-F.col(f"x{j}") for j in range(p)] + [F.lit(-1.0), logt]
-    z = sum((F.lit(float(theta[i])) * v[i] for i in range(p + 2)), F.lit(0.0))
-    s = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-    w, e = F.col("w"), F.col("e")
-    ll = w * (e * (F.lit(math.log(k)) - logt + z) - (F.lit(1.0) + e) * _softplus(z))
-    resid = w * (e - (F.lit(1.0) + e) * s)
-    curv = w * (F.lit(1.0) + e) * s * (F.lit(1.0) - s)
+    """Log-likelihood, gradient and information in (g, k) at ``theta``.
+
+    ``z = theta . v`` and ``s = sigmoid(z)`` are computed once per cell; the
+    sums are SQL text, one call into the JVM each.
+    """
     q = p + 2
+    k = float(theta[-1])
+    z = " + ".join(f"({float(theta[i])!r}) * v{i}" for i in range(q))
+    scored = table.selectExpr("e", "w", *[f"v{i}" for i in range(q)], f"{z} AS z")
+    scored = scored.selectExpr("*", "1D / (1D + exp(-z)) AS s",
+                               "greatest(z, 0D) + log1p(exp(-abs(z))) AS sp")
+    scored = scored.selectExpr("*", "w * (e - (1D + e) * s) AS resid", "w * (1D + e) * s * (1D - s) AS curv")
     pairs = upper_pairs(q)
-    aggs = [F.sum(ll).alias("ll"), F.sum(w * e).alias("D")]
-    aggs += [F.sum(resid * v[i]).alias(f"g{i}") for i in range(q)]
-    aggs += [F.sum(curv * v[i] * v[j]).alias(f"h{i}_{j}") for i, j in pairs]
-    row = table.agg(*aggs).first()
+    aggs = [f"sum(w * (e * ({math.log(k)!r} - v{q - 1} + z) - (1D + e) * sp)) AS ll", "sum(w * e) AS D"]
+    aggs += [f"sum(resid * v{i}) AS g{i}" for i in range(q)]
+    aggs += [f"sum(curv * v{i} * v{j}) AS h{i}_{j}" for i, j in pairs]
+    row = scored.agg(*[F.expr(a) for a in aggs]).first()
     d = float(row["D"])
     grad = np.array([row[f"g{i}"] for i in range(q)], dtype=float)
     grad[-1] += d / k
@@ -113,10 +120,10 @@ def fit_loglogistic_aft(design: DataFrame, duration: str, event: str, covariates
     facts = frame_facts(design, duration, event, covariates)
     if not facts.min_duration > 0:
         raise FitError("log-logistic AFT needs positive durations; found one <= 0")
-    table = cells(design, duration, event, covariates).cache()
+    p = len(covariates)
+    table = _prepare(cells(design, duration, event, covariates), p)
     try:
-        p = len(covariates)
-        mean_log_t = table.agg(F.sum(F.col("w") * F.log("t")) / F.sum("w")).first()[0]
+        mean_log_t = table.agg(F.sum(F.col("w") * F.col(f"v{p + 1}")) / F.sum("w")).first()[0]
         theta = np.zeros(p + 2)
         theta[p] = mean_log_t
         theta[p + 1] = 1.0

@@ -27,11 +27,11 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.stats import py_neg_log2, py_normal_two_sided_p
-from tessera.survival.design import FitError, cells, frame_facts, upper_pairs
+from tessera.survival.design import FitError, cached_cells, cells, frame_facts, upper_pairs
 
 Z_95 = 1.959964
 EFRON_CHUNK = 4096
@@ -72,60 +72,57 @@ class CoxModel:
         return spark.createDataFrame(self.summary_rows(), schema)
 
 
-def _step_sums(table: DataFrame, beta: np.ndarray, means: list[float]) -> tuple[float, np.ndarray, np.ndarray]:
-    """Log-likelihood, gradient and information at ``beta`` in one Spark job."""
+def _prepare(table: DataFrame, means: list[float]) -> DataFrame:
+    """Cells with centred covariates ``c<j>``, sized to their row count, cached."""
+    p = len(means)
+    centred = table.select("t", "e", "w", *[(F.col(f"x{j}") - F.lit(means[j])).alias(f"c{j}") for j in range(p)])
+    return cached_cells(centred)
+
+
+def _step_sums(table: DataFrame, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Log-likelihood, gradient and information at ``beta`` in one Spark job.
+
+    Expressions are written as SQL text so that each costs one call into
+    the JVM however many terms it has.
+    """
     p = len(beta)
-    xc = [F.col(f"x{j}") - F.lit(means[j]) for j in range(p)]
-    eta = sum((F.lit(float(beta[j])) * xc[j] for j in range(p)), F.lit(0.0))
-    r = F.exp(eta)
-    w, e = F.col("w"), F.col("e")
     pairs = upper_pairs(p)
-    aggs = [F.sum(w * e).alias("d"), F.sum(w * e * eta).alias("seta")]
-    aggs += [F.sum(w * e * xc[j]).alias(f"sx{j}") for j in range(p)]
-    aggs += [F.sum(w * r).alias("W0"), F.sum(w * e * r).alias("E0")]
-    aggs += [F.sum(w * r * xc[j]).alias(f"W1_{j}") for j in range(p)]
-    aggs += [F.sum(w * e * r * xc[j]).alias(f"E1_{j}") for j in range(p)]
-    aggs += [F.sum(w * r * xc[j] * xc[k]).alias(f"W2_{j}_{k}") for j, k in pairs]
-    aggs += [F.sum(w * e * r * xc[j] * xc[k]).alias(f"E2_{j}_{k}") for j, k in pairs]
-    per_time = table.groupBy("t").agg(*aggs)
-
-    later = Window.orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    eta = " + ".join(f"({float(beta[j])!r}) * c{j}" for j in range(p)) or "0D"
+    scored = table.selectExpr("t", "e", "w", *[f"c{j}" for j in range(p)], f"{eta} AS eta")
+    scored = scored.selectExpr("*", "exp(eta) AS r")
+    aggs = ["sum(w * e) AS d", "sum(w * e * eta) AS seta", "sum(w * r) AS W0", "sum(w * e * r) AS E0"]
+    aggs += [f"sum(w * e * c{j}) AS sx{j}" for j in range(p)]
+    aggs += [f"sum(w * r * c{j}) AS W1_{j}" for j in range(p)]
+    aggs += [f"sum(w * e * r * c{j}) AS E1_{j}" for j in range(p)]
+    aggs += [f"sum(w * r * c{j} * c{k}) AS W2_{j}_{k}" for j, k in pairs]
+    aggs += [f"sum(w * e * r * c{j} * c{k}) AS E2_{j}_{k}" for j, k in pairs]
+    per_time = scored.groupBy("t").agg(*[F.expr(a) for a in aggs])
+
     risk_cols = ["W0"] + [f"W1_{j}" for j in range(p)] + [f"W2_{j}_{k}" for j, k in pairs]
-    risk = per_time.select("*", *[F.sum(c).over(later).alias("R" + c[1:]) for c in risk_cols])
-    risk = risk.filter(F.col("d") > 0)
+    running = "OVER (ORDER BY t DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    risk = per_time.selectExpr("*", *[f"sum({c}) {running} AS R{c[1:]}" for c in risk_cols]).where("d > 0")
 
     # Split the tied events of each time into chunks and fold the six Efron sums.
-    d = F.col("d").cast("long")
-    chunked = risk.withColumn("_c", F.explode(F.sequence(F.lit(0), F.floor((d - 1) / EFRON_CHUNK).cast("long"))))
-    lo = F.col("_c") * EFRON_CHUNK
-    hi = F.least(d, lo + EFRON_CHUNK) - 1
-    zero = F.lit(0.0)
-    init = F.struct(zero.alias("L"), zero.alias("Sa"), zero.alias("Sb"),
-                    zero.alias("T0"), zero.alias("T1"), zero.alias("T2"))
-
-    def merge(acc, l):
-        wl = l.cast("double") / F.col("d")
-        a0 = F.col("R0") - wl * F.col("E0")
-        inv = F.lit(1.0) / a0
-        inv2 = inv * inv
-        return F.struct((acc["L"] + F.log(a0)).alias("L"), (acc["Sa"] + inv).alias("Sa"),
-                        (acc["Sb"] + wl * inv).alias("Sb"), (acc["T0"] + inv2).alias("T0"),
-                        (acc["T1"] + wl * inv2).alias("T1"), (acc["T2"] + wl * wl * inv2).alias("T2"))
-
-    folded = chunked.withColumn("_f", F.aggregate(F.sequence(lo, hi), init, merge))
-    first = F.col("_c") == 0
-    Sa, Sb = F.col("_f.Sa"), F.col("_f.Sb")
-    T0, T1, T2 = F.col("_f.T0"), F.col("_f.T1"), F.col("_f.T2")
-    terms = [F.sum(F.when(first, F.col("seta")).otherwise(0.0) - F.col("_f.L")).alias("ll")]
-    for j in range(p):
-        terms.append(F.sum(F.when(first, F.col(f"sx{j}")).otherwise(0.0)
-                           - (F.col(f"R1_{j}") * Sa - F.col(f"E1_{j}") * Sb)).alias(f"g{j}"))
+    chunked = risk.selectExpr("*", f"explode(sequence(0L, CAST(floor((d - 1) / {EFRON_CHUNK}) AS BIGINT))) AS _c")
+    fold = (
+        f"aggregate(sequence(_c * {EFRON_CHUNK}, least(CAST(d AS BIGINT), (_c + 1) * {EFRON_CHUNK}) - 1), "
+        "named_struct('L', 0D, 'Sa', 0D, 'Sb', 0D, 'T0', 0D, 'T1', 0D, 'T2', 0D), "
+        "(acc, l) -> named_struct("
+        "'L', acc.L + ln(R0 - (l / d) * E0), "
+        "'Sa', acc.Sa + 1D / (R0 - (l / d) * E0), "
+        "'Sb', acc.Sb + (l / d) / (R0 - (l / d) * E0), "
+        "'T0', acc.T0 + 1D / pow(R0 - (l / d) * E0, 2), "
+        "'T1', acc.T1 + (l / d) / pow(R0 - (l / d) * E0, 2), "
+        "'T2', acc.T2 + pow(l / d, 2) / pow(R0 - (l / d) * E0, 2))) AS f")
+    folded = chunked.selectExpr("*", fold)
+    first = "CASE WHEN _c = 0 THEN {} ELSE 0D END"
+    terms = [f"sum({first.format('seta')} - f.L) AS ll"]
+    terms += [f"sum({first.format(f'sx{j}')} - (R1_{j} * f.Sa - E1_{j} * f.Sb)) AS g{j}" for j in range(p)]
     for j, k in pairs:
-        r1j, r1k, e1j, e1k = (F.col(f"R1_{j}"), F.col(f"R1_{k}"), F.col(f"E1_{j}"), F.col(f"E1_{k}"))
-        second = F.col(f"R2_{j}_{k}") * Sa - F.col(f"E2_{j}_{k}") * Sb
-        outer = r1j * r1k * T0 - (r1j * e1k + e1j * r1k) * T1 + e1j * e1k * T2
-        terms.append(F.sum(second - outer).alias(f"h{j}_{k}"))
-    row = folded.agg(*terms).first()
+        terms.append(
+            f"sum(R2_{j}_{k} * f.Sa - E2_{j}_{k} * f.Sb - (R1_{j} * R1_{k} * f.T0 "
+            f"- (R1_{j} * E1_{k} + E1_{j} * R1_{k}) * f.T1 + E1_{j} * E1_{k} * f.T2)) AS h{j}_{k}")
+    row = folded.agg(*[F.expr(t) for t in terms]).first()
 
     grad = np.array([row[f"g{j}"] for j in range(p)], dtype=float)
     info = np.zeros((p, p))
@@ -142,17 +139,17 @@ def fit_cox(design: DataFrame, duration: str, event: str, covariates: list[str],
     Newton's method does not converge in ``max_iter`` steps.
     """
     facts = frame_facts(design, duration, event, covariates)
-    table = cells(design, duration, event, covariates).cache()
+    table = _prepare(cells(design, duration, event, covariates), facts.means)
     try:
         p = len(covariates)
         beta = np.zeros(p)
-        ll, grad, info = _step_sums(table, beta, facts.means)
+        ll, grad, info = _step_sums(table, beta)
         for it in range(1, max_iter + 1):
             step = np.linalg.solve(info, grad)
             size = 1.0
             while True:
                 cand = beta + size * step
-                ll_new, grad_new, info_new = _step_sums(table, cand, facts.means)
+                ll_new, grad_new, info_new = _step_sums(table, cand)
                 if np.isfinite(ll_new) and ll_new >= ll - 1e-12 * abs(ll):
                     break
                 size /= 2.0

@@ -56,6 +56,24 @@ def cells(df: DataFrame, duration: str, event: str, covariates: list[str]) -> Da
     return df.select(*cols).groupBy(*names).agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
+def cached_cells(table: DataFrame, single_task_rows: int = 2_000_000) -> DataFrame:
+    """Cache a cell table, in one partition when it is small.
+
+    The table is counted first.  Up to ``single_task_rows`` cells are kept
+    in one partition, which already satisfies the per-time grouping, the
+    running sums and the global sums of a Newton step, so a step runs as one
+    task with no shuffle.  A larger table stays spread over the cluster.
+    """
+    counted = table.cache()
+    n = counted.count()
+    if n > single_task_rows:
+        return counted
+    small = counted.coalesce(1).cache()
+    small.count()
+    counted.unpersist()
+    return small
+
+
 def upper_pairs(p: int) -> list[tuple[int, int]]:
     """Index pairs (j, k) with j <= k of a symmetric p-by-p matrix."""
     return [(j, k) for j in range(p) for k in range(j, p)]
