@@ -202,3 +202,24 @@ FROM departure_lines
 WHERE value <> 'date,delay,distance,origin,destination' AND len(string_split(value, ',')) >= 4
 GROUP BY 1
 """
+
+
+def delay_by_origin(spark: SparkSession, root: str, late_minutes: int = 15) -> DataFrame:
+    """Delay profile per origin over well-formed lines.
+
+    Lines, mean and largest delay, mean distance, and the share of lines
+    delayed by more than ``late_minutes`` minutes.
+    """
+    good, _ = line_quarantine(spark, root)
+    return (good.groupBy("origin")
+            .agg(F.count(F.lit(1)).alias("lines"), F.avg("delay").alias("avg_delay"),
+                 F.max("delay").alias("max_delay"), F.avg("distance").alias("avg_distance"),
+                 F.avg((F.col("delay") > late_minutes).cast("double")).alias("late_share")))
+
+
+DELAY_BY_ORIGIN_SQL = LINE_QUARANTINE_SQL.replace(
+    "SELECT row_id, value, reason FROM r WHERE reason IS NOT NULL",
+    """SELECT f[4] AS origin, count(*)::BIGINT AS lines, avg(CAST(f[2] AS BIGINT)) AS avg_delay,
+       max(CAST(f[2] AS BIGINT)) AS max_delay, avg(CAST(f[3] AS BIGINT)) AS avg_distance,
+       avg(CASE WHEN CAST(f[2] AS BIGINT) > 15 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM r JOIN p USING (row_id) WHERE reason IS NULL GROUP BY f[4]""")

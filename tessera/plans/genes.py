@@ -68,3 +68,24 @@ SELECT repertoire_id, v_call, j_call, sequences,
        sequences / sum(sequences) OVER (PARTITION BY repertoire_id) AS share
 FROM p
 """
+
+
+def gene_usage_by_locus(spark: SparkSession, root: str) -> DataFrame:
+    """Per locus: sequences, productive share, distinct V and J calls, mean junction length."""
+    calls = read_table(spark, root, "gene_calls")
+    productive = F.coalesce(F.col("productive"), F.lit(False))
+    return (calls.groupBy("locus")
+            .agg(F.count(F.lit(1)).alias("sequences"),
+                 F.avg(productive.cast("double")).alias("productive_share"),
+                 F.count_distinct("v_call").alias("v_calls"),
+                 F.count_distinct("j_call").alias("j_calls"),
+                 F.avg(F.length("junction_aa")).alias("avg_junction_length")))
+
+
+GENE_USAGE_BY_LOCUS_SQL = """
+SELECT locus, count(*)::BIGINT AS sequences,
+       avg(CASE WHEN coalesce(productive, false) THEN 1.0 ELSE 0.0 END) AS productive_share,
+       count(DISTINCT v_call)::BIGINT AS v_calls, count(DISTINCT j_call)::BIGINT AS j_calls,
+       avg(length(junction_aa)) AS avg_junction_length
+FROM gene_calls GROUP BY locus
+"""

@@ -198,3 +198,24 @@ SELECT date_trunc('hour', InvoiceDate) AS window_start, count(DISTINCT InvoiceNo
        count(*)::BIGINT AS lines
 FROM (""" + CLEAN_SQL + """) c GROUP BY 1
 """
+
+
+def revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, lines and revenue (quantity times unit price) per calendar month."""
+    clean = retail_clean(spark, root)
+    month = F.date_format("InvoiceDate", "yyyy-MM").alias("month")
+    per_invoice = (clean.groupBy(month, "InvoiceNo")
+                   .agg(F.count(F.lit(1)).alias("_lines"),
+                        F.sum(F.col("Quantity").cast("decimal(20,0)") * F.col("UnitPrice").cast("decimal(20,4)"))
+                        .alias("_revenue")))
+    return (per_invoice.groupBy("month")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("_lines").cast("long").alias("lines"),
+                 F.sum("_revenue").cast("double").alias("revenue")))
+
+
+REVENUE_BY_MONTH_SQL = """
+SELECT strftime(InvoiceDate, '%Y-%m') AS month, count(DISTINCT InvoiceNo)::BIGINT AS orders,
+       count(*)::BIGINT AS lines,
+       sum(CAST(Quantity AS DECIMAL(20, 0)) * CAST(UnitPrice AS DECIMAL(20, 4)))::DOUBLE AS revenue
+FROM (""" + CLEAN_SQL + """) c GROUP BY 1
+"""

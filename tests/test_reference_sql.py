@@ -19,6 +19,7 @@ CASES = {
     "flight_line_quarantine": (flights.bad_lines, flights.LINE_QUARANTINE_SQL),
     "flight_origin_share": (flights.origin_share, flights.ORIGIN_SHARE_SQL),
     "flight_origin_counts_stream": (runs.flight_origin_counts_stream, flights.ORIGIN_COUNTS_SQL),
+    "flight_delay_by_origin": (flights.delay_by_origin, flights.DELAY_BY_ORIGIN_SQL),
     "course_catalog": (courses.catalog, courses.CATALOG_SQL),
     "top_spark_instructor": (courses.top_spark_instructor, courses.TOP_SPARK_INSTRUCTOR_SQL),
     "interview_course_ranking": (courses.interview_course_ranking, courses.INTERVIEW_RANKING_SQL),
@@ -59,9 +60,11 @@ CASES = {
     "top_products_by_country": (retail.top_products_by_country, retail.TOP_PRODUCTS_BY_COUNTRY_SQL),
     "retail_country_hour_orders": (retail.country_hour_orders, retail.COUNTRY_HOUR_ORDERS_SQL),
     "retail_hourly_orders_stream": (runs.retail_hourly_orders_stream, retail.HOURLY_ORDERS_SQL),
+    "retail_revenue_by_month": (retail.revenue_by_month, retail.REVENUE_BY_MONTH_SQL),
     "vj_pair_frequency": (genes.pair_frequency, genes.PAIR_FREQUENCY_SQL),
     "vj_pair_by_repertoire": (genes.pair_by_repertoire, genes.PAIR_BY_REPERTOIRE_SQL),
     "vj_pair_counts_stream": (runs.vj_pair_counts_stream, genes.PAIR_COUNTS_SQL),
+    "gene_usage_by_locus": (genes.gene_usage_by_locus, genes.GENE_USAGE_BY_LOCUS_SQL),
     "table_profile": (profile.table_profile, profile.TABLE_PROFILE_SQL),
 }
 
