@@ -10,6 +10,8 @@ like an RDD ``zipWithIndex`` after a ``filter``:
 2. One small aggregate counts kept and dropped rows per (file, block) and a
    running sum over that table (one row per block) gives each block's first
    id.
+   The offsets table is broadcast when it has at most
+   ``MAX_BROADCAST_BLOCKS`` rows (checked), else joined by a shuffle.
 3. In a block with no dropped row, a row's id is its block offset plus its
    position inside the block: pure arithmetic, no shuffle.  Only blocks that
    contain dropped rows shuffle, by (file, block), and number their kept rows
@@ -29,6 +31,8 @@ from pyspark.sql import functions as F
 from tessera.session import checkpoint_root
 
 DEFAULT_BLOCK_ROWS = 1 << 20
+# Largest offsets table (one row per block) that is broadcast to every task.
+MAX_BROADCAST_BLOCKS = 2_000_000
 
 
 def with_storage_position(df: DataFrame) -> DataFrame:
@@ -59,7 +63,9 @@ def number_in_storage_order(df: DataFrame, keep: Column, id_col: str = "row_id",
     offsets = stats.select("_file", "_block", "_dropped",
                            F.coalesce(F.sum("_kept").over(before), F.lit(0)).alias("_offset"))
 
-    kept = base.filter("_keep").join(F.broadcast(offsets), ["_file", "_block"])
+    offsets = offsets.cache()
+    small = offsets.count() <= MAX_BROADCAST_BLOCKS
+    kept = base.filter("_keep").join(F.broadcast(offsets) if small else offsets, ["_file", "_block"])
     clean = (kept.filter(F.col("_dropped") == 0)
              .withColumn(id_col, F.col("_offset") + F.col("_pos") - F.col("_block") * F.lit(block_rows)))
     in_block = Window.partitionBy("_file", "_block").orderBy("_pos")

@@ -157,23 +157,26 @@ def design_aft(spark: SparkSession, root: str) -> DataFrame:
 def one_hot(df: DataFrame, columns: list[tuple[str, str]], max_levels: int = MAX_LEVELS) -> DataFrame:
     """Replace each category column by one 0/1 column ``<prefix>_<level>`` per level.
 
-    Levels are the distinct non-NULL values found (one aggregation pass; only
-    the level names reach the driver, and their number is checked).  No
-    level is dropped; a NULL gives 0.0 in every indicator of its column.
+    Levels are the distinct non-NULL values found, sorted.  Each column's
+    levels come from a distributed ``distinct``; at most ``max_levels + 1``
+    level names reach the driver, and more than ``max_levels`` is an error.
+    No level is dropped; a NULL gives 0.0 in every indicator of its column.
     """
-    found = df.agg(*[F.sort_array(F.collect_set(src)).alias(f"_l{i}") for i, (src, _) in enumerate(columns)]).first()
-    replaced = {src: i for i, (src, _) in enumerate(columns)}
+    levels: dict[str, list] = {}
+    for src, _ in columns:
+        found = [r[0] for r in df.select(src).where(F.col(src).isNotNull()).distinct()
+                 .orderBy(src).limit(max_levels + 1).collect()]
+        if len(found) > max_levels:
+            raise ValueError(f"{src} has more than {max_levels} levels")
+        levels[src] = found
+    prefixes = dict(columns)
     out: list[Column] = []
     for name in df.columns:
-        if name not in replaced:
+        if name not in prefixes:
             out.append(F.col(name))
             continue
-        i = replaced[name]
-        levels = found[f"_l{i}"] or []
-        if len(levels) > max_levels:
-            raise ValueError(f"{name} has {len(levels)} levels, more than {max_levels}")
-        prefix = columns[i][1]
-        out += [F.col(name).eqNullSafe(F.lit(level)).cast("double").alias(f"{prefix}_{level}") for level in levels]
+        out += [F.col(name).eqNullSafe(F.lit(level)).cast("double").alias(f"{prefixes[name]}_{level}")
+                for level in levels[name]]
     return df.select(*out)
 
 

@@ -179,3 +179,13 @@ def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
     back = churn.csv_round_trip(cohort, str(tmp_path / "csv"))
     assert back.schema == cohort.schema
     assert sorted(back.collect()) == sorted(cohort.collect())
+
+
+def test_one_hot_replaces_columns_in_place(spark):
+    df = spark.createDataFrame([("a", "Yes", 1), ("b", None, 2), ("c", "No", 3)], "id string, Dependents string, n int")
+    out = churn.one_hot(df, [("Dependents", "dependents")])
+    assert out.columns == ["id", "dependents_No", "dependents_Yes", "n"]
+    assert {r.id: (r.dependents_No, r.dependents_Yes) for r in out.collect()} == {
+        "a": (0.0, 1.0), "b": (0.0, 0.0), "c": (1.0, 0.0)}
+    with pytest.raises(ValueError):
+        churn.one_hot(df, [("id", "id")], max_levels=2)
