@@ -2,7 +2,10 @@
 
 ``number_in_storage_order`` numbers the rows of a Parquet scan that pass a
 predicate 0, 1, 2, ... in storage order (files by name, rows in file order),
-like an RDD ``zipWithIndex`` after a ``filter``:
+like an RDD ``zipWithIndex`` after a ``filter``.  When few rows are dropped
+(header lines, say) the dropped positions of each file are broadcast and
+every id is arithmetic plus a binary search.  Otherwise the block method
+applies:
 
 1. Every row carries its file and its position in the file
    (``_metadata.row_index``).  Positions are cut into blocks of
@@ -41,19 +44,59 @@ def with_storage_position(df: DataFrame) -> DataFrame:
                      F.col("_metadata.row_index").alias("_pos"))
 
 
+def count_below(sorted_values: str, value: str) -> F.Column:
+    """How many entries of the ascending array column are below ``value``.
+
+    A binary search written as a JVM-side ``aggregate``: about log2(n) steps
+    per row, whatever the array length.
+    """
+    arr = f"coalesce({sorted_values}, array())"
+    steps = f"CAST(ceil(log2(size({arr}) + 1)) AS INT) + 1"
+    mid = "(acc.lo + acc.hi) DIV 2"
+    return F.expr(
+        f"aggregate(sequence(1, {steps}), named_struct('lo', 0L, 'hi', CAST(size({arr}) AS BIGINT)), "
+        f"(acc, i) -> IF(acc.lo < acc.hi, IF(element_at({arr}, CAST({mid} AS INT) + 1) < {value}, "
+        f"named_struct('lo', {mid} + 1, 'hi', acc.hi), named_struct('lo', acc.lo, 'hi', {mid})), acc), "
+        f"acc -> acc.lo)")
+
+
 def number_in_storage_order(df: DataFrame, keep: Column, id_col: str = "row_id",
+                            max_inline_drops: int = 1_000_000,
                             block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Keep rows where ``keep`` is true and number them in storage order.
 
     ``df`` must come straight from a Parquet scan so that each row still
     knows its file and position.  The result has ``df``'s columns plus
     ``id_col`` (bigint, 0-based, no gaps).
+
+    When at most ``max_inline_drops`` rows are dropped (checked on a small
+    per-file aggregate), each file's sorted dropped positions are broadcast
+    and a kept row's id is ``file offset + position - dropped rows before
+    it``: three scans, no shuffle of rows.  With more dropped rows the
+    block method below is used.
     """
     cols = df.columns
-    base = (with_storage_position(df)
-            .withColumn("_keep", F.coalesce(keep, F.lit(False)))
-            .withColumn("_block", F.floor(F.col("_pos") / F.lit(block_rows))))
-
+    base = with_storage_position(df).withColumn("_keep", F.coalesce(keep, F.lit(False)))
+    per_file = (base.groupBy("_file")
+                .agg(F.count_if("_keep").alias("_kept"), F.count_if(~F.col("_keep")).alias("_dropped"))
+                .cache())
+    totals = per_file.agg(F.count(F.lit(1)).alias("files"), F.sum("_dropped").alias("dropped")).first()
+    if (totals["dropped"] or 0) > max_inline_drops or totals["files"] > MAX_BROADCAST_BLOCKS:
+        return _number_by_blocks(base, cols, id_col, block_rows)
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file, plus the dropped positions (at most max_inline_drops).
+    offsets = per_file.select("_file", F.coalesce(F.sum("_kept").over(before), F.lit(0)).alias("_offset"))
+    gaps = (base.filter(~F.col("_keep")).groupBy("_file")
+            .agg(F.sort_array(F.collect_list("_pos")).alias("_gaps")))
+    table = offsets.join(gaps, "_file", "left")
+    kept = base.filter("_keep").join(F.broadcast(table), "_file")
+    row_id = F.col("_offset") + F.col("_pos") - count_below("_gaps", "_pos")
+    return kept.select(*cols, row_id.cast("long").alias(id_col))
+
+
+def _number_by_blocks(base: DataFrame, cols: list[str], id_col: str, block_rows: int) -> DataFrame:
+    """Block method for inputs with many dropped rows (see the module notes)."""
+    base = base.withColumn("_block", F.floor(F.col("_pos") / F.lit(block_rows)))
     stats = (base.groupBy("_file", "_block")
              .agg(F.count_if("_keep").alias("_kept"),
                   F.count_if(~F.col("_keep")).alias("_dropped")))
@@ -62,7 +105,6 @@ def number_in_storage_order(df: DataFrame, keep: Column, id_col: str = "row_id",
     before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select("_file", "_block", "_dropped",
                            F.coalesce(F.sum("_kept").over(before), F.lit(0)).alias("_offset"))
-
     offsets = offsets.cache()
     small = offsets.count() <= MAX_BROADCAST_BLOCKS
     kept = base.filter("_keep").join(F.broadcast(offsets) if small else offsets, ["_file", "_block"])

@@ -53,7 +53,8 @@ def test_flights_odd_lines(spark, tmp_path):
                    6: "date", 7: "field_count"}
 
 
-def test_storage_order_numbering_over_files_and_blocks(spark, tmp_path):
+@pytest.mark.parametrize("max_inline", [1_000_000, 0])
+def test_storage_order_numbering_over_files_and_blocks(spark, tmp_path, max_inline):
     from tessera.operators.sequence import number_in_storage_order
     from tessera.sources.tables import read_table
     lines = []
@@ -61,7 +62,7 @@ def test_storage_order_numbering_over_files_and_blocks(spark, tmp_path):
         lines.append(HEADER if i % 37 == 0 else _line("ATL" if i % 5 else "SFO", i))
     root = _write(spark, str(tmp_path), "departure_lines", [(v,) for v in lines], parts=4)
     df = read_table(spark, root, "departure_lines")
-    numbered = number_in_storage_order(df, F.col("value") != HEADER, block_rows=16)
+    numbered = number_in_storage_order(df, F.col("value") != HEADER, max_inline_drops=max_inline, block_rows=16)
     files = sorted(df.inputFiles())
     expected = []
     for f in files:
