@@ -2,13 +2,13 @@
 
 An ordered pair (i, j) is comparable when i has the event and j lasts
 longer, or as long but censored; it is concordant when i's risk is higher.
-Instead of pairing rows, subjects are counted per (time, censored flag,
-risk class).  In the order (time, flag), the partners of an event at time
-``t`` are exactly the points strictly after (t, event).  One window over
-the grid, with a running count per risk class, gives for every event cell
-how many partners have a lower, equal or any risk.  The grid has one row
-per distinct (time, flag, risk); risk classes are the distinct risk values
-and their number is checked.
+Instead of pairing rows, subjects are counted per (time, censored flag)
+with one count column per risk class.  In the order (time, flag), the
+partners of an event at time ``t`` are exactly the points strictly after
+(t, event).  Reverse running counts per risk class (``operators.running``:
+one window for a small table, a two-level scan for a large one) give for
+every event cell how many partners have a lower, equal or any risk.  Risk
+classes are the distinct risk values and their number is checked.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.running import Running, running
+
 MAX_RISK_CLASSES = 256
 
 
@@ -28,20 +30,22 @@ def concordance(subjects: DataFrame, duration: str, event: str, risk: Column) ->
     n_classes = classes.count()
     if n_classes > MAX_RISK_CLASSES:
         raise ValueError(f"{n_classes} distinct risks exceed the grid limit of {MAX_RISK_CLASSES}")
+    # At most MAX_RISK_CLASSES rows.
     ranked = classes.select("risk", (F.dense_rank().over(Window.orderBy("risk")) - 1).alias("k"))
     grid = (points.join(F.broadcast(ranked), "risk")
             .withColumn("flag", F.when(F.col("e") > 0, 0).otherwise(1)))
-    order_key = F.dense_rank().over(Window.orderBy("t", "flag"))
-    grid = grid.withColumn("_o", order_key)
-    after = Window.orderBy("_o").rangeBetween(1, Window.unboundedFollowing)
-    counts = [F.coalesce(F.sum(F.when(F.col("k") == c, F.col("m"))).over(after), F.lit(0)).alias(f"_a{c}")
-              for c in range(n_classes)]
-    events = grid.select("k", "m", "flag", *counts).filter(F.col("flag") == 0)
-    arr = F.array(*[F.col(f"_a{c}") for c in range(n_classes)])
-    lower = F.aggregate(F.slice(arr, F.lit(1), F.col("k").cast("int")), F.lit(0).cast("long"),
-                        lambda acc, x: acc + x.cast("long"))
-    tied = F.element_at(arr, (F.col("k") + 1).cast("int"))
-    total = F.aggregate(arr, F.lit(0).cast("long"), lambda acc, x: acc + x.cast("long"))
+    # One row per (time, flag) with the subjects of each risk class.
+    wide = grid.groupBy("t", "flag").agg(
+        *[F.coalesce(F.sum(F.when(F.col("k") == c, F.col("m"))), F.lit(0)).alias(f"_m{c}") for c in range(n_classes)])
+    later = running(wide, ["t", "flag"], [Running(f"_r{c}", F.col(f"_m{c}")) for c in range(n_classes)],
+                    descending=True)
+    after = later.filter(F.col("flag") == 0).select(
+        "t", F.array(*[(F.col(f"_r{c}") - F.col(f"_m{c}")).cast("long") for c in range(n_classes)]).alias("_a"))
+    events = grid.filter(F.col("flag") == 0).select("t", "k", "m").join(after, "t")
+    lower = F.aggregate(F.slice("_a", F.lit(1), F.col("k").cast("int")), F.lit(0).cast("long"),
+                        lambda acc, x: acc + x)
+    tied = F.element_at("_a", (F.col("k") + 1).cast("int"))
+    total = F.aggregate("_a", F.lit(0).cast("long"), lambda acc, x: acc + x)
     sums = events.agg(F.sum(F.col("m") * lower).cast("long").alias("concordant"),
                       F.sum(F.col("m") * tied).cast("long").alias("tied_risk"),
                       F.sum(F.col("m") * total).cast("long").alias("comparable"))

@@ -8,7 +8,8 @@ Each step is one Spark aggregation over the cell table
    and linear predictors, and the weighted sums ``r``, ``r x`` and
    ``r x x'`` (``r = exp(x b)``) over all subjects and over the events.
 2. A reverse running sum over time turns the all-subject sums into
-   risk-set sums ``R0, R1, R2``.
+   risk-set sums ``R0, R1, R2`` (one window when there are few distinct
+   times, a two-level scan otherwise; see ``operators.running``).
 3. Efron's correction replaces the risk set of the l-th tied event by
    ``R - (l/d) E``.  Every term needed is linear in six scalar sums over
    ``l = 0..d-1`` (of ``ln A0``, ``1/A0``, ``w/A0``, ``1/A0^2``, ``w/A0^2``,
@@ -31,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.stats import py_neg_log2, py_normal_two_sided_p
+from tessera.operators.running import SINGLE_TASK_ROWS, Running, running
 from tessera.survival.design import FitError, cached_cells, cells, frame_facts, upper_pairs
 
 Z_95 = 1.959964
@@ -79,7 +81,7 @@ def _prepare(table: DataFrame, means: list[float]) -> DataFrame:
     return cached_cells(centred)
 
 
-def _step_sums(table: DataFrame, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _step_sums(table: DataFrame, beta: np.ndarray, two_level: bool = False) -> tuple[float, np.ndarray, np.ndarray]:
     """Log-likelihood, gradient and information at ``beta`` in one Spark job.
 
     Expressions are written as SQL text so that each costs one call into
@@ -99,8 +101,8 @@ def _step_sums(table: DataFrame, beta: np.ndarray) -> tuple[float, np.ndarray, n
     per_time = scored.groupBy("t").agg(*[F.expr(a) for a in aggs])
 
     risk_cols = ["W0"] + [f"W1_{j}" for j in range(p)] + [f"W2_{j}_{k}" for j, k in pairs]
-    running = "OVER (ORDER BY t DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-    risk = per_time.selectExpr("*", *[f"sum({c}) {running} AS R{c[1:]}" for c in risk_cols]).where("d > 0")
+    sums = [Running("R" + c[1:], F.col(c)) for c in risk_cols]
+    risk = running(per_time, ["t"], sums, descending=True, two_level=two_level).where("d > 0")
 
     # Split the tied events of each time into chunks and fold the six Efron sums.
     chunked = risk.selectExpr("*", f"explode(sequence(0L, CAST(floor((d - 1) / {EFRON_CHUNK}) AS BIGINT))) AS _c")
@@ -143,13 +145,14 @@ def fit_cox(design: DataFrame, duration: str, event: str, covariates: list[str],
     try:
         p = len(covariates)
         beta = np.zeros(p)
-        ll, grad, info = _step_sums(table, beta)
+        two_level = table.select("t").distinct().count() > SINGLE_TASK_ROWS
+        ll, grad, info = _step_sums(table, beta, two_level)
         for it in range(1, max_iter + 1):
             step = np.linalg.solve(info, grad)
             size = 1.0
             while True:
                 cand = beta + size * step
-                ll_new, grad_new, info_new = _step_sums(table, cand)
+                ll_new, grad_new, info_new = _step_sums(table, cand, two_level)
                 if np.isfinite(ll_new) and ll_new >= ll - 1e-12 * abs(ll):
                     break
                 size /= 2.0

@@ -6,25 +6,31 @@ The number at risk is a reverse running sum of subjects over time and the
 survival a running product of ``1 - d/n`` (``product`` as a window
 aggregate, which reaches exactly 0 when every subject at risk has the
 event).  Both windows are partitioned by group and see one row per distinct
-time, not one per subject.
+time, not one per subject; past a million distinct times they become a
+two-level scan (``operators.running``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.running import SINGLE_TASK_ROWS, Running, running
+
 # Two-sided 95% normal quantile used for the band.
 Z_95 = 1.959964
 # Slack allowed above 0.5 when looking for the median.
 MEDIAN_SLACK = 1e-12
 
 
-def event_table(subjects: DataFrame, duration: str, event: str, groups: list[str] | None = None) -> DataFrame:
+def event_table(subjects: DataFrame, duration: str, event: str, groups: list[str] | None = None,
+                two_level: bool | None = None) -> DataFrame:
     """(groups..., time, at_risk, events, censored, survival) per distinct time.
 
     ``event`` is 1 for an event and 0 for censoring.  Time 0 is added to a
     group that has no subject at time 0, with no events and survival 1.
+    Running values use ``operators.running`` (one window when the table of
+    distinct times is small, a two-level scan otherwise).
     """
     groups = groups or []
     counts = (subjects.groupBy(*groups, F.col(duration).cast("double").alias("time"))
@@ -34,18 +40,17 @@ def event_table(subjects: DataFrame, duration: str, event: str, groups: list[str
               .select(*groups, F.lit(0.0).alias("time"), F.lit(0).cast("long").alias("_m"),
                       F.lit(0).cast("long").alias("events")))
     table = counts.unionByName(starts)
-    by_group = Window.partitionBy(*groups)
-    later = by_group.orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = by_group.orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    at_risk = F.sum("_m").over(later)
-    table = table.withColumn("at_risk", at_risk.cast("long"))
+    if two_level is None:
+        two_level = table.count() > SINGLE_TASK_ROWS
+    table = running(table, ["time"], [Running("at_risk", F.col("_m"))], groups, descending=True,
+                    two_level=two_level).withColumn("at_risk", F.col("at_risk").cast("long"))
     factor = F.when(F.col("events") == 0, F.lit(1.0)).otherwise(
         F.lit(1.0) - F.col("events") / F.col("at_risk"))
     greenwood = F.when(F.col("at_risk") > F.col("events"),
                        F.col("events") / (F.col("at_risk") * (F.col("at_risk") - F.col("events"))))
-    return (table.withColumn("survival", F.product(factor).over(earlier))
-            .withColumn("_g", F.sum(greenwood).over(earlier))
-            .withColumn("censored", (F.col("_m") - F.col("events")).cast("long"))
+    table = running(table, ["time"], [Running("survival", factor, "product"), Running("_g", greenwood)],
+                    groups, two_level=two_level)
+    return (table.withColumn("censored", (F.col("_m") - F.col("events")).cast("long"))
             .select(*groups, "time", "at_risk", "events", "censored", "survival", "_g"))
 
 
@@ -73,21 +78,19 @@ def medians(table: DataFrame, groups: list[str] | None = None) -> DataFrame:
 def at_horizons(table: DataFrame, horizons: list[int]) -> DataFrame:
     """Survival at the largest curve time <= h, and subjects still at risk at h.
 
-    Horizon markers are merged into the curve's own time order, so no join
-    is needed; the window sees one row per curve time plus one per horizon.
+    Survival never rises, so its value at the last time <= h is the
+    smallest survival up to h; the subjects at risk are those whose time is
+    at least h.  Both are conditional aggregates in one pass over the curve.
     """
-    spark = table.sparkSession
-    marks = spark.createDataFrame([(float(h), h) for h in horizons], "time double, horizon int")
-    curve = table.select("time", "survival", (F.col("events") + F.col("censored")).alias("_m"), F.lit(None).cast("int").alias("horizon"))
-    merged = curve.unionByName(marks.select("time", F.lit(None).cast("double").alias("survival"),
-                                            F.lit(0).cast("long").alias("_m"), "horizon"))
-    is_mark = F.col("horizon").isNotNull()
-    upto = Window.orderBy("time", is_mark).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    from_here = Window.orderBy(F.col("time").desc(), is_mark).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (merged.withColumn("_s", F.last("survival", ignorenulls=True).over(upto))
-            .withColumn("_n", F.sum("_m").over(from_here))
-            .filter(is_mark)
-            .select("horizon", F.col("_s").alias("survival"), F.col("_n").cast("long").alias("at_risk")))
+    m = F.col("events") + F.col("censored")
+    aggs = []
+    for h in horizons:
+        aggs += [F.min(F.when(F.col("time") <= h, F.col("survival"))).alias(f"_s{h}"),
+                 F.sum(F.when(F.col("time") >= h, m).otherwise(0)).alias(f"_n{h}")]
+    wide = table.agg(*aggs)
+    stacked = ", ".join(f"{h}, _s{h}, _n{h}" for h in horizons)
+    return wide.select(F.expr(f"stack({len(horizons)}, {stacked}) AS (horizon, survival, at_risk)")).select(
+        F.col("horizon").cast("int"), "survival", F.col("at_risk").cast("long"))
 
 
 def curve_columns(table: DataFrame, groups: list[str] | None = None, survival_name: str = "survival",
