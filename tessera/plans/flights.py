@@ -52,22 +52,31 @@ def kept_lines(spark: SparkSession, root: str) -> DataFrame:
     return numbered.select("row_id", "value", field("value", 3).alias("origin"))
 
 
-def line_placement(spark: SparkSession, root: str) -> DataFrame:
-    """Every kept line with its row id, origin and target partition."""
+def line_placement(spark: SparkSession, root: str, partitions: int = PARTITIONS) -> DataFrame:
+    """Every kept line with its row id, origin and target partition.
+
+    The pinned origin goes to partition 0 and the other lines round-robin
+    over partitions 1..``partitions - 1`` by row id.
+    """
     lines = kept_lines(spark, root)
     return lines.withColumn(
-        "partition", round_robin_or_pinned(F.col("origin"), PINNED_ORIGIN, F.col("row_id"), PARTITIONS))
+        "partition", round_robin_or_pinned(F.col("origin"), PINNED_ORIGIN, F.col("row_id"), partitions))
 
 
-def placed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Kept lines physically moved into their partitions 0..3."""
-    return place_by_id(line_placement(spark, root), "partition", PARTITIONS)
+def placed_lines(spark: SparkSession, root: str, partitions: int = PARTITIONS) -> DataFrame:
+    """Kept lines physically moved into their partitions 0..``partitions - 1``."""
+    return place_by_id(line_placement(spark, root, partitions), "partition", partitions)
 
 
-def partition_placement(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and pinned-origin rows in each physical partition, empty ones included."""
-    placed = placed_lines(spark, root)
-    return partition_audit(placed, PARTITIONS, F.col("origin") == F.lit(PINNED_ORIGIN))
+def partition_placement(spark: SparkSession, root: str, partitions: int = PARTITIONS) -> DataFrame:
+    """Rows and pinned-origin rows in each physical partition, empty ones included.
+
+    With the default four partitions every line passes through one of four
+    tasks, as the placement asks; a larger ``partitions`` keeps the pinned
+    origin alone in partition 0 while spreading the rest more widely.
+    """
+    placed = placed_lines(spark, root, partitions)
+    return partition_audit(placed, partitions, F.col("origin") == F.lit(PINNED_ORIGIN))
 
 
 def placement_preview(placed: DataFrame, rows: int = 5) -> DataFrame:

@@ -9,17 +9,18 @@ with one degree of freedom.
 Subjects are reduced to (group, time, subjects, events).  Each such row is
 sent to the pairs its group belongs to through an equi-join with a small
 membership table (two rows per pair), and a reverse running sum per pair
-gives the numbers at risk, so a group with no subject at some time is still
-counted at risk there.  Pairs are built from the distinct groups inside
+(``operators.running``) gives the numbers at risk, so a group with no
+subject at some time is still counted at risk there.  Pairs are built from the distinct groups inside
 Spark; their number is checked before use.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.stats import chi2_1_upper_tail, neg_log2
+from tessera.operators.running import Running, running
 
 MAX_GROUPS = 1000
 
@@ -56,10 +57,10 @@ def pairwise_logrank(subjects: DataFrame, group: str, duration: str, event: str)
                  F.sum(F.when(~in_a, F.col("_m")).otherwise(0)).alias("_mb"),
                  F.sum(F.when(in_a, F.col("_d")).otherwise(0)).alias("_da"),
                  F.sum(F.when(~in_a, F.col("_d")).otherwise(0)).alias("_db")))
-    later = (Window.partitionBy("group_a", "group_b").orderBy(F.col("time").desc())
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    at_risk = (grid.withColumn("n_a", F.sum("_ma").over(later).cast("double"))
-               .withColumn("n", (F.sum("_ma").over(later) + F.sum("_mb").over(later)).cast("double"))
+    counts = [Running("_na", F.col("_ma")), Running("_nb", F.col("_mb"))]
+    at_risk = (running(grid, ["time"], counts, ["group_a", "group_b"], descending=True)
+               .withColumn("n_a", F.col("_na").cast("double"))
+               .withColumn("n", (F.col("_na") + F.col("_nb")).cast("double"))
                .withColumn("d", (F.col("_da") + F.col("_db")).cast("double"))
                .filter(F.col("d") > 0))
     frac = F.col("n_a") / F.col("n")
