@@ -354,13 +354,15 @@ def run_churn_job(spark: SparkSession, input_path: str, output_dir: str, csv_inp
 
     Reads the raw export with its declared schema (a CSV export when
     ``csv_input``, else the Parquet folder holding ``telco_customers``),
-    writes the silver cohort, the curve, the gender log-rank tests, both
-    model summaries and the key-metrics row, and returns the metrics.
+    writes the silver cohort, the quarantined rows with their reason, the
+    curve, the gender log-rank tests, both model summaries and the
+    key-metrics row, and returns the metrics.
     """
     schema = SCHEMAS["telco_customers"]
     raw = read_csv(spark, input_path, schema) if csv_input else raw_customers(spark, input_path)
     out = output_dir.rstrip("/")
     silver_cohort(raw).write.mode("overwrite").parquet(f"{out}/silver")
+    quarantine(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
     metrics, tables = survival_report_of(raw)
     for name, table in tables.items():
         table.write.mode("overwrite").parquet(f"{out}/{name}")

@@ -185,7 +185,10 @@ def yearmonth_checks(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
     Reasons, first applying: 'date' unless a six-digit month 01-12,
     'orphan' when no customer has the id, 'consumption' when it is NULL.
     """
-    customers, yearmonth = _inputs(spark, root)
+    return _checked_months(*_inputs(spark, root))
+
+
+def _checked_months(customers: DataFrame, yearmonth: DataFrame) -> tuple[DataFrame, DataFrame]:
     known = customers.select("CustomerID", F.lit(True).alias("_known"))
     checked = yearmonth.join(known, "CustomerID", "left").withColumn("reason", first_reason([
         ("date", ~F.col("Date").rlike(r"^[0-9]{4}(0[1-9]|1[0-2])\z")),
@@ -211,7 +214,8 @@ def run_segments_job(spark: SparkSession, output_dir: str, input_root: str | Non
     (``yearmonth`` in parallel ranges of CustomerID) or, without a URL,
     from the Parquet copies under ``input_root``.  Writes the per-segment
     minimum table, the gaps from the DataFrame form and from the SQL form,
-    and fails if the two forms disagree.  Returns the gaps.
+    and the monthly rows that fail validation, and fails if the two forms
+    disagree.  Returns the gaps.
     """
     if jdbc_url:
         customers = read_jdbc_table(spark, jdbc_url, "customers", properties=jdbc_properties)
@@ -220,6 +224,8 @@ def run_segments_job(spark: SparkSession, output_dir: str, input_root: str | Non
     else:
         customers, yearmonth = _inputs(spark, input_root)
     out = output_dir.rstrip("/")
+    good, bad = _checked_months(customers, yearmonth)
+    bad.write.mode("overwrite").parquet(f"{out}/yearmonth_quarantine")
     mins = segment_minimums(customer_totals(customers, yearmonth))
     mins.select("Segment", "annual_avg_consumption").orderBy("Segment").write.mode("overwrite").parquet(
         f"{out}/segment_minimums")
