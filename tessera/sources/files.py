@@ -60,6 +60,5 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_schema_text(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Write the tree form of ``df``'s schema as a one-line text table."""
-    tree = df.schema.treeString() if hasattr(df.schema, "treeString") else df._jdf.schema().treeString()
-    spark.createDataFrame([(tree,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(df.schema.treeString(),)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
