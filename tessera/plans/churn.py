@@ -11,6 +11,8 @@ cohort row is collected.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -328,8 +330,11 @@ def survival_report_of(raw: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]
     curve = km.event_table(cohort, DURATION, EVENT)
     cox_design = design_frame(cohort, COX_COVARIATES)
     aft_design = design_frame(cohort, AFT_COVARIATES)
-    cox = cox_model(cox_design)
-    aft = aft_model(aft_design)
+    # The two fits are independent: their small Newton-step jobs run side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        cox_future = pool.submit(cox_model, cox_design)
+        aft_future = pool.submit(aft_model, aft_design)
+        cox, aft = cox_future.result(), aft_future.result()
     tables = {
         "km_curve": km.curve_columns(curve, survival_name="Population", with_censored=True),
         "logrank_pairwise": pairwise_logrank(cohort, "gender", DURATION, EVENT),

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import field, field_count
+from tessera.functions.text import field
 from tessera.operators.placement import partition_audit, place_by_id, round_robin_or_pinned
 from tessera.operators.sequence import number_in_storage_order
 from tessera.sources.tables import read_table, table_path
@@ -92,8 +92,8 @@ def line_quarantine(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
     and distance (optional leading minus) and two three-letter upper-case
     airport codes.  The first broken rule is the reason.
     """
-    lines = kept_lines(spark, root)
-    parts = F.split("value", ",", -1)
+    lines = kept_lines(spark, root).withColumn("_f", F.split("value", ",", -1))
+    parts = F.col("_f")
     code = r"^[A-Z]{3}\z"
     number = r"^-?[0-9]+\z"
     reason = (F.when(F.size(parts) != 5, "field_count")
@@ -135,10 +135,10 @@ def distinct_routes(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFr
     """
     header = first_line(spark, root)
     lines = read_table(spark, root, "departure_lines").filter(not_header(header))
-    lines = lines.filter(field_count("value") >= 5)
-    return (lines.groupBy(field("value", 3).alias("origin"))
+    fields = lines.select(F.split("value", ",", -1).alias("_f")).filter(F.size("_f") >= 5)
+    return (fields.groupBy(F.get("_f", 3).alias("origin"))
             .agg(F.count(F.lit(1)).alias("lines"),
-                 F.approx_count_distinct(field("value", 4), rsd).alias("routes_estimate")))
+                 F.approx_count_distinct(F.get("_f", 4), rsd).alias("routes_estimate")))
 
 
 def run_flights_job(spark: SparkSession, input_root: str, output_dir: str) -> DataFrame:
