@@ -126,7 +126,7 @@ def origin_share(spark: SparkSession, root: str) -> DataFrame:
     return counts.withColumn("share", F.round(F.col("lines") / total, 6))
 
 
-def distinct_routes(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def distinct_routes(spark: SparkSession, root: str, rsd: float = 0.015) -> DataFrame:
     """Lines and an estimate of distinct destinations per origin.
 
     Uses HyperLogLog++ with relative standard deviation ``rsd``: one small

@@ -36,7 +36,7 @@ def pair_by_repertoire(spark: SparkSession, root: str) -> DataFrame:
     return attach_share(counts, "sequences", "share", partition=["repertoire_id"])
 
 
-def junction_diversity(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def junction_diversity(spark: SparkSession, root: str, rsd: float = 0.015) -> DataFrame:
     """Sequences, productive sequences and distinct productive junctions per repertoire."""
     calls = read_table(spark, root, "gene_calls")
     productive = F.coalesce(F.col("productive"), F.lit(False))

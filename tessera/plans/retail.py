@@ -122,7 +122,7 @@ def country_hour_orders(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("orders") / F.col("_country_orders")).alias("share_of_country")))
 
 
-def distinct_customers_by_country(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def distinct_customers_by_country(spark: SparkSession, root: str, rsd: float = 0.015) -> DataFrame:
     """Raw lines and an HyperLogLog estimate of distinct customers per country."""
     return (_raw(spark, root).groupBy("Country")
             .agg(F.count(F.lit(1)).alias("lines"),
