@@ -37,6 +37,8 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--output", required=True, help="folder whose outputs are replaced")
         if name == "churn":
             p.add_argument("--csv", action="store_true", help="--input is the raw CSV export")
+        if name == "flights":
+            p.add_argument("--text", action="store_true", help="--input is the raw CSV text files")
         if name == "segments":
             p.add_argument("--jdbc-url", help="read customers and yearmonth from this database")
             p.add_argument("--jdbc-driver", help="JDBC driver class")
@@ -67,8 +69,10 @@ def main(argv: list[str] | None = None) -> int:
         result = segments.run_segments_job(spark, args.output, args.input, args.jdbc_url, props, args.read_partitions)
     elif args.job == "churn":
         result = churn.run_churn_job(spark, args.input, args.output, csv_input=args.csv)
+    elif args.job == "flights":
+        result = flights.run_flights_job(spark, args.input, args.output, text=args.text)
     else:
-        run = {"flights": flights.run_flights_job, "courses": courses.run_courses_job,
+        run = {"courses": courses.run_courses_job,
                "health": health.run_health_job, "retail": retail.run_retail_job}[args.job]
         result = run(spark, args.input, args.output)
     result.show(truncate=False)

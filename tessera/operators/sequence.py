@@ -39,7 +39,13 @@ MAX_BROADCAST_BLOCKS = 2_000_000
 
 
 def with_storage_position(df: DataFrame) -> DataFrame:
-    """Add ``_file`` and ``_pos``: the source file and the row's index in it."""
+    """Add ``_file`` and ``_pos``: the source file and the row's index in it.
+
+    A DataFrame that already carries both (text lines from
+    ``sources.files.read_positioned_lines``) is returned as it is.
+    """
+    if "_file" in df.columns and "_pos" in df.columns:
+        return df
     return df.select("*", F.col("_metadata.file_path").alias("_file"),
                      F.col("_metadata.row_index").alias("_pos"))
 
@@ -66,8 +72,9 @@ def number_in_storage_order(df: DataFrame, keep: Column, id_col: str = "row_id",
     """Keep rows where ``keep`` is true and number them in storage order.
 
     ``df`` must come straight from a Parquet scan so that each row still
-    knows its file and position.  The result has ``df``'s columns plus
-    ``id_col`` (bigint, 0-based, no gaps).
+    knows its file and position, or carry ``_file`` and ``_pos`` itself.
+    The result has ``df``'s columns plus ``id_col`` (bigint, 0-based, no
+    gaps).
 
     When at most ``max_inline_drops`` rows are dropped (checked on a small
     per-file aggregate), each file's sorted dropped positions are broadcast
@@ -75,7 +82,7 @@ def number_in_storage_order(df: DataFrame, keep: Column, id_col: str = "row_id",
     it``: three scans, no shuffle of rows.  With more dropped rows the
     block method below is used.
     """
-    cols = df.columns
+    cols = [c for c in df.columns if c not in ("_file", "_pos")]
     base = with_storage_position(df).withColumn("_keep", F.coalesce(keep, F.lit(False)))
     per_file = (base.groupBy("_file")
                 .agg(F.count_if("_keep").alias("_kept"), F.count_if(~F.col("_keep")).alias("_dropped"))

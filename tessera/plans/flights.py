@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import field
 from tessera.operators.placement import partition_audit, place_by_id, round_robin_or_pinned
 from tessera.operators.sequence import number_in_storage_order
+from tessera.sources.files import read_positioned_lines
 from tessera.sources.tables import read_table, table_path
 
 PINNED_ORIGIN = "ATL"
@@ -26,11 +27,16 @@ PARTITIONS = 4
 HEADER_LINE = "date,delay,distance,origin,destination"
 
 
-def first_line(spark: SparkSession, root: str) -> str | None:
-    """The table's first line: row 0 of the first file by name.
+def first_line(spark: SparkSession, root: str, text: bool = False) -> str | None:
+    """The input's first line: line 0 of the first file by name.
 
     Only the first file is scanned, and the scan stops at its first row.
+    ``text`` reads ``root`` as raw text files instead of the Parquet table.
     """
+    if text:
+        files = sorted(spark.read.text(root).inputFiles())
+        row = spark.read.text(files[0]).first() if files else None
+        return None if row is None else row[0]
     files = sorted(spark.read.parquet(table_path(root, "departure_lines")).inputFiles())
     if not files:
         return None
@@ -39,33 +45,38 @@ def first_line(spark: SparkSession, root: str) -> str | None:
     return None if row is None else row[0]
 
 
+def raw_lines(spark: SparkSession, root: str, text: bool = False) -> DataFrame:
+    """The raw lines: the Parquet table under ``root``, or text files at ``root``
+    with their line numbers."""
+    return read_positioned_lines(spark, root) if text else read_table(spark, root, "departure_lines")
+
+
 def not_header(header: str | None) -> F.Column:
     return F.lit(True) if header is None else (F.col("value") != F.lit(header))
 
 
-def kept_lines(spark: SparkSession, root: str) -> DataFrame:
+def kept_lines(spark: SparkSession, root: str, text: bool = False) -> DataFrame:
     """Lines other than the header, with their gap-free file-order ``row_id``
     and ``origin`` (fourth field, NULL when a line has fewer than four)."""
-    header = first_line(spark, root)
-    lines = read_table(spark, root, "departure_lines")
-    numbered = number_in_storage_order(lines, not_header(header))
+    header = first_line(spark, root, text)
+    numbered = number_in_storage_order(raw_lines(spark, root, text), not_header(header))
     return numbered.select("row_id", "value", field("value", 3).alias("origin"))
 
 
-def line_placement(spark: SparkSession, root: str, partitions: int = PARTITIONS) -> DataFrame:
+def line_placement(spark: SparkSession, root: str, partitions: int = PARTITIONS, text: bool = False) -> DataFrame:
     """Every kept line with its row id, origin and target partition.
 
     The pinned origin goes to partition 0 and the other lines round-robin
     over partitions 1..``partitions - 1`` by row id.
     """
-    lines = kept_lines(spark, root)
+    lines = kept_lines(spark, root, text)
     return lines.withColumn(
         "partition", round_robin_or_pinned(F.col("origin"), PINNED_ORIGIN, F.col("row_id"), partitions))
 
 
-def placed_lines(spark: SparkSession, root: str, partitions: int = PARTITIONS) -> DataFrame:
+def placed_lines(spark: SparkSession, root: str, partitions: int = PARTITIONS, text: bool = False) -> DataFrame:
     """Kept lines physically moved into their partitions 0..``partitions - 1``."""
-    return place_by_id(line_placement(spark, root, partitions), "partition", partitions)
+    return place_by_id(line_placement(spark, root, partitions, text), "partition", partitions)
 
 
 def partition_placement(spark: SparkSession, root: str, partitions: int = PARTITIONS) -> DataFrame:
@@ -85,14 +96,14 @@ def placement_preview(placed: DataFrame, rows: int = 5) -> DataFrame:
             .orderBy("_pid", "row_id").limit(rows).drop("_pid"))
 
 
-def line_quarantine(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def line_quarantine(spark: SparkSession, root: str, text: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split kept lines into (good typed rows, bad rows with a reason).
 
     A line must have exactly five fields: an eight-digit date, integer delay
     and distance (optional leading minus) and two three-letter upper-case
     airport codes.  The first broken rule is the reason.
     """
-    lines = kept_lines(spark, root).withColumn("_f", F.split("value", ",", -1))
+    lines = kept_lines(spark, root, text).withColumn("_f", F.split("value", ",", -1))
     parts = F.col("_f")
     code = r"^[A-Z]{3}\z"
     number = r"^-?[0-9]+\z"
@@ -141,19 +152,20 @@ def distinct_routes(spark: SparkSession, root: str, rsd: float = 0.015) -> DataF
                  F.approx_count_distinct(F.get("_f", 4), rsd).alias("routes_estimate")))
 
 
-def run_flights_job(spark: SparkSession, input_root: str, output_dir: str) -> DataFrame:
+def run_flights_job(spark: SparkSession, input_root: str, output_dir: str, text: bool = False) -> DataFrame:
     """Whole flights job; writes its outputs under ``output_dir``, replacing them.
 
-    Outputs: ``placement_counts`` (rows and pinned rows per partition),
-    ``preview`` (first 5 placed lines), ``good_lines`` and
-    ``quarantine``.  Returns the placement counts.
+    Reads the Parquet line table under ``input_root``, or with ``text`` the
+    raw CSV text files at ``input_root``.  Outputs: ``placement_counts``
+    (rows and pinned rows per partition), ``preview`` (first 5 placed
+    lines), ``good_lines`` and ``quarantine``.  Returns the placement counts.
     """
-    placed = placed_lines(spark, input_root)
+    placed = placed_lines(spark, input_root, text=text)
     counts = partition_audit(placed, PARTITIONS, F.col("origin") == F.lit(PINNED_ORIGIN))
     out = output_dir.rstrip("/")
     counts.write.mode("overwrite").parquet(f"{out}/placement_counts")
     placement_preview(placed).write.mode("overwrite").parquet(f"{out}/preview")
-    good, bad = line_quarantine(spark, input_root)
+    good, bad = line_quarantine(spark, input_root, text)
     good.write.mode("overwrite").parquet(f"{out}/good_lines")
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/placement_counts")

@@ -8,7 +8,8 @@ their shortest round-trip form.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Options for reading CSV exports: header line, doubled quotes inside quoted
@@ -58,6 +59,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_positioned_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text lines with ``_file`` and ``_pos``, the 0-based line number in its file.
+
+    A text scan reads each file in byte-range splits, in line order within a
+    split, and ``monotonically_increasing_id`` numbers rows within each scan
+    partition.  One small aggregate per split (first id and line count),
+    ordered by file and split start, gives each split's first line number,
+    so line numbers come from arithmetic with no shuffle of lines.  Both
+    passes scan the same files with the same split plan, so the ids agree.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"))
+    splits = lines.groupBy("_file", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file split.
+    splits = splits.select("_file", "_start", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    return (lines.join(F.broadcast(splits), ["_file", "_start"])
+            .select("value", "_file", (F.col("_base") + F.col("_id") - F.col("_first")).alias("_pos")))
+
+
 def write_schema_text(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Write the tree form of ``df``'s schema as a one-line text table."""
     spark.createDataFrame([(df.schema.treeString(),)], "value string").coalesce(1).write.mode("overwrite").text(path)

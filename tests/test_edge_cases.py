@@ -190,3 +190,21 @@ def test_one_hot_replaces_columns_in_place(spark):
         "a": (0.0, 1.0), "b": (0.0, 0.0), "c": (1.0, 0.0)}
     with pytest.raises(ValueError):
         churn.one_hot(df, [("id", "id")], max_levels=2)
+
+
+def test_text_lines_number_like_the_table(spark, tables, tmp_path):
+    from tessera.sources.tables import read_table
+    root = f"{tables}/sf0.01"
+    lines = read_table(spark, root, "departure_lines")
+    text_dir = str(tmp_path / "text")
+    # Several files, each read in several splits.
+    lines.repartition(1).write.option("maxRecordsPerFile", 20000).text(text_dir)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(256 * 1024))
+    try:
+        from_text = flights.line_placement(spark, text_dir, text=True)
+        assert spark.read.text(text_dir).rdd.getNumPartitions() > 1
+        expected = flights.line_placement(spark, root)
+        assert from_text.count() == expected.count()
+        assert from_text.exceptAll(expected).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
