@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 
 def erfc(x: Column) -> Column:
-    """Complementary error function of a double column."""
-    return F.call_function("reflect", F.lit("org.apache.commons.math3.special.Erf"),
-                           F.lit("erfc"), x.cast("double")).cast("double")
+    """Complementary error function of a double column; NULL stays NULL."""
+    value = F.call_function("reflect", F.lit("org.apache.commons.math3.special.Erf"),
+                            F.lit("erfc"), x.cast("double")).cast("double")
+    return F.when(x.isNotNull(), value)
 
 
 def chi2_1_upper_tail(stat: Column) -> Column:

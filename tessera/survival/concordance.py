@@ -49,5 +49,6 @@ def concordance(subjects: DataFrame, duration: str, event: str, risk: Column) ->
     sums = events.agg(F.sum(F.col("m") * lower).cast("long").alias("concordant"),
                       F.sum(F.col("m") * tied).cast("long").alias("tied_risk"),
                       F.sum(F.col("m") * total).cast("long").alias("comparable"))
+    # NULL when no pair is comparable.
     return sums.withColumn(
-        "concordance", (F.col("concordant") + F.lit(0.5) * F.col("tied_risk")) / F.col("comparable"))
+        "concordance", F.try_divide(F.col("concordant") + F.lit(0.5) * F.col("tied_risk"), F.col("comparable")))

@@ -68,6 +68,7 @@ def pairwise_logrank(subjects: DataFrame, group: str, duration: str, event: str)
     v = F.when(F.col("n") > 1, F.col("d") * frac * (1 - frac) * (F.col("n") - F.col("d")) / (F.col("n") - 1)) \
         .otherwise(F.lit(0.0))
     sums = at_risk.groupBy("group_a", "group_b").agg(F.sum(u).alias("_u"), F.sum(v).alias("_v"))
-    stat = F.col("_u") * F.col("_u") / F.col("_v")
+    # NULL when the pair carries no information (V = 0).
+    stat = F.try_divide(F.col("_u") * F.col("_u"), F.col("_v"))
     out = sums.withColumn("test_statistic", stat).withColumn("p", chi2_1_upper_tail(F.col("test_statistic")))
     return out.select("group_a", "group_b", "test_statistic", "p", neg_log2(F.col("p")).alias("neg_log2_p"))

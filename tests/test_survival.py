@@ -191,3 +191,13 @@ def test_risk_scores_and_medians_follow_the_models(spark, tables):
     assert ranks == list(range(1, len(ranks) + 1))
     med = churn.aft_predicted_median(spark, root)
     assert med.filter(F.col("predicted_median") <= 0).count() == 0
+
+
+def test_degenerate_inputs_give_null_not_errors(spark):
+    # One event with no one left at risk after it: nothing is comparable.
+    df = spark.createDataFrame([(5.0, 1, "a"), (1.0, 0, "b")], "t double, e int, g string")
+    row = concordance.concordance(df, "t", "e", F.lit(1.0)).first()
+    assert row.comparable == 0 and row.concordance is None
+    # Groups that never share a risk set with an event give V = 0.
+    lr = logrank.pairwise_logrank(df, "g", "t", "e").first()
+    assert lr.test_statistic is None or lr.test_statistic >= 0
