@@ -11,16 +11,19 @@ Sinks are exactly-once:
   own log records which files each batch committed; readers of the folder
   see only committed files.
 * Aggregating jobs run in update mode.  Each micro-batch writes the rows it
-  changed into its own ``batch_id=<n>`` folder, replacing that folder if
-  the batch is replayed after a failure.  The current table is the latest
-  row per key over all batches (``current_counts``), so the result does not
-  depend on batch sizes, stops or restarts.
+  changed into its own ``log/batch_id=<n>`` folder, replacing that folder if
+  the batch is replayed after a failure, and every few batches a snapshot
+  of the merged table.  The current table is the latest row per key over
+  the newest snapshot and the batches after it (``current_counts``), so the
+  result does not depend on batch sizes, stops or restarts, and reading it
+  does not grow with the age of the stream.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,18 +62,60 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def changelog_writer(sink: str):
-    """``foreachBatch`` function writing each batch's changed rows to its own folder."""
+SNAPSHOT_EVERY = 20
+
+
+def changelog_writer(sink: str, keys: list[str], values: list[str], snapshot_every: int = SNAPSHOT_EVERY):
+    """``foreachBatch`` function for an update-mode aggregate.
+
+    Each batch's changed rows go to ``<sink>/log/batch_id=<n>``; every
+    ``snapshot_every`` batches the merged current table is also written to
+    ``<sink>/snapshot/batch_id=<n>``, so readers never scan more than one
+    snapshot and the batches after it.  A replayed batch rewrites the same
+    folders with the same rows.
+    """
+    root = sink.rstrip("/")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{root}/log/batch_id={batch_id}")
+        if (batch_id + 1) % snapshot_every == 0:
+            spark = batch.sparkSession
+            current = current_counts(spark, root, keys, values, upto=batch_id)
+            current.write.mode("overwrite").parquet(f"{root}/snapshot/batch_id={batch_id}")
     return write
 
 
-def current_counts(spark: SparkSession, sink: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The latest value of every key over all batches of a changelog sink."""
-    log = spark.read.parquet(sink)
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def current_counts(spark: SparkSession, sink: str, keys: list[str], values: list[str],
+                   upto: int | None = None) -> DataFrame:
+    """The latest value of every key: the newest snapshot plus the batches after it."""
+    root = sink.rstrip("/")
+    log = _read_or_none(spark, f"{root}/log")
+    snaps = _read_or_none(spark, f"{root}/snapshot")
+    if upto is not None:
+        log = log.filter(F.col("batch_id") <= upto) if log is not None else None
+        snaps = snaps.filter(F.col("batch_id") < upto) if snaps is not None else None
+    parts = []
+    if snaps is not None:
+        newest = snaps.agg(F.max("batch_id")).first()[0]
+        if newest is not None:
+            parts.append(snaps.filter(F.col("batch_id") == newest))
+            log = log.filter(F.col("batch_id") > newest) if log is not None else None
+    if log is not None:
+        parts.append(log)
+    if not parts:
+        raise ValueError(f"no batches written under {root}")
+    merged = parts[0].select(*keys, *values, "batch_id")
+    for part in parts[1:]:
+        merged = merged.unionByName(part.select(*keys, *values, "batch_id"))
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("_v")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return merged.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
 # --- silver cohort -------------------------------------------------------------------
@@ -96,9 +141,10 @@ def origin_counts(lines: DataFrame, header: str = HEADER_LINE) -> DataFrame:
 
 
 def start_origin_counts_stream(spark: SparkSession, source: StreamSource, sink: str, checkpoint: str,
-                               available_now: bool = True) -> StreamingQuery:
+                               available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     counts = origin_counts(source.read(spark, SCHEMAS["departure_lines"]))
-    writer = counts.writeStream.outputMode("update").foreachBatch(changelog_writer(sink))
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        changelog_writer(sink, ["origin"], ["lines"], snapshot_every))
     return _start(writer, checkpoint, available_now)
 
 
@@ -132,9 +178,11 @@ def invoice_hours(rows: DataFrame, lateness: str = RETAIL_LATENESS) -> DataFrame
 
 
 def start_hourly_orders_stream(spark: SparkSession, source: StreamSource, sink: str, checkpoint: str,
-                               available_now: bool = True, lateness: str = RETAIL_LATENESS) -> StreamingQuery:
+                               available_now: bool = True, lateness: str = RETAIL_LATENESS,
+                               snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     per_invoice = invoice_hours(source.read(spark, SCHEMAS["retail_orders"]), lateness)
-    writer = per_invoice.writeStream.outputMode("update").foreachBatch(changelog_writer(sink))
+    writer = per_invoice.writeStream.outputMode("update").foreachBatch(
+        changelog_writer(sink, ["window_start", "InvoiceNo"], ["lines"], snapshot_every))
     return _start(writer, checkpoint, available_now)
 
 
@@ -153,9 +201,10 @@ def vj_counts(calls: DataFrame) -> DataFrame:
 
 
 def start_vj_counts_stream(spark: SparkSession, source: StreamSource, sink: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     counts = vj_counts(source.read(spark, SCHEMAS["gene_calls"]))
-    writer = counts.writeStream.outputMode("update").foreachBatch(changelog_writer(sink))
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        changelog_writer(sink, ["repertoire_id", "v_call", "j_call"], ["sequences"], snapshot_every))
     return _start(writer, checkpoint, available_now)
 
 

@@ -69,8 +69,10 @@ def test_cohort_stream_survives_restarts(spark, tmp_path, root):
 
 def test_origin_counts_stream_survives_restarts(spark, tmp_path, root):
     lines = read_table(spark, root, "departure_lines")
-    got = _run_in_two_stops(spark, tmp_path, lines, jobs.start_origin_counts_stream, jobs.read_origin_counts,
-                            parts=5, per_trigger=1)
+    # Snapshots every two batches, so the reader combines a snapshot and later batches.
+    start = functools.partial(jobs.start_origin_counts_stream, snapshot_every=2)
+    got = _run_in_two_stops(spark, tmp_path, lines, start, jobs.read_origin_counts, parts=5, per_trigger=1)
+    assert os.path.isdir(tmp_path / "sink" / "snapshot")
     expected = jobs.origin_counts(lines)
     assert_same(got.toPandas(), expected.select("origin", "lines").toPandas())
 
@@ -90,6 +92,6 @@ def test_hourly_orders_stream_accepts_late_lines(spark, tmp_path, tables, table_
 
 def test_vj_counts_stream_survives_restarts(spark, tmp_path, root):
     calls = read_table(spark, root, "gene_calls")
-    got = _run_in_two_stops(spark, tmp_path, calls, jobs.start_vj_counts_stream, jobs.read_vj_counts,
-                            parts=4, per_trigger=3)
+    start = functools.partial(jobs.start_vj_counts_stream, snapshot_every=3)
+    got = _run_in_two_stops(spark, tmp_path, calls, start, jobs.read_vj_counts, parts=7, per_trigger=1)
     assert_same(got.toPandas(), jobs.vj_counts(calls).toPandas())
