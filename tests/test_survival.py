@@ -201,3 +201,23 @@ def test_degenerate_inputs_give_null_not_errors(spark):
     # Groups that never share a risk set with an event give V = 0.
     lr = logrank.pairwise_logrank(df, "g", "t", "e").first()
     assert lr.test_statistic is None or lr.test_statistic >= 0
+
+
+def test_concordance_with_continuous_risks(spark):
+    rng = np.random.default_rng(11)
+    n = 400
+    t = np.ceil(rng.exponential(20, n))
+    e = (rng.random(n) < 0.6).astype(int)
+    risk = rng.normal(size=n).round(2)
+    df = spark.createDataFrame([(float(a), int(b), float(r)) for a, b, r in zip(t, e, risk)],
+                               "t double, e int, r double")
+    row = concordance.concordance(df, "t", "e", F.col("r")).first()
+    conc = tied = comp = 0
+    for i in range(n):
+        if e[i] != 1:
+            continue
+        partners = (t > t[i]) | ((t == t[i]) & (e == 0))
+        comp += partners.sum()
+        conc += (partners & (risk < risk[i])).sum()
+        tied += (partners & (risk == risk[i])).sum()
+    assert (row.concordant, row.tied_risk, row.comparable) == (conc, tied, comp)
