@@ -117,11 +117,15 @@ def fit_loglogistic_aft(design: DataFrame, duration: str, event: str, covariates
     Raises ``FitError`` on a non-positive duration, no events, a constant
     covariate or no convergence.
     """
-    facts = frame_facts(design, duration, event, covariates)
-    if not facts.min_duration > 0:
-        raise FitError("log-logistic AFT needs positive durations; found one <= 0")
     p = len(covariates)
-    table = _prepare(cells(design, duration, event, covariates), p)
+    collapsed = cached_cells(cells(design, duration, event, covariates))
+    try:
+        facts = frame_facts(collapsed, covariates)
+        if not facts.min_duration > 0:
+            raise FitError("log-logistic AFT needs positive durations; found one <= 0")
+        table = _prepare(collapsed, p)
+    finally:
+        collapsed.unpersist()
     try:
         mean_log_t = table.agg(F.sum(F.col("w") * F.col(f"v{p + 1}")) / F.sum("w")).first()[0]
         theta = np.zeros(p + 2)

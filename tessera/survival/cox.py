@@ -140,8 +140,12 @@ def fit_cox(design: DataFrame, duration: str, event: str, covariates: list[str],
     Raises ``FitError`` when there is no event, a covariate is constant, or
     Newton's method does not converge in ``max_iter`` steps.
     """
-    facts = frame_facts(design, duration, event, covariates)
-    table = _prepare(cells(design, duration, event, covariates), facts.means)
+    collapsed = cached_cells(cells(design, duration, event, covariates))
+    try:
+        facts = frame_facts(collapsed, covariates)
+        table = _prepare(collapsed, facts.means)
+    finally:
+        collapsed.unpersist()
     try:
         p = len(covariates)
         beta = np.zeros(p)

@@ -27,16 +27,19 @@ class FrameFacts:
     min_duration: float
 
 
-def frame_facts(df: DataFrame, duration: str, event: str, covariates: list[str]) -> FrameFacts:
-    """One pass: rows, events, covariate means and ranges, smallest duration.
+def frame_facts(cell_table: DataFrame, covariates: list[str]) -> FrameFacts:
+    """Rows, events, covariate means and ranges, smallest duration, from cells.
 
-    Raises ``FitError`` for an empty frame, no events or a constant covariate.
+    Reads the (cached, small) cell table rather than the input rows.  Raises
+    ``FitError`` for an empty frame, no events or a constant covariate.
     """
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col(event)).alias("e"), F.min(duration).alias("tmin")]
-    for i, c in enumerate(covariates):
-        aggs += [F.avg(c).alias(f"m{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
-    row = df.agg(*aggs).first()
-    n = int(row["n"])
+    w = F.col("w")
+    aggs = [F.sum(w).alias("n"), F.sum(w * F.col("e")).alias("e"), F.min("t").alias("tmin")]
+    for i in range(len(covariates)):
+        x = F.col(f"x{i}")
+        aggs += [(F.sum(w * x) / F.sum(w)).alias(f"m{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+    row = cell_table.agg(*aggs).first()
+    n = int(row["n"] or 0)
     if n == 0:
         raise FitError("the model frame has no rows")
     events = int(row["e"] or 0)
