@@ -1,0 +1 @@
+"""Reusable DataFrame operators: numbering, placement, grouping and running sums."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs (checkpointed, exactly-once) and one-shot runners."""

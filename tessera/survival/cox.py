@@ -37,8 +37,6 @@ from tessera.survival.design import FitError, cached_cells, cells, frame_facts,
 
 Z_95 = 1.959964
 EFRON_CHUNK = 4096
-SUMMARY_COLUMNS = ["covariate", "coef", "exp_coef", "se_coef", "coef_lower_95", "coef_upper_95",
-                   "exp_coef_lower_95", "exp_coef_upper_95", "cmp_to", "z", "p", "neg_log2_p"]
 
 
 @dataclass
