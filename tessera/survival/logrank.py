@@ -26,11 +26,17 @@ MAX_GROUPS = 1000
 
 
 def group_pairs(groups: DataFrame, group: str) -> DataFrame:
-    """(group_a, group_b) for every pair of distinct groups with a < b."""
-    arr = groups.agg(F.sort_array(F.collect_set(group)).alias("_g"))
-    size = arr.select(F.size("_g")).first()[0]
+    """(group_a, group_b) for every pair of distinct groups with a < b.
+
+    The groups are counted first; only when there are at most
+    ``MAX_GROUPS`` (so at most about half a million pairs) are their names
+    gathered into one array to form the pairs.
+    """
+    distinct = groups.select(group).distinct()
+    size = distinct.count()
     if size > MAX_GROUPS:
         raise ValueError(f"{size} groups exceed the limit of {MAX_GROUPS} for pairwise tests")
+    arr = distinct.agg(F.sort_array(F.collect_set(group)).alias("_g"))
     pairs = F.expr(
         "flatten(transform(sequence(1, greatest(size(_g) - 1, 1)), i -> "
         "transform(sequence(i + 1, greatest(size(_g), i + 1)), j -> "
