@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from tessera.operators.sequence import count_below
 
 SINGLE_TASK_ROWS = 1_000_000
+# Most buckets of the two-level scan; their boundaries travel in the plan.
+MAX_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ def running(df: DataFrame, order: list[str], values: list[Running], groups: list
         return df.select("*", *[_agg(v.kind, v.source).over(w).alias(v.name) for v in values])
 
     rows = rows if rows is not None else df.count()
-    buckets = max(2, math.ceil(2 * rows / single_task_rows))
+    buckets = min(MAX_BUCKETS, max(2, math.ceil(2 * rows / single_task_rows)))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(df.approxQuantile(order[0], probs, 1.0 / (4 * buckets))))
     bounds_lit = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
