@@ -11,9 +11,9 @@ Sinks are exactly-once:
   own log records which files each batch committed; readers of the folder
   see only committed files.
 * Aggregating jobs run in update mode.  Each micro-batch writes the rows it
-  changed into its own ``log/batch_id=<n>`` folder, replacing that folder if
-  the batch is replayed after a failure, and every few batches a snapshot
-  of the merged table.  The current table is the latest row per key over
+  changed into its own ``log/batch_id=<n>`` folder (a replay after a
+  failure adds an attempt with the same rows), and every few batches a
+  snapshot of the merged table.  The current table is the latest row per key over
   the newest snapshot and the batches after it (``current_counts``), so the
   result does not depend on batch sizes, stops or restarts, and reading it
   does not grow with the age of the stream.
@@ -21,6 +21,7 @@ Sinks are exactly-once:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -68,20 +69,23 @@ SNAPSHOT_EVERY = 20
 def changelog_writer(sink: str, keys: list[str], values: list[str], snapshot_every: int = SNAPSHOT_EVERY):
     """``foreachBatch`` function for an update-mode aggregate.
 
-    Each batch's changed rows go to ``<sink>/log/batch_id=<n>``; every
-    ``snapshot_every`` batches the merged current table is also written to
-    ``<sink>/snapshot/batch_id=<n>``, so readers never scan more than one
-    snapshot and the batches after it.  A replayed batch rewrites the same
-    folders with the same rows.
+    Each batch's changed rows go to ``<sink>/log/batch_id=<n>/attempt=<a>``;
+    every ``snapshot_every`` batches the merged current table is also written
+    to ``<sink>/snapshot/batch_id=<n>/attempt=<a>``, so readers never scan
+    more than one snapshot and the batches after it.  A batch replayed after
+    a failure writes a new attempt folder with the same rows, so nothing is
+    ever deleted and readers, which keep one value per key and batch, see
+    the same table.
     """
     root = sink.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/log/batch_id={batch_id}")
+        attempt = "a" + uuid.uuid4().hex
+        batch.write.parquet(f"{root}/log/batch_id={batch_id}/attempt={attempt}")
         if (batch_id + 1) % snapshot_every == 0:
             spark = batch.sparkSession
             current = current_counts(spark, root, keys, values, upto=batch_id)
-            current.write.mode("overwrite").parquet(f"{root}/snapshot/batch_id={batch_id}")
+            current.write.parquet(f"{root}/snapshot/batch_id={batch_id}/attempt={attempt}")
     return write
 
 

@@ -40,6 +40,7 @@ def test_flights_headers_and_placement(spark, tmp_path):
 
 
 def test_flights_odd_lines(spark, tmp_path):
+    # Deliberately malformed flight lines, made up for the test.
     lines = [HEADER, _line(" ATL"), _line("atl"), '0101,1,2', _line('"ATL"'), HEADER + " ", _line("ATL"),
              "x,y,z,,w", _line("ATL") + "," + "junk" * 1000]
     root = _write(spark, str(tmp_path), "departure_lines", [(v,) for v in lines])
@@ -150,6 +151,7 @@ def test_health_shares_and_means(spark, tmp_path):
     assert {r.reason: r.rows for r in health.row_validation(spark, root).collect()} == {"range": 1, "valid": 5}
 
 
+# Telecom export rows made up for the tests.
 def _telco(customer, churn_label="No", tenure=5, service="DSL", contract="Month-to-month", charges="10.5",
            dependents="No"):
     return (customer, "Female", 0, "No", dependents, tenure, "Yes", "No", service, "No", "No", "No", "No",
