@@ -12,7 +12,7 @@ trimming, so ``' ATL'``, ``'atl'`` and ``'"ATL"'`` are not the pinned key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import field
@@ -129,12 +129,19 @@ def bad_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def origin_share(spark: SparkSession, root: str) -> DataFrame:
-    """Lines per origin and each origin's share of all kept lines (6 places)."""
+    """Lines per origin and each origin's share of all kept lines (6 places).
+
+    One pass: a rollup over origin gives the per-origin counts and, in its
+    grand-total row, the count of all kept lines.
+    """
     header = first_line(spark, root)
     lines = read_table(spark, root, "departure_lines").filter(not_header(header))
-    counts = lines.groupBy(field("value", 3).alias("origin")).agg(F.count(F.lit(1)).alias("lines"))
-    total = lines.select(F.count(F.lit(1))).scalar()
-    return counts.withColumn("share", F.round(F.col("lines") / total, 6))
+    rolled = (lines.select(field("value", 3).alias("origin")).rollup("origin")
+              .agg(F.count(F.lit(1)).alias("lines"), F.grouping_id().alias("_gid")))
+    # One row per origin plus the grand total.
+    total = F.max(F.when(F.col("_gid") == 1, F.col("lines"))).over(Window.partitionBy())
+    return (rolled.withColumn("share", F.round(F.col("lines") / total, 6)).filter(F.col("_gid") == 0)
+            .select("origin", "lines", "share"))
 
 
 def distinct_routes(spark: SparkSession, root: str, rsd: float = 0.015) -> DataFrame:

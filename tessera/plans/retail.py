@@ -73,17 +73,25 @@ def orders_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_by_country(spark: SparkSession, root: str) -> DataFrame:
-    """Invoices, customers, lines and invoice share per country."""
-    clean = retail_clean(spark, root)
-    invoices = (clean.groupBy("Country", "InvoiceNo").agg(F.count(F.lit(1)).alias("_lines"))
-                .groupBy("Country").agg(F.count(F.lit(1)).alias("orders"), F.sum("_lines").alias("lines")))
-    customers = (clean.filter(F.col("CustomerID").isNotNull()).select("Country", "CustomerID").distinct()
-                 .groupBy("Country").agg(F.count(F.lit(1)).alias("customers")))
-    total = clean.select(F.count_distinct("InvoiceNo")).scalar()
-    return (invoices.join(customers, "Country", "left")
-            .select("Country", "orders", F.coalesce("customers", F.lit(0)).alias("customers"),
-                    F.col("lines").cast("long").alias("lines"),
-                    (F.col("orders") / total).alias("share")))
+    """Invoices, customers, lines and invoice share per country.
+
+    One pass: clean lines collapse to (country, invoice, customer) with
+    their line count, and a rollup over country gives every country's
+    distinct invoices and customers plus, in its grand-total row, the
+    distinct invoices of all countries (an invoice that spans countries
+    counts once there).
+    """
+    base = (retail_clean(spark, root).groupBy("Country", "InvoiceNo", "CustomerID")
+            .agg(F.count(F.lit(1)).alias("_lines")))
+    rolled = base.rollup("Country").agg(
+        F.count_distinct("InvoiceNo").alias("orders"),
+        F.count_distinct("CustomerID").alias("customers"),
+        F.sum("_lines").cast("long").alias("lines"),
+        F.grouping_id().alias("_gid"))
+    # One row per country plus the grand total.
+    total = F.max(F.when(F.col("_gid") == 1, F.col("orders"))).over(Window.partitionBy())
+    return (rolled.withColumn("share", F.col("orders") / total).filter(F.col("_gid") == 0)
+            .select("Country", "orders", "customers", "lines", "share"))
 
 
 def product_orders(clean: DataFrame, by: list[str]) -> DataFrame:
@@ -111,15 +119,21 @@ def top_products_by_country(spark: SparkSession, root: str, k: int = 3) -> DataF
 
 
 def country_hour_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Invoices per country and hour, as a share of the country's invoices."""
-    clean = retail_clean(spark, root)
-    pairs = clean.select("Country", F.hour("InvoiceDate").alias("hour"), "InvoiceNo").distinct()
-    per_hour = pairs.groupBy("Country", "hour").agg(F.count(F.lit(1)).alias("orders"))
-    per_country = (clean.select("Country", "InvoiceNo").distinct()
-                   .groupBy("Country").agg(F.count(F.lit(1)).alias("_country_orders")))
-    return (per_hour.join(per_country, "Country")
-            .select("Country", "hour", "orders",
-                    (F.col("orders") / F.col("_country_orders")).alias("share_of_country")))
+    """Invoices per country and hour, as a share of the country's invoices.
+
+    One pass: a rollup over (country, hour) counts distinct invoices per
+    hour and, in the per-country rows, over all hours.
+    """
+    pairs = (retail_clean(spark, root)
+             .select("Country", F.hour("InvoiceDate").alias("hour"), "InvoiceNo").distinct())
+    rolled = pairs.rollup("Country", "hour").agg(F.count_distinct("InvoiceNo").alias("orders"),
+                                                 F.grouping_id().alias("_gid"))
+    per_country = Window.partitionBy("Country")
+    country_total = F.max(F.when(F.col("_gid") == 1, F.col("orders"))).over(per_country)
+    return (rolled.filter(F.col("_gid") <= 1)
+            .withColumn("share_of_country", F.col("orders") / country_total)
+            .filter(F.col("_gid") == 0)
+            .select("Country", "hour", "orders", "share_of_country"))
 
 
 def distinct_customers_by_country(spark: SparkSession, root: str, rsd: float = 0.015) -> DataFrame:
