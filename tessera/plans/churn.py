@@ -218,13 +218,17 @@ def km_curve_by_contract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def km_median_by_contract(spark: SparkSession, root: str) -> DataFrame:
-    subjects = _contract_subjects(spark, root)
-    table = km.event_table(subjects, DURATION, EVENT, ["Contract"])
-    sizes = subjects.groupBy("Contract").agg(F.count(F.lit(1)).alias("subjects"),
-                                             F.sum(EVENT).cast("long").alias("events"))
-    meds = km.medians(table, ["Contract"]).withColumnRenamed("Contract", "_c")
-    return (sizes.join(meds, sizes["Contract"].eqNullSafe(meds["_c"]))
-            .select("Contract", "subjects", "events", "median_survival_time"))
+    """Subjects, events and median churn-free tenure per contract type.
+
+    Everything comes from the per-contract curve table in one pass: its
+    events and censorings add up to the subjects.
+    """
+    table = km.event_table(_contract_subjects(spark, root), DURATION, EVENT, ["Contract"])
+    first = F.min(F.when(F.col("survival") <= 0.5 + km.MEDIAN_SLACK, F.col("time")))
+    return table.groupBy("Contract").agg(
+        F.sum(F.col("events") + F.col("censored")).cast("long").alias("subjects"),
+        F.sum("events").cast("long").alias("events"),
+        F.coalesce(first, F.lit(float("inf"))).alias("median_survival_time"))
 
 
 def km_curve_by_gender(spark: SparkSession, root: str) -> DataFrame:
