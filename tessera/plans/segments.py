@@ -141,15 +141,16 @@ def segment_year_gaps(spark: SparkSession, root: str) -> DataFrame:
     """
     customers, yearmonth = _inputs(spark, root)
     people = customers.filter(F.col("Currency") == F.lit(CURRENCY)).select("CustomerID", "Segment")
-    joined = yearmonth.join(people, "CustomerID")
-    years = (joined.filter(F.col("Date").rlike(SIX_DIGITS))
-             .select(F.substring("Date", 1, 4).alias("_y")).distinct())
-    rest = F.expr("substring(Date, 5)")
-    in_year = (joined.withColumn("_y", F.substring("Date", 1, 4))
-               .filter(rest.between("01", "12"))
-               .join(years, "_y", "left_semi"))
-    totals = (in_year.groupBy("_y", "Segment", "CustomerID")
-              .agg(F.sum("Consumption").alias("year_total")))
+    # One pass over the joined months: per (year text, segment, customer),
+    # whether a six-digit month names the year, whether any month falls in
+    # it, and the total of the months that do.
+    in_year = F.expr("substring(Date, 5)").between("01", "12")
+    per = (yearmonth.join(people, "CustomerID")
+           .groupBy(F.substring("Date", 1, 4).alias("_y"), "Segment", "CustomerID")
+           .agg(F.max(F.col("Date").rlike(SIX_DIGITS)).alias("_six"), F.max(in_year).alias("_in"),
+                F.sum(F.when(in_year, F.col("Consumption"))).alias("year_total")))
+    years = per.filter("_six").select("_y").distinct()
+    totals = per.filter("_in").join(years, "_y", "left_semi").select("_y", "Segment", "CustomerID", "year_total")
     mins = segment_minimums(totals, by=["_y"])
     wide = pivot_gaps(mins, "Segment", "annual_avg_consumption", GAP_PAIRS, by=["_y"])
     every_year = years.join(wide, "_y", "left")
