@@ -435,27 +435,46 @@ FROM (""" + COHORT_SQL + """) c
 """
 
 
-def _km_sql(subjects_sql: str, groups: list[str], survival_name: str, with_censored: bool) -> str:
+def _km_sql(subjects_sql: str, groups: list[str], survival_name: str, with_censored: bool,
+            band: bool = False) -> str:
+    """Kaplan-Meier table in DuckDB; the running product is a recursive step
+    so that it multiplies in time order, one factor at a time."""
     g = ", ".join(groups)
     gsel = g + ", " if groups else ""
     part = "PARTITION BY " + g if groups else ""
     has_zero = ("NOT EXISTS (SELECT 1 FROM counts c0 WHERE c0.time = 0"
                 + "".join(f" AND c0.{x} IS NOT DISTINCT FROM k.{x}" for x in groups) + ")")
+    same = "".join(f" AND r.{x} IS NOT DISTINCT FROM p.{x}" for x in groups)
     censored = ", (m - events)::BIGINT AS censored" if with_censored else ""
     return f"""
-WITH s AS ({subjects_sql}),
+WITH RECURSIVE s AS ({subjects_sql}),
 counts AS (SELECT {gsel}CAST(tenure AS DOUBLE) AS time, count(*) AS m, sum(churn) AS events
            FROM s GROUP BY ALL),
 keys AS (SELECT DISTINCT {g if groups else "1 AS one"} FROM counts),
 t AS (SELECT * FROM counts UNION ALL
       SELECT {", ".join(f"k.{x}" for x in groups) + ", " if groups else ""}0.0, 0, 0 FROM keys k WHERE {has_zero}),
-r AS (SELECT *, sum(m) OVER ({part} ORDER BY time DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS at_risk
-      FROM t)
-SELECT {gsel}time, at_risk::BIGINT AS at_risk, events::BIGINT AS events{censored},
-       product(1.0 - events / at_risk) OVER ({part} ORDER BY time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-         AS {survival_name}
-FROM r
-"""
+r AS (SELECT *, sum(m) OVER ({part} ORDER BY time DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS at_risk,
+             row_number() OVER ({part} ORDER BY time) AS rn
+      FROM t),
+f AS (SELECT *, CASE WHEN events = 0 THEN 1.0 ELSE 1.0 - events / at_risk END AS factor,
+             CASE WHEN at_risk > events THEN events / (at_risk * (at_risk - events)) END AS term FROM r),
+p AS (SELECT {gsel}rn, time, m, events, at_risk, factor AS surv, term AS gw FROM f WHERE rn = 1
+      UNION ALL
+      SELECT {", ".join(f"r.{x}" for x in groups) + ", " if groups else ""}r.rn, r.time, r.m, r.events, r.at_risk,
+             p.surv * r.factor, CASE WHEN r.term IS NULL THEN p.gw WHEN p.gw IS NULL THEN r.term
+                                     ELSE p.gw + r.term END
+      FROM p JOIN f r ON r.rn = p.rn + 1{same})
+""" + (f"""
+SELECT {gsel}time,
+       CASE WHEN surv > 0 AND surv < 1 THEN pow(surv, exp(1.959964 * sqrt(gw) / abs(ln(surv)))) ELSE surv END
+         AS lower_95,
+       CASE WHEN surv > 0 AND surv < 1 THEN pow(surv, exp(-1.959964 * sqrt(gw) / abs(ln(surv)))) ELSE surv END
+         AS upper_95
+FROM p
+""" if band else f"""
+SELECT {gsel}time, at_risk::BIGINT AS at_risk, events::BIGINT AS events{censored}, surv AS {survival_name}
+FROM p
+""")
 
 
 _CONTRACT_SUBJECTS_SQL = "SELECT " + _SILVER_COLUMNS_SQL + " FROM telco_customers WHERE " + _SUBJECT_RULES_SQL
@@ -478,17 +497,7 @@ SELECT n.Contract, n.subjects, n.events, med.median_survival_time
 FROM n JOIN med ON n.Contract IS NOT DISTINCT FROM med.Contract
 """
 
-KM_BAND_SQL = f"""
-WITH k AS ({KM_CURVE_SQL}),
-g AS (SELECT time, Population AS s,
-             sum(CASE WHEN at_risk > events THEN events / (at_risk * (at_risk - events)) END)
-               OVER (ORDER BY time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS gw
-      FROM k)
-SELECT time,
-       CASE WHEN s > 0 AND s < 1 THEN pow(s, exp(1.959964 * sqrt(gw) / abs(ln(s)))) ELSE s END AS lower_95,
-       CASE WHEN s > 0 AND s < 1 THEN pow(s, exp(-1.959964 * sqrt(gw) / abs(ln(s)))) ELSE s END AS upper_95
-FROM g
-"""
+KM_BAND_SQL = _km_sql(COHORT_SQL, [], "survival", False, band=True)
 
 SURVIVAL_AT_HORIZONS_SQL = f"""
 WITH k AS ({KM_CURVE_SQL}),
