@@ -55,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = build_session(app_name=f"tessera-{args.job}")
+    spark = build_session(app_name=f"tessera-{args.job}", cluster=True)
     if args.job == "stream":
         from tessera.streaming import jobs
         start = {"cohort": jobs.start_cohort_stream, "origin_counts": jobs.start_origin_counts_stream,

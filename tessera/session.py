@@ -15,8 +15,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall-clock, adaptive execution with
 # skew-join splitting and partition coalescing sized by bytes (not by the
-# number of cores), Arrow for pandas transfer, and RocksDB state for
-# streaming aggregations so state larger than memory spills to disk.
+# number of cores), and Arrow for pandas transfer.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,20 +24,30 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.ui.enabled": "false",
+}
+# Added on clusters: streaming state in RocksDB, so state larger than
+# executor memory spills to local disk (its start-up cost per state
+# partition does not pay off on small inputs).
+CLUSTER_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, app_name: str = "tessera",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults."""
+                  extra: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the library's defaults.
+
+    ``cluster`` adds the settings meant for large inputs (``CLUSTER_CONF``).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if cluster:
+        conf.update(CLUSTER_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

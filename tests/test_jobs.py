@@ -89,12 +89,18 @@ def test_retail_job(spark, tables, tmp_path):
 
 def test_command_line(spark, tables, tmp_path):
     from tessera.__main__ import main
+    from tessera.session import CLUSTER_CONF
     out = str(tmp_path / "cli")
-    assert main(["segments", "--input", f"{tables}/sf0.001", "--output", out]) == 0
-    assert spark.read.parquet(f"{out}/segment_gaps").count() == 3
-    landing = str(tmp_path / "landing")
-    read_table(spark, f"{tables}/sf0.001", "gene_calls").write.parquet(landing)
-    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    assert main(["stream", "vj_counts", "--source", landing, "--sink", sink, "--checkpoint", ckpt,
-                 "--available-now"]) == 0
-    assert spark.read.parquet(sink).count() > 0
+    try:
+        assert main(["segments", "--input", f"{tables}/sf0.001", "--output", out]) == 0
+        assert spark.read.parquet(f"{out}/segment_gaps").count() == 3
+        landing = str(tmp_path / "landing")
+        read_table(spark, f"{tables}/sf0.001", "gene_calls").write.parquet(landing)
+        sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+        assert main(["stream", "vj_counts", "--source", landing, "--sink", sink, "--checkpoint", ckpt,
+                     "--available-now"]) == 0
+        assert spark.read.parquet(f"{sink}/log").count() > 0
+    finally:
+        # The command line asks for the cluster settings; the shared test session drops them again.
+        for key in CLUSTER_CONF:
+            spark.conf.unset(key)
