@@ -33,7 +33,8 @@ def _parser() -> argparse.ArgumentParser:
     sub = parser.add_subparsers(dest="job", required=True)
     for name in BATCH_JOBS:
         p = sub.add_parser(name)
-        p.add_argument("--input", help="folder of input tables, or the CSV export for health/churn")
+        p.add_argument("--input", required=name != "segments",
+                       help="folder of input tables, or the CSV export for health/churn")
         p.add_argument("--output", required=True, help="folder whose outputs are replaced")
         if name == "churn":
             p.add_argument("--csv", action="store_true", help="--input is the raw CSV export")
