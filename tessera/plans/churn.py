@@ -217,6 +217,12 @@ def km_curve_by_contract(spark: SparkSession, root: str) -> DataFrame:
     return km.curve_columns(table, ["Contract"])
 
 
+def km_band_by_contract(spark: SparkSession, root: str) -> DataFrame:
+    """95% Greenwood band of each contract type's Kaplan-Meier curve."""
+    table = km.event_table(_contract_subjects(spark, root), DURATION, EVENT, ["Contract"])
+    return km.with_band(table).select("Contract", "time", "lower_95", "upper_95")
+
+
 def km_median_by_contract(spark: SparkSession, root: str) -> DataFrame:
     """Subjects, events and median churn-free tenure per contract type.
 
@@ -498,6 +504,7 @@ FROM n JOIN med ON n.Contract IS NOT DISTINCT FROM med.Contract
 """
 
 KM_BAND_SQL = _km_sql(COHORT_SQL, [], "survival", False, band=True)
+KM_BAND_BY_CONTRACT_SQL = _km_sql(_CONTRACT_SUBJECTS_SQL, ["Contract"], "survival", False, band=True)
 
 SURVIVAL_AT_HORIZONS_SQL = f"""
 WITH k AS ({KM_CURVE_SQL}),

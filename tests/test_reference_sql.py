@@ -49,6 +49,7 @@ CASES = {
     "survival_at_horizons": (churn.survival_at_horizons, churn.SURVIVAL_AT_HORIZONS_SQL),
     "km_curve_by_contract": (churn.km_curve_by_contract, churn.KM_CURVE_BY_CONTRACT_SQL),
     "km_median_by_contract": (churn.km_median_by_contract, churn.KM_MEDIAN_BY_CONTRACT_SQL),
+    "km_band_by_contract": (churn.km_band_by_contract, churn.KM_BAND_BY_CONTRACT_SQL),
     "km_curve_by_gender": (churn.km_curve_by_gender, churn.KM_CURVE_BY_GENDER_SQL),
     "silver_csv_export": (churn.silver_csv_export, churn.SILVER_CSV_EXPORT_SQL),
     "churn_cohort_stream": (runs.churn_cohort_stream, churn.COHORT_STREAM_SQL),
