@@ -246,6 +246,11 @@ def logrank_by_gender(spark: SparkSession, root: str) -> DataFrame:
     return pairwise_logrank(churn_cohort(spark, root), "gender", DURATION, EVENT)
 
 
+def logrank_by_payment_method(spark: SparkSession, root: str) -> DataFrame:
+    """Pairwise log-rank tests of churn-free survival between payment methods of the cohort."""
+    return pairwise_logrank(churn_cohort(spark, root), "PaymentMethod", DURATION, EVENT)
+
+
 def logrank_by_contract(spark: SparkSession, root: str) -> DataFrame:
     return pairwise_logrank(_contract_subjects(spark, root), "Contract", DURATION, EVENT)
 

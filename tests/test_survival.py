@@ -221,3 +221,13 @@ def test_concordance_with_continuous_risks(spark):
         conc += (partners & (risk < risk[i])).sum()
         tied += (partners & (risk == risk[i])).sum()
     assert (row.concordant, row.tied_risk, row.comparable) == (conc, tied, comp)
+
+
+def test_logrank_by_payment_method_covers_every_pair(spark, tables):
+    root = f"{tables}/sf0.01"
+    methods = sorted(r[0] for r in churn.churn_cohort(spark, root).select("PaymentMethod")
+                     .where(F.col("PaymentMethod").isNotNull()).distinct().collect())
+    rows = churn.logrank_by_payment_method(spark, root).collect()
+    assert sorted((r.group_a, r.group_b) for r in rows) == [
+        (a, b) for i, a in enumerate(methods) for b in methods[i + 1:]]
+    assert all(r.test_statistic >= 0 and 0 <= r.p <= 1 for r in rows)
