@@ -95,6 +95,23 @@ def instructor_top_course(spark: SparkSession, root: str) -> DataFrame:
                        [F.count(F.lit(1)).alias("courses")])
 
 
+def created_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Courses, rated courses, mean rating and courses with a known instructor per creation year.
+
+    The instructor check is a left join to the distinct instructor ids, so
+    repeated instructor rows never multiply courses.  Years are calendar
+    years in the session time zone (UTC with the library's settings);
+    courses without a creation time form a NULL year.
+    """
+    courses = read_table(spark, root, "courses")
+    known = read_table(spark, root, "instructors").select(F.col("id").alias("_iid")).distinct()
+    flagged = courses.join(known, courses["instructors_id"] == known["_iid"], "left")
+    return (flagged.groupBy(F.year("created").alias("year"))
+            .agg(F.count(F.lit(1)).alias("courses"), F.count("rating").alias("rated_courses"),
+                 F.avg("rating").alias("avg_rating"),
+                 F.count("_iid").alias("with_instructor")))
+
+
 def run_courses_job(spark: SparkSession, input_root: str, output_dir: str) -> DataFrame:
     """Catalogue, top keyword instructor and interview ranking in one run.
 
@@ -151,3 +168,10 @@ WITH r AS (
   FROM courses WHERE instructors_id IS NOT NULL)
 SELECT instructors_id, courses::BIGINT AS courses, id, title, rating FROM r WHERE rn = 1
 """
+
+CREATED_BY_YEAR_SQL = """
+SELECT year(c.created)::INTEGER AS year, count(*)::BIGINT AS courses, count(c.rating)::BIGINT AS rated_courses,
+       avg(c.rating) AS avg_rating, count(k.id)::BIGINT AS with_instructor
+FROM courses c LEFT JOIN (SELECT DISTINCT id FROM instructors) k ON c.instructors_id = k.id
+GROUP BY 1
+"""

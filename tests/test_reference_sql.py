@@ -25,6 +25,7 @@ CASES = {
     "interview_course_ranking": (courses.interview_course_ranking, courses.INTERVIEW_RANKING_SQL),
     "course_rating_by_job_title": (courses.rating_by_job_title, courses.RATING_BY_JOB_TITLE_SQL),
     "instructor_top_course": (courses.instructor_top_course, courses.INSTRUCTOR_TOP_COURSE_SQL),
+    "courses_created_by_year": (courses.created_by_year, courses.CREATED_BY_YEAR_SQL),
     "segment_gaps": (segments.segment_gaps, segments.SEGMENT_GAPS_REFERENCE_SQL),
     "segment_gaps_sql": (segments.segment_gaps_sql, segments.SEGMENT_GAPS_ROW_SQL),
     "segment_minimum_customers": (segments.segment_minimum_customers, segments.SEGMENT_MINIMUMS_SQL),
