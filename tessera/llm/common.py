@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from hashlib import blake2b
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,17 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bounded_broadcast(ids: DataFrame, rows: int = 4_000_000) -> DataFrame:
+    """``ids``, a narrow table, to be joined with texts.
+
+    It is written and counted first.  Up to ``rows`` rows (64 MB of ids)
+    are sent to the scan of the texts, which then need no shuffle; a larger
+    table meets them in a shuffle.
+    """
+    ids = materialise(ids, "ids")
+    return F.broadcast(ids) if ids.count() <= rows else ids
+
+
 def text_bytes(column: str = TEXT) -> Column:
     """The UTF-8 bytes of a text column, with NULL as the empty text."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
@@ -63,22 +74,57 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
             .select(ID, "label", text_bytes().alias("data")))
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, the same in every process.
-
-    A dictionary remembers the words of a task; ``of`` empties it when it
-    holds ``limit`` words, which bounds memory without changing results.
+_RNG = np.random.default_rng(20)
+# A random 64-bit value per byte; an odd base whose powers tell positions apart.
+_BYTE_VALUES = _RNG.integers(0, 1 << 64, 256, np.uint64)
+_BASE = 0x9E3779B97F4A7C15
+_SOLID = bytes(value not in b" \t\n\v\f\r" for value in range(256))
+_MIX = np.uint64(0xFF51AFD7ED558CCD)
+
+
+@lru_cache(maxsize=1)
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse modulo 2**64."""
+    tables = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        table = np.full(length, base, np.uint64)
+        table[0] = 1
+        tables.append(np.multiply.accumulate(table))
+    return tables[0], tables[1]
+
+
+def _words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and 64-bit hash of every word: a run of bytes that are not white space."""
+    inside = np.zeros(len(data) + 2, np.int8)
+    inside[1:-1] = np.frombuffer(data.translate(_SOLID), np.int8)
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    # A word's hash is a polynomial in its bytes, read off running sums.
+    power, inverse = _powers(1 << max(18, len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[np.frombuffer(data, np.uint8)] * power[:len(data)], out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * inverse[starts]
+    return starts, (hashes ^ (hashes >> np.uint64(32))) * _MIX
+
+
+def word_hashes(texts: list[bytes], piece: int = 1 << 16) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in a row, and where each text's begin.
+
+    Hashes are the same in every process.  Entry ``i + 1`` of the bounds
+    ends text ``i``.  Short texts are hashed together, about ``piece``
+    bytes at a time, which saves most of the cost per text.
     """
-
-    def __init__(self, limit: int = 500_000):
-        super().__init__()
-        self.limit = limit
-
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        if len(self) > self.limit:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    held: list[bytes] = []
+    size = 0
+    for text in [*texts, None]:
+        if text is not None:
+            held.append(text)
+            size += len(text)
+        if held and (text is None or size > piece):
+            starts, found = _words(b"\n".join(held))
+            ends = np.cumsum([len(t) + 1 for t in held])
+            hashes.append(found)
+            counts.append(np.diff(np.searchsorted(starts, ends), prepend=0))
+            held, size = [], 0
+    return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
