@@ -137,13 +137,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets reach the similarity."""
+def verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of document ids whose whole sets reach the similarity."""
+    sets = _shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias(ID)))
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b"))
+    return materialise(pairs.join(left, "a").join(right, "b").where(
+        100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b"), "links")
 
 
 def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -185,45 +186,49 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 75) -> DataFrame:
         postings.select("shingle", "item", F.lag("item").over(run).alias("before"), F.first("item").over(run).alias("hub"))
         .where("item <> before"), "postings")
 
-    def close(a: str, b: str):
-        small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
-        return 100 * small >= percent * large
-
-    def expanded(groups: DataFrame) -> DataFrame:
-        """Leaders of group pairs, and each member beside its own leader."""
-        inside = (classes.join(leaders, "group_key").where("class_id <> leader")
-                  .select(F.col("leader").alias("a"), F.col("class_id").alias("b")))
-        return (groups.join(leaders.select(F.col("group_key").alias("g"), F.col("leader").alias("a")), "g")
-                .join(leaders.select(F.col("group_key").alias("h"), F.col("leader").alias("b")), "h")
-                .select("a", "b").union(inside).distinct())
-
-    hubs = steps.select(F.explode(F.array("before", "hub")).alias("other"), "item")
-    near = materialise(expanded(hubs.where(close("item", "other")).select(
-        F.col("other.group_key").alias("g"), F.col("item.group_key").alias("h")).distinct()), "pairs")
+    # First compare each group with the one it meets most often, and each
+    # class with the leader of its group.
+    met = (steps.select("item", F.explode(F.array("before", "hub")).alias("other"))
+           .groupBy("item", "other").agg(F.count(F.lit(1)).alias("times"))
+           .where(100 * F.col("other.n") >= percent * F.col("item.n"))
+           .groupBy("item").agg(F.max_by("other", F.struct("times", "other")).alias("other"), F.max("times").alias("times"))
+           .where("20 * times >= item.n"))
+    names = leaders.select(F.col("group_key").alias("g"), "leader")
+    near = (met.select(F.col("item.group_key").alias("h"), F.col("other.group_key").alias("g"))
+            .join(names, "g").select("h", F.col("leader").alias("a"))
+            .join(names.withColumnRenamed("g", "h"), "h").select("a", F.col("leader").alias("b")))
+    inside = (classes.join(leaders, "group_key").where("class_id <> leader")
+              .select(F.col("leader").alias("a"), F.col("class_id").alias("b")))
+    links = verified(materialise(near.union(inside), "pairs"), docs, percent)
+    labels = connected_components(links)
+
     # Every class that shares a prefix shingle with another, or a whole prefix.
     crowded = classes.groupBy("group_key").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
     shared = (steps.select("shingle", "item.group_key").union(steps.select("shingle", "hub.group_key"))
-              .union(crowded.select("group_key", "group_key")).distinct()
-              .join(classes, "group_key").select("shingle", "n", "class_id"))
+              .select("shingle", "group_key", F.lit(False).alias("whole")).distinct()
+              .union(crowded.select("group_key", "group_key", F.lit(True)))
+              .join(classes, "group_key").select("shingle", "whole", "n", "class_id"))
     shared = materialise(shared, "shared")
-    sets = _shingle_sets(docs, shared.select(F.col("class_id").alias(ID)))
-    links = materialise(verified(near, sets, percent), "links")
-    labels = connected_components(links)
 
     # Compare what is still apart: pairs of components first, then members.
+    # Similar sets also share many prefix shingles: what they share beyond
+    # those fits into the rest of one of the two sets.
     placed = materialise(
         shared.join(labels, shared["class_id"] == labels["node"], "left")
-        .select("shingle", "n", "class_id", F.coalesce("component", "class_id").alias("component")), "placed")
-    ends = placed.select("shingle", "component").distinct()
-    apart = (ends.withColumnRenamed("component", "c").join(ends.withColumnRenamed("component", "d"), "shingle")
+        .select("shingle", "whole", "n", "class_id", F.coalesce("component", "class_id").alias("component")), "placed")
+    ends = placed.select("shingle", "whole", "component").distinct()
+    apart = (ends.withColumnRenamed("component", "c").join(ends.withColumnRenamed("component", "d"), ["shingle", "whole"])
              .where("c < d"))
-    rest = (apart.join(placed.select("shingle", F.col("component").alias("c"), F.col("class_id").alias("a"),
-                                     F.col("n").alias("m")), ["shingle", "c"])
-            .join(placed.select("shingle", F.col("component").alias("d"), F.col("class_id").alias("b"), "n"),
-                  ["shingle", "d"])
+    rest = (apart.join(placed.select("shingle", "whole", F.col("component").alias("c"),
+                                     F.col("class_id").alias("a"), F.col("n").alias("m")), ["shingle", "whole", "c"])
+            .join(placed.select("shingle", "whole", F.col("component").alias("d"),
+                                F.col("class_id").alias("b"), "n"), ["shingle", "whole", "d"])
             .where(100 * F.least("m", "n") >= percent * F.greatest("m", "n"))
-            .select("a", "b").distinct())
-    more = materialise(verified(rest, sets, percent), "links")
+            .groupBy("a", "b", "m", "n").agg(
+                F.count(F.lit(1)).alias("met"), F.max(F.col("whole").cast("int")).alias("whole"))
+            .where(f"whole = 1 or (met + greatest(m, n) * {percent} div 100) * {100 + percent} >= {percent} * (m + n)")
+            .select("a", "b"))
+    more = verified(materialise(rest, "pairs"), docs, percent)
     if more.limit(1).count():
         labels = connected_components(links.union(more))
     known = (classes.join(labels, classes["class_id"] == labels["node"], "left")
