@@ -128,3 +128,16 @@ def word_hashes(texts: list[bytes], piece: int = 1 << 16) -> tuple[np.ndarray, n
             counts.append(np.diff(np.searchsorted(starts, ends), prepend=0))
             held, size = [], 0
     return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
+
+
+_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
+                 0x27D4EB2F165667C5, 0xFF51AFD7ED558CCD], np.uint64)
+
+
+def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every window of ``width`` word hashes."""
+    mixed = np.full(max(0, len(words) - width + 1), width, np.uint64)
+    for k in range(width):
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * _ODD[k % 5] + words[k:len(mixed) + k]
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * _ODD[0]
+    return (mixed ^ (mixed >> np.uint64(29))).view(np.int64)

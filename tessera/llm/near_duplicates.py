@@ -23,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import ID, bounded_broadcast, materialise, read_corpus, text_bytes, word_hashes
+from tessera.llm.common import (
+    ID, bounded_broadcast, materialise, read_corpus, text_bytes, window_hashes, word_hashes)
 
-_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
-                 0x27D4EB2F165667C5, 0xFF51AFD7ED558CCD], np.uint64)
+_SPREAD = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def shingle_sets(texts: list[bytes], size: int = 5) -> list[np.ndarray]:
@@ -37,17 +37,10 @@ def shingle_sets(texts: list[bytes], size: int = 5) -> list[np.ndarray]:
     """
     hashes, bounds = word_hashes([text.lower() for text in texts])
 
-    def shingles(words: np.ndarray, width: int) -> np.ndarray:
-        mixed = np.full(max(0, len(words) - width + 1), width, np.uint64)
-        for k in range(width):
-            mixed = (mixed ^ (mixed >> np.uint64(29))) * _ODD[k % 5] + words[k:len(mixed) + k]
-        mixed = (mixed ^ (mixed >> np.uint64(32))) * _ODD[0]
-        return (mixed ^ (mixed >> np.uint64(29))).view(np.int64)
-
-    everywhere, sets = shingles(hashes, size), []
+    everywhere, sets = window_hashes(hashes, size), []
     for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
         found = everywhere[start:end - size + 1] if end - start >= size else \
-            shingles(hashes[start:end], end - start)[:end - start]
+            window_hashes(hashes[start:end], end - start)[:end - start]
         found = np.sort(found)
         sets.append(found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found)
     return sets
@@ -103,7 +96,7 @@ def prefixes(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
                 else:
                     first = values[:take]
                 sizes.append(len(values))
-                mixed = values.view(np.uint64) * _ODD[1]
+                mixed = values.view(np.uint64) * _SPREAD
                 keys.append([int(values.sum()), int((mixed ^ (mixed >> np.uint64(31))).view(np.int64).sum())])
                 firsts.append(first)
             yield pa.record_batch({
