@@ -24,8 +24,12 @@ class ChunkEncoder:
     generation before, from which chunks met again are taken over.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], limit: int = 350_000):
-        self.encode_many, self.limit = encode_many, limit
+    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], limit: int = 350_000,
+                 encode_chunks: Callable[[list[str]], list[bytes]] | None = None):
+        # encode_chunks may encode strings whose only space is their first
+        # character in some faster way.
+        self.encode_many, self.encode_chunks = encode_many, encode_chunks or encode_many
+        self.limit = limit
         self.known: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
 
@@ -61,15 +65,16 @@ class ChunkEncoder:
         cut = [chunk for chunk in new if chunk and not chunk[-1].isspace()]
         self.known.update(dict.fromkeys(new))
         ends = [end for p in parts for end in (p[0], " " + p[-1] if len(p) > 1 else "")]
-        found = self.encode_many([" " + chunk for chunk in cut] + ends)
-        self.known.update(zip(cut, found))
+        self.known.update(zip(cut, self.encode_chunks([" " + chunk for chunk in cut])))
+        found, known = self.encode_many(ends), self.known.__getitem__
         encoded = []
         for i, (text, p) in enumerate(zip(texts, parts)):
-            first, last = found[len(cut) + 2 * i:len(cut) + 2 * i + 2]
-            inner = [self.known[chunk] for chunk in p[1:-1]]
-            if None in inner or p[0][-1:].isspace():
+            first, last = found[2 * i:2 * i + 2]
+            try:
+                if p[0][-1:].isspace():
+                    raise TypeError
+                ids = first + b"".join(map(known, p[1:-1])) + last
+            except TypeError:  # white space before a space: not cut there
                 ids = self.encode_many([text])[0]
-            else:
-                ids = b"".join([first, *inner, last])
             encoded.append(np.frombuffer(ids, "<u4"))
         return encoded

@@ -11,6 +11,7 @@ document can be decoded without the rest of the shard.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from zlib import crc32
@@ -105,11 +106,26 @@ class CorpusTokenizer:
     def size(self) -> int:
         return self._tokenizer.get_vocab_size()
 
+    @cached_property
+    def _after_space(self) -> np.ndarray:
+        """Whether each id's token begins with a space."""
+        return np.array([(self._tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(self.size)])
+
+    def _encode_many(self, texts: list[str]) -> list[bytes]:
+        return [array("I", encoding.ids).tobytes()
+                for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """Encode chunks in a row; each begins at the only token with a space."""
+        found = []
+        for data in self._encode_many(["".join(chunks[i:i + 500]) for i in range(0, len(chunks), 500)]):
+            starts = (4 * np.flatnonzero(self._after_space[np.frombuffer(data, "<u4")])).tolist()
+            found += [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
+        return found
+
     @cached_property
     def encode(self) -> ChunkEncoder:
-        return ChunkEncoder(lambda texts: [
-            np.array(e.ids, "<u4").tobytes()
-            for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        return ChunkEncoder(self._encode_many, encode_chunks=self._encode_chunks)
 
 
 _SHARD = ("doc_ids array<long>, starts array<long>, n_ids long, rules binary, lengths binary, symbols binary")
