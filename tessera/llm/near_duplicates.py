@@ -109,25 +109,29 @@ def prefixes(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component): the smallest node reachable over ``links`` (a, b).
 
-    Every round gives each node the smallest label among its neighbours and
-    then the label of that label, so paths halve; the table is written to
-    the shared folder each round.
+    Each round joins every node's larger neighbours and then its smaller
+    ones to the smallest node around it.  A path of any order shrinks to a
+    star in a logarithmic number of rounds; each is written to the shared
+    folder.
     """
-    edges = materialise(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = materialise(edges.groupBy(F.col("a").alias("node"))
-                         .agg(F.min("b").alias("m")).select("node", F.least("node", "m").alias("component")), "labels")
+
+    def lowest(edges: DataFrame) -> DataFrame:
+        return edges.join(edges.groupBy("a").agg(F.min("b").alias("m")), "a")
+
+    edges, before = links.where("a <> b").select("a", "b").distinct(), None
     while True:
-        heard = (edges.join(labels, edges["b"] == labels["node"]).groupBy("a")
-                 .agg(F.min("component").alias("heard")))
-        nearer = labels.join(heard, labels["node"] == heard["a"], "left").select(
-            "node", F.col("component").alias("before"), F.least("component", "heard").alias("component"))
-        jump = labels.select(F.col("node").alias("via"), F.col("component").alias("target"))
-        new = materialise(nearer.join(jump, nearer["component"] == jump["via"], "left").select(
-            "node", "before", F.least("component", "target").alias("component")), "labels")
-        changed = new.where("component <> before").limit(1).count()
-        labels = new.select("node", "component")
-        if not changed:
-            return labels
+        both = edges.union(edges.select("b", "a"))
+        larger = (lowest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
+                  .distinct())
+        smaller = lowest(larger)
+        edges = materialise(smaller.select("a", F.col("m").alias("b"))
+                            .union(smaller.where("b > m").select("b", "m")).distinct(), "components")
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
+        if state == before:
+            break
+        before = state
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        edges.select("b", "b").distinct())
 
 
 def verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -179,21 +183,42 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 75) -> DataFrame:
         postings.select("shingle", "item", F.lag("item").over(run).alias("before"), F.first("item").over(run).alias("hub"))
         .where("item <> before"), "postings")
 
-    # First compare each group with the one it meets most often, and each
-    # class with the leader of its group.
-    met = (steps.select("item", F.explode(F.array("before", "hub")).alias("other"))
-           .groupBy("item", "other").agg(F.count(F.lit(1)).alias("times"))
-           .where(100 * F.col("other.n") >= percent * F.col("item.n"))
-           .groupBy("item").agg(F.max_by("other", F.struct("times", "other")).alias("other"), F.max("times").alias("times"))
-           .where("20 * times >= item.n"))
+    # First compare each class with the leader of its group, and each group
+    # with the one it meets most often so many places before it.  Later
+    # rounds only compare what is still apart, so a large group of copies
+    # grows together in a few comparisons per document.
     names = leaders.select(F.col("group_key").alias("g"), "leader")
-    near = (met.select(F.col("item.group_key").alias("h"), F.col("other.group_key").alias("g"))
-            .join(names, "g").select("h", F.col("leader").alias("a"))
-            .join(names.withColumnRenamed("g", "h"), "h").select("a", F.col("leader").alias("b")))
-    inside = (classes.join(leaders, "group_key").where("class_id <> leader")
-              .select(F.col("leader").alias("a"), F.col("class_id").alias("b")))
-    links = verified(materialise(near.union(inside), "pairs"), docs, percent)
-    labels = connected_components(links)
+    pairs = (classes.join(leaders, "group_key").where("class_id <> leader")
+             .select(F.col("leader").alias("a"), F.col("class_id").alias("b")))
+    links = labels = None
+    for back in (1, 2, 4):
+        met = (steps.select("item", F.coalesce(F.lag("item", back).over(run), F.col("hub")).alias("other"))
+               .groupBy("item", "other").agg(F.count(F.lit(1)).alias("times"))
+               .where(100 * F.col("other.n") >= percent * F.col("item.n"))
+               .groupBy("item").agg(F.max_by("other", F.struct("times", "other")).alias("other"),
+                                    F.max("times").alias("times"))
+               .where("20 * times >= item.n"))
+        near = (met.select(F.col("item.group_key").alias("h"), F.col("other.group_key").alias("g"))
+                .join(names, "g").select("h", F.col("leader").alias("a"))
+                .join(names.withColumnRenamed("g", "h"), "h").select("a", F.col("leader").alias("b")))
+        if labels is None:
+            near = near.union(pairs)
+        else:
+            near = (near.join(labels.select(F.col("node").alias("a"), F.col("component").alias("c")), "a", "left")
+                    .join(labels.select(F.col("node").alias("b"), F.col("component").alias("d")), "b", "left")
+                    .where("coalesce(c, a) <> coalesce(d, b)").select("a", "b"))
+        near = materialise(near, "pairs")
+        if not near.limit(1).count():
+            break
+        new = verified(near, docs, percent)
+        if links is None or new.limit(1).count():
+            links = new if links is None else links.union(new)
+            labels = connected_components(links)
+        elif back > 1:
+            break
+    if labels is None:
+        links = sketches.select(F.col(ID).alias("a"), F.col(ID).alias("b")).limit(0)
+        labels = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
     # Every class that shares a prefix shingle with another, or a whole prefix.
     crowded = classes.groupBy("group_key").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
