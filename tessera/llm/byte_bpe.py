@@ -52,8 +52,7 @@ class PerfectHash:
                 self.shifts[bucket] = -slots[0] - 1
             else:
                 shift = 0
-                while len(set(slots := [(a // self.size + shift * (b | 1)) % self.size
-                                        for a, b, _ in members]) & free) < len(members):
+                while len(set(slots := [self._slot(a, b, shift) for a, b, _ in members]) & free) < len(members):
                     shift += 1
                 self.shifts[bucket] = shift
                 free.difference_update(slots)
@@ -64,13 +63,16 @@ class PerfectHash:
     def _hashes(key: bytes) -> tuple[int, int]:
         return crc32(key), crc32(key[::-1])
 
+    def _slot(self, first: int, second: int, shift: int) -> int:
+        return ((first + shift * 0x9E3779B1) * (second | 1) >> 16) % self.size
+
     def find(self, key: bytes) -> int | None:
         """The slot of ``key``, or None if it is no key."""
         if not self.size:
             return None
         first, second = self._hashes(key)
         shift = self.shifts[first % len(self.shifts)]
-        slot = -shift - 1 if shift < 0 else (first // self.size + shift * (second | 1)) % self.size
+        slot = -shift - 1 if shift < 0 else self._slot(first, second, shift)
         return slot if self.keys[slot] == key else None
 
 
