@@ -32,8 +32,8 @@ def normal_two_sided_p(z: Column) -> Column:
 
 
 def neg_log2(p: Column) -> Column:
-    """-log2(p), the evidence against the null in bits."""
-    return -F.log2(p)
+    """-log2(p), the evidence against the null in bits; infinite when p is 0."""
+    return F.when(p == 0, F.lit(math.inf)).otherwise(-F.log2(p))
 
 
 def py_normal_two_sided_p(z: float) -> float:

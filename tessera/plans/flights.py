@@ -28,21 +28,18 @@ HEADER_LINE = "date,delay,distance,origin,destination"
 
 
 def first_line(spark: SparkSession, root: str, text: bool = False) -> str | None:
-    """The input's first line: line 0 of the first file by name.
+    """The input's first line: line 0 of the first file by name that has rows.
 
-    Only the first file is scanned, and the scan stops at its first row.
     ``text`` reads ``root`` as raw text files instead of the Parquet table.
     """
     if text:
         files = sorted(spark.read.text(root).inputFiles())
         row = spark.read.text(files[0]).first() if files else None
         return None if row is None else row[0]
-    files = sorted(spark.read.parquet(table_path(root, "departure_lines")).inputFiles())
-    if not files:
-        return None
-    row = (spark.read.parquet(files[0])
-           .where(F.col("_metadata.row_index") == 0).select("value").first())
-    return None if row is None else row[0]
+    # Files without rows have no first line and drop out by themselves.
+    return (spark.read.parquet(table_path(root, "departure_lines"))
+            .where(F.col("_metadata.row_index") == 0)
+            .agg(F.min_by("value", F.col("_metadata.file_path"))).first()[0])
 
 
 def raw_lines(spark: SparkSession, root: str, text: bool = False) -> DataFrame:

@@ -12,13 +12,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import scratch_path
+from tessera.sources.tables import table_path
 from tessera.streaming import jobs
 
 
 def _run(spark: SparkSession, root: str, table: str, name: str,
          start: Callable, read: Callable) -> DataFrame:
     base = scratch_path(spark, name)
-    source = jobs.StreamSource(root, glob=f"{table}.parquet")
+    # A table is one file in ``root`` or a folder of part files.
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, table))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    source = (jobs.StreamSource(table_path(root, table), glob="*.parquet")
+              if files.getFileStatus(path).isDirectory() else jobs.StreamSource(root, glob=f"{table}.parquet"))
     query = start(spark, source, f"{base}/sink", f"{base}/checkpoint", available_now=True)
     query.awaitTermination()
     return read(spark, f"{base}/sink")
