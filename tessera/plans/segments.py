@@ -64,35 +64,22 @@ def segment_gaps(spark: SparkSession, root: str) -> DataFrame:
     return gaps_long(pivot_gaps(mins, "Segment", "annual_avg_consumption", GAP_PAIRS), GAP_PAIRS)
 
 
-# The same question in SQL: five chained steps from the joined months to the
-# one-row pivot of differences.  Inputs are bound as DataFrames.
+# The same question in SQL: add up each customer's year before the join, then
+# look the segments' lowest totals up in one map.  A customer whose amounts
+# are all missing counts as the lowest, with an unknown total.
 SEGMENT_GAPS_SQL = """
-WITH base AS (
-  SELECT y.CustomerID, c.Segment, CAST(y.Consumption AS DOUBLE) AS Consumption
-  FROM {yearmonth} y
-  JOIN {customers} c ON y.CustomerID = c.CustomerID
-  WHERE c.Currency = :currency
-    AND y.Date BETWEEN :first_month AND :last_month
-),
-customer_year_total AS (
-  SELECT Segment, CustomerID, SUM(Consumption) AS year_total
-  FROM base
-  GROUP BY Segment, CustomerID
-),
-ranked AS (
-  SELECT Segment, CustomerID, year_total,
-         ROW_NUMBER() OVER (PARTITION BY Segment
-                            ORDER BY year_total ASC NULLS FIRST, CustomerID ASC) AS rn
-  FROM customer_year_total
-),
-chosen AS (
-  SELECT Segment, year_total AS value FROM ranked WHERE rn = 1
-)
-SELECT
-  MAX(CASE WHEN Segment = 'SME' THEN value END) - MAX(CASE WHEN Segment = 'LAM' THEN value END) AS diff_SME_LAM,
-  MAX(CASE WHEN Segment = 'LAM' THEN value END) - MAX(CASE WHEN Segment = 'KAM' THEN value END) AS diff_LAM_KAM,
-  MAX(CASE WHEN Segment = 'KAM' THEN value END) - MAX(CASE WHEN Segment = 'SME' THEN value END) AS diff_KAM_SME
-FROM chosen
+SELECT lowest['SME'] - lowest['LAM'] AS diff_SME_LAM,
+       lowest['LAM'] - lowest['KAM'] AS diff_LAM_KAM,
+       lowest['KAM'] - lowest['SME'] AS diff_KAM_SME
+FROM (SELECT map_from_entries(collect_list(struct(Segment, least_spent))) AS lowest
+      FROM (SELECT Segment, if(bool_or(spent IS NULL), NULL, min(spent)) AS least_spent
+            FROM {customers}
+            JOIN (SELECT CustomerID, sum(Consumption) AS spent
+                  FROM {yearmonth}
+                  WHERE Date >= :first_month AND Date <= :last_month
+                  GROUP BY CustomerID) USING (CustomerID)
+            WHERE Currency = :currency AND Segment IS NOT NULL
+            GROUP BY Segment))
 """
 
 
