@@ -106,32 +106,52 @@ def prefixes(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
     return _texts(docs).mapInArrow(sketch, "doc_id long, n long, set_key array<long>, prefix array<long>")
 
 
+def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join every node of a partition's edges to the smallest node it reaches there."""
+    held = list(batches)
+    if not held:
+        return
+    ends = [np.concatenate([batch[side].to_numpy() for batch in held]) for side in ("a", "b")]
+    nodes, at = np.unique(np.concatenate(ends), return_inverse=True)
+    left, right = at[:len(ends[0])], at[len(ends[0]):]
+    root = np.arange(len(nodes))
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    moved = np.flatnonzero(root != np.arange(len(nodes)))
+    yield pa.record_batch({"a": nodes[moved], "b": nodes[root[moved]]})
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component): the smallest node reachable over ``links`` (a, b).
 
-    Each round joins every node's larger neighbours and then its smaller
-    ones to the smallest node around it.  A path of any order shrinks to a
-    star in a logarithmic number of rounds; each is written to the shared
-    folder.
+    Each round first contracts the edges within partitions of even size.
+    While that leaves nodes with two targets or chains, every node's larger
+    neighbours and then its smaller ones are joined to the smallest node
+    around it, so that a path shrinks to a star in a logarithmic number of
+    rounds.  Each round is written to the shared folder.
     """
 
     def lowest(edges: DataFrame) -> DataFrame:
         return edges.join(edges.groupBy("a").agg(F.min("b").alias("m")), "a")
 
-    edges, before = links.where("a <> b").select("a", "b").distinct(), None
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
-        both = edges.union(edges.select("b", "a"))
+        edges = materialise(edges.hint("rebalance").mapInArrow(_contracted, "a long, b long"), "components")
+        ends = edges.select("a", F.col("b").alias("to")).union(edges.select("b", F.lit(None).cast("long")))
+        unsettled = (ends.groupBy("a").agg(F.min("to").alias("low"), F.max("to").alias("high"),
+                                           F.max(F.col("to").isNull()).alias("target"))
+                     .where("low < high or (target and high is not null)"))
+        if unsettled.isEmpty():
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                edges.select("b", "b")).distinct()
+        both = edges.union(edges.select("b", "a")).distinct()
         larger = (lowest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
                   .distinct())
         smaller = lowest(larger)
-        edges = materialise(smaller.select("a", F.col("m").alias("b"))
-                            .union(smaller.where("b > m").select("b", "m")).distinct(), "components")
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
-        if state == before:
-            break
-        before = state
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        edges.select("b", "b").distinct())
+        edges = (smaller.select("a", F.col("m").alias("b"))
+                 .union(smaller.where("b > m").select("b", "m")).distinct())
 
 
 def verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:

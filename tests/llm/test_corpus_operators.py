@@ -53,6 +53,25 @@ def test_chain_of_links_is_one_component(spark):
     assert labels == {**dict.fromkeys(range(40), 0), 100: 100, 101: 100}
 
 
+def test_components_settle_over_many_partitions(spark):
+    rng = random.Random(3)
+    chain = [(i, i + 1) for i in range(0, 300)]
+    pairs = chain + [(1000 + rng.randrange(400), 1000 + rng.randrange(400)) for _ in range(260)]
+    expected = {node: node for pair in pairs for node in pair if pair[0] != pair[1]}
+    for _ in expected:
+        for a, b in pairs:
+            if a != b:
+                expected[a] = expected[b] = min(expected[a], expected[b])
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        found = near_duplicates.connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted((r.node, r.component) for r in found) == sorted(expected.items())
+
+
 def test_shared_lines_stay_in_the_newest_document(docs):
     kept = {r.doc_id: r for r in line_runs.drop_shared_lines(docs).collect()}
     assert (kept[10].n_dropped, kept[11].n_dropped, kept[12].n_dropped) == (1, 1, 0)
