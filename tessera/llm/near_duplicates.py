@@ -196,25 +196,31 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     # Postings of one shingle in order of set size; a shingle of one group
     # leaves no row, since only changes from one group to the next remain.
-    postings = sketches.where("n > 0").select(
-        F.explode("prefix").alias("shingle"), F.struct("n", "group_key").alias("item"))
+    # The centre is the group of about that size with the fewest rarer shingles:
+    # of many edited copies, the one closest to them all.
+    postings = (sketches.where("n > 0").select("n", "group_key", F.posexplode("prefix").alias("at", "shingle"))
+                .select("shingle", "at", F.struct("n", "group_key").alias("item"), F.floor(4 * F.log("n")).alias("scale")))
     run = Window.partitionBy("shingle").orderBy("item")
+    first = F.first(F.struct("item", "at")).over(run)
+    centre = F.min(F.struct("at", "item")).over(Window.partitionBy("shingle", "scale"))
     steps = materialise(
-        postings.select("shingle", "item", F.lag("item").over(run).alias("before"), F.first("item").over(run).alias("hub"))
-        .where("item <> before"), "postings")
+        postings.select("shingle", "item", "at", F.lag("item").over(run).alias("before"), first.alias("hub"),
+                        centre["item"].alias("centre")).where("item <> before"), "postings")
 
     # First compare each class with the leader of its group, and each group
-    # with the one it meets most often so many places before it.  Later
-    # rounds only compare what is still apart, so a large group of copies
-    # grows together in a few comparisons per document.
+    # with the one it meets most often right before it, as centre, and some
+    # places before it.  Later rounds only compare what is still apart, so a
+    # large group of copies grows together in a few comparisons per document.
     names = leaders.select(F.col("group_key").alias("g"), "leader")
     pairs = (classes.join(leaders, "group_key").where("class_id <> leader")
              .select(F.col("leader").alias("a"), F.col("class_id").alias("b")))
     links = labels = None
-    for back in (1, 2, 4):
-        met = (steps.select("item", F.coalesce(F.lag("item", back).over(run), F.col("hub")).alias("other"))
+    partners = [F.coalesce(F.lag("item", 1).over(run), F.col("hub.item")), F.col("centre"),
+                F.coalesce(F.lag("item", 3).over(run), F.col("hub.item"))]
+    for step, partner in enumerate(partners):
+        met = (steps.select("item", partner.alias("other")).where("item <> other")
                .groupBy("item", "other").agg(F.count(F.lit(1)).alias("times"))
-               .where(100 * F.col("other.n") >= percent * F.col("item.n"))
+               .where(100 * F.least("other.n", "item.n") >= percent * F.greatest("other.n", "item.n"))
                .groupBy("item").agg(F.max_by("other", F.struct("times", "other")).alias("other"),
                                     F.max("times").alias("times"))
                .where("20 * times >= item.n"))
@@ -234,7 +240,7 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 75) -> DataFrame:
         if links is None or new.limit(1).count():
             links = new if links is None else links.union(new)
             labels = connected_components(links)
-        elif back > 1:
+        elif step > 1:
             break
     if labels is None:
         links = sketches.select(F.col(ID).alias("a"), F.col(ID).alias("b")).limit(0)
@@ -242,30 +248,32 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     # Every class that shares a prefix shingle with another, or a whole prefix.
     crowded = classes.groupBy("group_key").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
-    shared = (steps.select("shingle", "item.group_key").union(steps.select("shingle", "hub.group_key"))
-              .select("shingle", "group_key", F.lit(False).alias("whole")).distinct()
-              .union(crowded.select("group_key", "group_key", F.lit(True)))
-              .join(classes, "group_key").select("shingle", "whole", "n", "class_id"))
+    shared = (steps.select("shingle", "item.group_key", "at").union(steps.select("shingle", "hub.item.group_key", "hub.at"))
+              .select("shingle", "group_key", F.lit(False).alias("whole"), "at").distinct()
+              .union(crowded.select("group_key", "group_key", F.lit(True), F.lit(0)))
+              .join(classes, "group_key").select("shingle", "whole", "at", "n", "class_id"))
     shared = materialise(shared, "shared")
 
     # Compare what is still apart: pairs of components first, then members.
-    # Similar sets also share many prefix shingles: what they share beyond
-    # those fits into the rest of one of the two sets.
+    # Sets of m and n shingles need p (m + n) / (100 + p) in common, so the
+    # first of those has at most m (or n) minus that many before it.  Copies
+    # with many edits of their own begin with these and meet nowhere.
     placed = materialise(
         shared.join(labels, shared["class_id"] == labels["node"], "left")
-        .select("shingle", "whole", "n", "class_id", F.coalesce("component", "class_id").alias("component")), "placed")
-    ends = placed.select("shingle", "whole", "component").distinct()
-    apart = (ends.withColumnRenamed("component", "c").join(ends.withColumnRenamed("component", "d"), ["shingle", "whole"])
-             .where("c < d"))
-    rest = (apart.join(placed.select("shingle", "whole", F.col("component").alias("c"),
-                                     F.col("class_id").alias("a"), F.col("n").alias("m")), ["shingle", "whole", "c"])
-            .join(placed.select("shingle", "whole", F.col("component").alias("d"),
-                                F.col("class_id").alias("b"), "n"), ["shingle", "whole", "d"])
-            .where(100 * F.least("m", "n") >= percent * F.greatest("m", "n"))
-            .groupBy("a", "b", "m", "n").agg(
-                F.count(F.lit(1)).alias("met"), F.max(F.col("whole").cast("int")).alias("whole"))
-            .where(f"whole = 1 or (met + greatest(m, n) * {percent} div 100) * {100 + percent} >= {percent} * (m + n)")
-            .select("a", "b"))
+        .select("shingle", "whole", "n", "class_id", F.coalesce("component", "class_id").alias("component"),
+                (F.col("at") * (100 + percent) - 100 * F.col("n")).alias("room")), "placed")
+    key = ["shingle", "whole"]
+    ends = placed.groupBy(*key, "component").agg(F.min("n").alias("n"), F.min("room").alias("room"))
+
+    def side(rows: DataFrame, suffix: str) -> DataFrame:
+        return rows.select(*key, *[F.col(c).alias(c + suffix) for c in rows.columns if c not in key])
+
+    fits = (F.col("room_a") + percent * F.col("n_b") <= 0) & (F.col("room_b") + percent * F.col("n_a") <= 0)
+    apart = (side(ends, "_a").join(side(ends, "_b"), key).where((F.col("component_a") < F.col("component_b")) & fits)
+             .select(*key, "component_a", "component_b"))
+    rest = (apart.join(side(placed, "_a"), [*key, "component_a"])
+            .join(side(placed, "_b"), [*key, "component_b"]).where(fits)
+            .select(F.col("class_id_a").alias("a"), F.col("class_id_b").alias("b")).distinct())
     more = verified(materialise(rest, "pairs"), docs, percent)
     if more.limit(1).count():
         labels = connected_components(links.union(more))
