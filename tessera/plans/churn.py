@@ -55,7 +55,6 @@ ONE_HOT_COLUMNS = [("Dependents", "dependents"), ("InternetService", "internetSe
 HORIZONS = [12, 24, 36, 48, 60, 72]
 CONTRACTS = ["Month-to-month", "One year", "Two year"]
 SERVICES = ["DSL", "Fiber optic", "No"]
-MAX_LEVELS = 1000
 
 
 def raw_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -156,21 +155,18 @@ def design_aft(spark: SparkSession, root: str) -> DataFrame:
     return design_frame(churn_cohort(spark, root), AFT_COVARIATES)
 
 
-def one_hot(df: DataFrame, columns: list[tuple[str, str]], max_levels: int = MAX_LEVELS) -> DataFrame:
+def one_hot(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     """Replace each category column by one 0/1 column ``<prefix>_<level>`` per level.
 
     Levels are the distinct non-NULL values found, sorted.  Each column's
-    levels come from a distributed ``distinct``; at most ``max_levels + 1``
-    level names reach the driver, and more than ``max_levels`` is an error.
+    levels come from a distributed ``distinct``; only their names, which
+    become column names, reach the driver.
     No level is dropped; a NULL gives 0.0 in every indicator of its column.
     """
     levels: dict[str, list] = {}
     for src, _ in columns:
-        found = [r[0] for r in df.select(src).where(F.col(src).isNotNull()).distinct()
-                 .orderBy(src).limit(max_levels + 1).collect()]
-        if len(found) > max_levels:
-            raise ValueError(f"{src} has more than {max_levels} levels")
-        levels[src] = found
+        levels[src] = [r[0] for r in df.select(src).where(F.col(src).isNotNull()).distinct()
+                       .orderBy(src).collect()]
     prefixes = dict(columns)
     out: list[Column] = []
     for name in df.columns:

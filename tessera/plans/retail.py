@@ -29,12 +29,17 @@ def _non_positive() -> F.Column:
     return ~F.coalesce((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0), F.lit(False))
 
 
+def passing_lines(raw: DataFrame) -> DataFrame:
+    """Drop cancellations and non-positive quantities or prices."""
+    return raw.filter(~_cancelled() & ~_non_positive())
+
+
 def clean_lines(raw: DataFrame) -> DataFrame:
     """Drop cancellations, non-positive quantities or prices, and exact repeats.
 
     Repeats are rows equal in all eight columns (NULL equal to NULL).
     """
-    return raw.filter(~_cancelled() & ~_non_positive()).dropDuplicates(COLUMNS)
+    return passing_lines(raw).dropDuplicates(COLUMNS)
 
 
 def retail_clean(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ stopped job resumes where it left off.
 
 Sinks are exactly-once:
 
-* Row-wise jobs (the silver cohort) append through the file sink, whose
+* Row-wise jobs (the silver cohort, clean order lines) append through the file sink, whose
   own log records which files each batch committed; readers of the folder
   see only committed files.
 * Aggregating jobs run in update mode.  Each micro-batch writes the rows it
@@ -34,11 +34,9 @@ from tessera.functions.text import field, field_count
 from tessera.plans.churn import silver_cohort
 from tessera.plans.flights import HEADER_LINE
 from tessera.plans.retail import COLUMNS as RETAIL_COLUMNS
+from tessera.plans.retail import passing_lines
 from tessera.sources.tables import SCHEMAS
 
-# Orders may arrive this long after later orders and must still count.
-RETAIL_LATENESS = "31 days"
-
 
 @dataclass(frozen=True)
 class StreamSource:
@@ -158,43 +156,28 @@ def read_origin_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 # --- hourly retail orders ---------------------------------------------------------------
 
-def _clean_retail(rows: DataFrame) -> DataFrame:
-    passing = ~F.coalesce(F.col("InvoiceNo").startswith("C"), F.lit(False)) & \
-        F.coalesce((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0), F.lit(False))
-    return rows.filter(passing)
-
-
-def invoice_hours(rows: DataFrame, lateness: str = RETAIL_LATENESS) -> DataFrame:
-    """Clean lines per (hour window, invoice), exact repeats removed.
+def start_hourly_orders_stream(spark: SparkSession, source: StreamSource, sink: str, checkpoint: str,
+                               available_now: bool = True) -> StreamingQuery:
+    """Append every arriving order line that passes the cleaning rules to ``sink``.
 
-    Repeats share their invoice time, so deduplication state for a time is
-    dropped once the watermark, ``lateness`` behind the latest time seen,
-    passes it.  Lines later than that would be dropped, so ``lateness`` must
-    exceed the largest delay of the feed.  The stored local invoice time is
-    read as a wall-clock time in the session time zone (UTC by default) to
-    serve as event time, and window starts are given back as local times.
+    The sink is partitioned by invoice date.  Repeats are removed and orders
+    counted when it is read, so a line counts however late it arrives and the
+    stream keeps no state.
     """
-    timed = _clean_retail(rows).withColumn("_event", F.col("InvoiceDate").cast("timestamp"))
-    clean = timed.withWatermark("_event", lateness).dropDuplicates([*RETAIL_COLUMNS, "_event"])
-    return (clean.groupBy(F.window("_event", "1 hour").alias("w"), "InvoiceNo")
-            .agg(F.count(F.lit(1)).alias("lines"))
-            .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "InvoiceNo", "lines"))
-
-
-def start_hourly_orders_stream(spark: SparkSession, source: StreamSource, sink: str, checkpoint: str,
-                               available_now: bool = True, lateness: str = RETAIL_LATENESS,
-                               snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
-    per_invoice = invoice_hours(source.read(spark, SCHEMAS["retail_orders"]), lateness)
-    writer = per_invoice.writeStream.outputMode("update").foreachBatch(
-        changelog_writer(sink, ["window_start", "InvoiceNo"], ["lines"], snapshot_every))
+    lines = passing_lines(source.read(spark, SCHEMAS["retail_orders"]))
+    writer = (lines.withColumn("invoice_date", F.to_date("InvoiceDate")).writeStream
+              .format("parquet").option("path", sink).partitionBy("invoice_date").outputMode("append"))
     return _start(writer, checkpoint, available_now)
 
 
 def read_hourly_orders(spark: SparkSession, sink: str) -> DataFrame:
-    """Orders (distinct invoices) and clean lines per hour window."""
-    per_invoice = current_counts(spark, sink, ["window_start", "InvoiceNo"], ["lines"])
-    return (per_invoice.groupBy("window_start")
-            .agg(F.count(F.lit(1)).alias("orders"), F.sum("lines").cast("long").alias("lines")))
+    """Orders (distinct invoices) and clean lines per hour of local invoice time."""
+    lines = spark.read.schema(SCHEMAS["retail_orders"]).parquet(sink).dropDuplicates(RETAIL_COLUMNS)
+    # Built from its parts, an hour does not depend on the session's time zone.
+    hour = F.expr("make_timestamp_ntz(year(InvoiceDate), month(InvoiceDate), day(InvoiceDate), "
+                  "hour(InvoiceDate), 0, 0)")
+    return (lines.groupBy(hour.alias("window_start"), "InvoiceNo").agg(F.count(F.lit(1)).alias("lines"))
+            .groupBy("window_start").agg(F.count("InvoiceNo").alias("orders"), F.sum("lines").alias("lines")))
 
 
 # --- V-J pairs per repertoire -------------------------------------------------------------

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.stats import py_neg_log2, py_normal_two_sided_p
-from tessera.survival.design import FitError, cached_cells, cells, frame_facts, upper_pairs
+from tessera.survival.design import FitError, cached_cells, cells, frame_facts, newton_step, upper_pairs
 
 Z_95 = 1.959964
 
@@ -132,8 +132,9 @@ def fit_loglogistic_aft(design: DataFrame, duration: str, event: str, covariates
         theta[p] = mean_log_t
         theta[p + 1] = 1.0
         ll, grad, info = _step_sums(table, theta, p)
+        start = info
         for it in range(1, max_iter + 1):
-            step = np.linalg.solve(info, grad)
+            step = newton_step(info, grad, start)
             size = 1.0
             while True:
                 cand = theta + size * step

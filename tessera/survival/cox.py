@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.stats import py_neg_log2, py_normal_two_sided_p
 from tessera.operators.running import SINGLE_TASK_ROWS, Running, running
-from tessera.survival.design import FitError, cached_cells, cells, frame_facts, upper_pairs
+from tessera.survival.design import FitError, cached_cells, cells, frame_facts, newton_step, upper_pairs
 
 Z_95 = 1.959964
 EFRON_CHUNK = 4096
@@ -135,8 +135,8 @@ def fit_cox(design: DataFrame, duration: str, event: str, covariates: list[str],
             max_iter: int = 50, tol: float = 1e-10) -> CoxModel:
     """Fit the Cox model on ``design`` (no intercept, no penalty, Efron ties).
 
-    Raises ``FitError`` when there is no event, a covariate is constant, or
-    Newton's method does not converge in ``max_iter`` steps.
+    Raises ``FitError`` when there is no event, a covariate is constant, the
+    likelihood has no single maximum, or Newton's method does not converge in ``max_iter`` steps.
     """
     collapsed = cached_cells(cells(design, duration, event, covariates))
     try:
@@ -149,8 +149,9 @@ def fit_cox(design: DataFrame, duration: str, event: str, covariates: list[str],
         beta = np.zeros(p)
         two_level = table.select("t").distinct().count() > SINGLE_TASK_ROWS
         ll, grad, info = _step_sums(table, beta, two_level)
+        start = info
         for it in range(1, max_iter + 1):
-            step = np.linalg.solve(info, grad)
+            step = newton_step(info, grad, start)
             size = 1.0
             while True:
                 cand = beta + size * step

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,3 +81,18 @@ def cached_cells(table: DataFrame, single_task_rows: int = 2_000_000) -> DataFra
 def upper_pairs(p: int) -> list[tuple[int, int]]:
     """Index pairs (j, k) with j <= k of a symmetric p-by-p matrix."""
     return [(j, k) for j in range(p) for k in range(j, p)]
+
+
+def newton_step(info: np.ndarray, grad: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The Newton step, or ``FitError`` where the likelihood has no single maximum.
+
+    ``start`` is the information at the first step.  A coefficient whose
+    information has all but vanished since runs off to infinity, as with a
+    level without events; dependent covariates have no unique coefficients.
+    """
+    scale = np.diag(info)
+    if not (np.isfinite(info).all() and (scale > 1e-8 * np.diag(start)).all()):
+        raise FitError("a coefficient grows without bound: some covariate separates the events")
+    if np.linalg.eigvalsh(info / np.sqrt(np.outer(scale, scale)))[0] < 1e-10:
+        raise FitError("the covariates are linearly dependent")
+    return np.linalg.solve(info, grad)

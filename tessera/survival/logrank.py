@@ -22,20 +22,13 @@ from pyspark.sql import functions as F
 from tessera.functions.stats import chi2_1_upper_tail, neg_log2
 from tessera.operators.running import Running, running
 
-MAX_GROUPS = 1000
-
 
 def group_pairs(groups: DataFrame, group: str) -> DataFrame:
     """(group_a, group_b) for every pair of distinct groups with a < b.
 
-    The groups are counted first; only when there are at most
-    ``MAX_GROUPS`` (so at most about half a million pairs) are their names
-    gathered into one array to form the pairs.
+    Only the names of the groups are gathered into one array to form them.
     """
     distinct = groups.select(group).distinct()
-    size = distinct.count()
-    if size > MAX_GROUPS:
-        raise ValueError(f"{size} groups exceed the limit of {MAX_GROUPS} for pairwise tests")
     arr = distinct.agg(F.sort_array(F.collect_set(group)).alias("_g"))
     pairs = F.expr(
         "flatten(transform(sequence(1, greatest(size(_g) - 1, 1)), i -> "
@@ -57,7 +50,7 @@ def pairwise_logrank(subjects: DataFrame, group: str, duration: str, event: str)
     pairs = group_pairs(cells.select(F.col("_grp")), "_grp")
     members = pairs.select("group_a", "group_b", F.explode(F.array("group_a", "group_b")).alias("_grp"))
     in_a = F.col("_grp") == F.col("group_a")
-    grid = (cells.join(F.broadcast(members), "_grp")
+    grid = (cells.join(members, "_grp")
             .groupBy("group_a", "group_b", "time")
             .agg(F.sum(F.when(in_a, F.col("_m")).otherwise(0)).alias("_ma"),
                  F.sum(F.when(~in_a, F.col("_m")).otherwise(0)).alias("_mb"),

@@ -77,17 +77,21 @@ def test_origin_counts_stream_survives_restarts(spark, tmp_path, root):
     assert_same(got.toPandas(), expected.select("origin", "lines").toPandas())
 
 
-@pytest.mark.parametrize("table_set, lateness", [("sf0.01", "31 days"), ("odd", "400 days")])
-def test_hourly_orders_stream_accepts_late_lines(spark, tmp_path, tables, table_set, lateness):
-    # The sf tables keep lines within 30 days of later ones; the odd table is
-    # shuffled in time, so it needs a watermark as wide as its disorder.
+@pytest.mark.parametrize("table_set, zone", [("sf0.01", "UTC"), ("odd", "Asia/Kolkata")])
+def test_hourly_orders_stream_counts_lines_however_late(spark, tmp_path, tables, table_set, zone):
+    # The odd table is shuffled in time: its lines arrive up to a year late.
     orders = read_table(spark, f"{tables}/{table_set}", "retail_orders")
-    start = functools.partial(jobs.start_hourly_orders_stream, lateness=lateness)
-    got = _run_in_two_stops(spark, tmp_path, orders, start, jobs.read_hourly_orders, parts=6, per_trigger=1)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = _run_in_two_stops(spark, tmp_path, orders, jobs.start_hourly_orders_stream, jobs.read_hourly_orders,
+                                parts=6, per_trigger=1).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
     clean = retail.clean_lines(orders)
     expected = (clean.groupBy(F.date_trunc("hour", "InvoiceDate").alias("window_start"))
                 .agg(F.count_distinct("InvoiceNo").alias("orders"), F.count(F.lit(1)).alias("lines")))
-    assert_same(got.toPandas(), expected.toPandas())
+    assert_same(got, expected.toPandas())
 
 
 def test_vj_counts_stream_survives_restarts(spark, tmp_path, root):

@@ -166,7 +166,21 @@ def test_fits_refuse_bad_frames(spark):
     zero = spark.createDataFrame([(0.0, 1, 1.0), (2.0, 0, 0.0), (3.0, 1, 1.0)], "t double, e int, x double")
     with pytest.raises(FitError):
         aft.fit_loglogistic_aft(zero, "t", "e", ["x"])
-    cox.fit_cox(zero, "t", "e", ["x"])
+    from_zero = spark.createDataFrame([(0.0, 1, 1.0), (1.0, 1, 0.0), (2.0, 0, 1.0), (3.0, 0, 0.0)],
+                                      "t double, e int, x double")
+    cox.fit_cox(from_zero, "t", "e", ["x"])
+
+
+@pytest.mark.parametrize("fit", [cox.fit_cox, aft.fit_loglogistic_aft])
+def test_fits_refuse_frames_without_an_optimum(spark, fit):
+    # Made-up subjects: those with y = 1 never have the event; z repeats x.
+    rows = [(float(i % 17 + 1), int(i % 3 > 0 and i % 4 > 0), float(i % 2), float(i % 4 == 0), float(i % 2))
+            for i in range(120)]
+    frame = spark.createDataFrame(rows, "t double, e int, x double, y double, z double")
+    with pytest.raises(FitError, match="without bound"):
+        fit(frame, "t", "e", ["x", "y"])
+    with pytest.raises(FitError, match="dependent"):
+        fit(frame, "t", "e", ["x", "z"])
 
 
 def test_churn_fits_converge(spark, tables):
