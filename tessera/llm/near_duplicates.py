@@ -208,43 +208,25 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 75) -> DataFrame:
                         centre["item"].alias("centre")).where("item <> before"), "postings")
 
     # First compare each class with the leader of its group, and each group
-    # with the one it meets most often right before it, as centre, and some
-    # places before it.  Later rounds only compare what is still apart, so a
-    # large group of copies grows together in a few comparisons per document.
+    # with the ones it meets most often as neighbour in size and as centre.
+    # That joins most of a large group of copies in two comparisons each.
     names = leaders.select(F.col("group_key").alias("g"), "leader")
-    pairs = (classes.join(leaders, "group_key").where("class_id <> leader")
-             .select(F.col("leader").alias("a"), F.col("class_id").alias("b")))
-    links = labels = None
-    partners = [F.coalesce(F.lag("item", 1).over(run), F.col("hub.item")), F.col("centre"),
-                F.coalesce(F.lag("item", 3).over(run), F.col("hub.item"))]
-    for step, partner in enumerate(partners):
-        met = (steps.select("item", partner.alias("other")).where("item <> other")
-               .groupBy("item", "other").agg(F.count(F.lit(1)).alias("times"))
-               .where(100 * F.least("other.n", "item.n") >= percent * F.greatest("other.n", "item.n"))
-               .groupBy("item").agg(F.max_by("other", F.struct("times", "other")).alias("other"),
-                                    F.max("times").alias("times"))
-               .where("20 * times >= item.n"))
-        near = (met.select(F.col("item.group_key").alias("h"), F.col("other.group_key").alias("g"))
-                .join(names, "g").select("h", F.col("leader").alias("a"))
-                .join(names.withColumnRenamed("g", "h"), "h").select("a", F.col("leader").alias("b")))
-        if labels is None:
-            near = near.union(pairs)
-        else:
-            near = (near.join(labels.select(F.col("node").alias("a"), F.col("component").alias("c")), "a", "left")
-                    .join(labels.select(F.col("node").alias("b"), F.col("component").alias("d")), "b", "left")
-                    .where("coalesce(c, a) <> coalesce(d, b)").select("a", "b"))
-        near = materialise(near, "pairs")
-        if not near.limit(1).count():
-            break
-        new = verified(near, docs, percent)
-        if links is None or new.limit(1).count():
-            links = new if links is None else links.union(new)
-            labels = connected_components(links)
-        elif step > 1:
-            break
-    if labels is None:
-        links = sketches.select(F.col(ID).alias("a"), F.col(ID).alias("b")).limit(0)
-        labels = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    partner = F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("before").alias("other")),
+                                F.struct(F.lit(1).alias("kind"), F.col("centre").alias("other"))))
+    met = (steps.select("item", partner.alias("p")).select("item", "p.*").where("item <> other")
+           .groupBy("item", "kind", "other").agg(F.count(F.lit(1)).alias("times"))
+           .where(100 * F.least("other.n", "item.n") >= percent * F.greatest("other.n", "item.n"))
+           .groupBy("item", "kind").agg(F.max_by("other", F.struct("times", "other")).alias("other"),
+                                        F.max("times").alias("times"))
+           .where("20 * times >= item.n"))
+    near = (met.select(F.col("item.group_key").alias("h"), F.col("other.group_key").alias("g"))
+            .join(names, "g").select("h", F.col("leader").alias("a"))
+            .join(names.withColumnRenamed("g", "h"), "h")
+            .select(F.least("a", "leader").alias("a"), F.greatest("a", "leader").alias("b")))
+    within = (classes.join(leaders, "group_key").where("class_id <> leader")
+              .select(F.col("leader").alias("a"), F.col("class_id").alias("b")))
+    links = verified(materialise(near.union(within).distinct(), "pairs"), docs, percent)
+    labels = connected_components(links)
 
     # Every class that shares a prefix shingle with another, or a whole prefix.
     crowded = classes.groupBy("group_key").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
