@@ -111,11 +111,12 @@ def line_quarantine(spark: SparkSession, root: str, text: bool = False) -> tuple
               .when(~parts[4].rlike(code), "destination"))
     checked = lines.withColumn("reason", reason)
     bad = checked.filter(F.col("reason").isNotNull()).select("row_id", "value", "reason")
+    # A number too long for 64 bits is well formed, but has no value here: NULL.
     good = checked.filter(F.col("reason").isNull()).select(
         "row_id",
         parts[0].alias("date"),
-        parts[1].cast("long").alias("delay"),
-        parts[2].cast("long").alias("distance"),
+        parts[1].try_cast("long").alias("delay"),
+        parts[2].try_cast("long").alias("distance"),
         parts[3].alias("origin"),
         parts[4].alias("destination"))
     return good, bad
