@@ -2,9 +2,9 @@
 
 A spaced seed hashes some words of a short window and ignores the others,
 so a passage still hits when words at ignored positions were replaced.
-Hits align a benchmark item with a place in a document; the whole item is
-then compared with that place word by word.  Everything runs as DataFrame
-expressions.
+Hits align a benchmark item with places in a document; the item is then
+compared with them word by word, and long enough stretches count.
+Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -40,17 +40,65 @@ def _seeds(table: DataFrame, key: str, stride: int) -> DataFrame:
     return rows.select(key, (F.expr(f"i % (n div {len(MASKS)})") * stride).alias("at"), "seed")
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, percent: int = 75,
+def _best_place(places: Column, percent: int, least: int) -> Column:
+    """The place of an item with most words, or NULL if no stretch is long enough.
+
+    ``places`` holds (shift, equal) in order of ``shift``: which words of the
+    item stand in the document when it begins there.  Words added to or
+    missing from a passage continue it at another shift.  So a place also
+    counts words found at the shifts up to one item's length before it,
+    except single ones, which chance explains.
+    """
+    n = F.size(places[0]["equal"])
+    length = F.least(n, F.lit(least))
+
+    def long_enough(found: Column) -> Column:
+        # Some stretch of at least ``length`` words has its share of found
+        # ones if the running balance ends no lower than it began.
+        def balance(k: Column) -> Column:
+            return F.when(F.get(found, k), 100 - percent).otherwise(-percent)
+
+        def step(state: Column, k: Column) -> Column:
+            total = state["total"] + balance(k)
+            start = state["start"] + F.when(k >= length, balance(k - length)).otherwise(0)
+            low = F.least(state["low"], start)
+            return F.struct(total.alias("total"), start.alias("start"), low.alias("low"),
+                            (state["good"] | ((k + 1 >= length) & (total >= low))).alias("good"))
+
+        zero = F.struct(F.lit(0).alias("total"), F.lit(0).alias("start"), F.lit(0).alias("low"),
+                        F.lit(False).alias("good"))
+        return F.aggregate(F.sequence(F.lit(0), n - 1), zero, step, lambda state: state["good"])
+
+    def visit(state: Column, place: Column) -> Column:
+        equal, shift = place["equal"], place["shift"]
+        found = F.transform(equal, lambda e, k: e | F.coalesce(F.get(state["last"], k) >= shift - n, F.lit(False)))
+        last = F.transform(equal, lambda e, k: F.when(
+            e & (F.coalesce(F.get(equal, k - 1), F.lit(False)) | F.coalesce(F.get(equal, k + 1), F.lit(False))),
+            shift).otherwise(F.get(state["last"], k)))
+        return F.struct(last.alias("last"), F.concat(state["found"], F.array(
+            F.struct(shift.alias("shift"), found.alias("found")))).alias("found"))
+
+    zero = F.struct(F.expr("cast(array() as array<int>)").alias("last"),
+                    F.expr("cast(array() as array<struct<shift: int, found: array<boolean>>>)").alias("found"))
+    merged = F.aggregate(places, zero, visit, lambda state: state["found"])
+    good = F.filter(merged, lambda place: long_enough(place["found"]))
+    return F.array_max(F.transform(good, lambda place: F.struct(
+        F.size(F.filter(place["found"], lambda f: f)).alias("n_matched"), (-place["shift"]).alias("before"))))
+
+
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, percent: int = 75, least: int = 13,
                        stride: int = 3) -> DataFrame:
-    """Benchmark items that documents contain.
-
-    One row per (doc_id, item_id) where at least ``percent`` of the item's
-    words stand in the document at the same distances from each other:
-    ``first_word`` is where the best such place begins (negative if the
-    document starts inside the item), ``n_matched`` of ``n_words`` are
-    equal, ignoring case.  Items of fewer than ``SPAN + stride - 1`` words
-    may be missed and those under ``SPAN`` always are: they are too short
-    to tell a leak from chance.  NULL texts and ids give no rows.
+    """Benchmark items that documents contain, whole or in part.
+
+    One row per (doc_id, item_id) where a stretch of at least ``least`` of
+    the item's words, or the whole item if it is shorter, stands in the
+    document with at least ``percent`` of its words, ignoring case.  Words
+    may be replaced, added or missing.  ``first_word`` is where the item
+    begins at the best such place (negative if the document starts inside
+    the item); ``n_matched`` of its ``n_words`` are there.  Items of fewer
+    than ``SPAN + stride - 1`` words may be missed and those under ``SPAN``
+    always are: they are too short to tell a leak from chance.  NULL texts
+    and ids give no rows.
     """
     items = (benchmark.where("item_id is not null").select("item_id", _words().alias("item_words")).distinct())
     seeds = _seeds(benchmark.where("item_id is not null"), "item_id", 1).withColumnRenamed("at", "item_at")
@@ -60,15 +108,15 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, percent: int =
             .groupBy(ID).agg(F.collect_set("hit").alias("hits")).withColumnRenamed(ID, "_id"))
     places = (docs.select(ID, TEXT).join(bounded_broadcast(hits), F.col(ID) == F.col("_id"))
               .select(ID, _words().alias("words"), F.explode("hits").alias("hit"))
-              .select(ID, "words", "hit.item_id", "hit.shift")
+              .select(ID, "words", "hit.item_id", F.col("hit.shift").cast("int").alias("shift"))
               .join(bounded_broadcast(items), "item_id"))
-    equal = F.filter("item_words", lambda word, k: word == F.get("words", F.col("shift") + k))
-    return (places.select(ID, "item_id", F.col("shift").alias("first_word"),
-                          F.size(equal).alias("n_matched"), F.size("item_words").alias("n_words"))
-            .where(100 * F.col("n_matched") >= percent * F.col("n_words"))
-            .groupBy(ID, "item_id").agg(F.max_by(F.struct("first_word", "n_matched", "n_words"),
-                                                 F.struct("n_matched", -F.col("first_word"))).alias("best"))
-            .select(ID, "item_id", "best.*"))
+    equal = F.transform("item_words", lambda word, k: word.eqNullSafe(F.get("words", F.col("shift") + k)))
+    return (places.select(ID, "item_id", F.struct("shift", equal.alias("equal")).alias("place"))
+            .groupBy(ID, "item_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
+            .select(ID, "item_id", F.size(F.col("places")[0]["equal"]).alias("n_words"),
+                    _best_place(F.col("places"), percent, least).alias("best"))
+            .where("best is not null")
+            .select(ID, "item_id", (-F.col("best.before")).alias("first_word"), "best.n_matched", "n_words"))
 
 
 def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +125,7 @@ def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without those that contain a benchmark item."""
+    """``docs`` without those that contain a benchmark item or a long part of one."""
     found = benchmark_passages(docs, read_corpus(spark, folder, "benchmark"))
     leaked = found.select(F.col(ID).alias("_leaked")).distinct()
     return docs.join(bounded_broadcast(leaked), docs[ID] == F.col("_leaked"), "left_anti")

@@ -87,6 +87,16 @@ def test_benchmark_passage_with_replaced_words(spark, docs):
     assert [(r.doc_id, r.item_id, r.first_word, r.n_matched) for r in found] == [(4, 1, 10, 28)]
 
 
+def test_benchmark_passage_in_parts(spark):
+    item, other = _prose(7, 40).split(), _prose(8, 40).split()
+    rows = [(1, item[:20] + ["added"] + item[20:]), (2, item[:20] + item[21:]), (3, other + item[5:19] + other),
+            (4, item[5:13] + other), (5, other)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.benchmark_passages(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.n_matched) for r in found) == [(1, 40), (2, 39), (3, 14)]
+
+
 def test_pair_encoding_round_trip_and_reference(docs):
     import tiktoken
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
