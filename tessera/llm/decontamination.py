@@ -16,28 +16,33 @@ from tessera.llm.common import ID, TEXT, bounded_broadcast, read_corpus
 
 # Word positions that each seed hashes, of a window of seven.
 MASKS = ((0, 1, 2, 4, 6), (0, 2, 3, 5, 6))
-SPAN = 7
+# Shorter items hold too few windows; runs of words find them.
+LONG = 15
 
 
 def _words(column: str = TEXT) -> Column:
-    return F.split(F.lower(F.coalesce(F.col(column), F.lit(""))), r"[ \t\n\x0B\f\r]+")
+    text = F.btrim(F.coalesce(F.col(column), F.lit("")), F.lit(" \t\n\x0B\f\r"))
+    return F.split(F.lower(text), r"[ \t\n\x0B\f\r]+")
 
 
-def _seeds(table: DataFrame, key: str, stride: int) -> DataFrame:
-    """(key, at, seed) for both masks at every ``stride``-th word."""
-    starts = F.when(F.size("words") >= SPAN, F.sequence(F.lit(0), F.size("words") - SPAN, F.lit(stride)))
+def _run_length(n: Column, percent: int) -> Column:
+    """Length of the run of words that stays whole wherever up to 100 - ``percent`` % of ``n`` words differ."""
+    differ = F.floor(n * (100 - percent) / 100)
+    return F.ceil((n - differ) / (differ + 1)).cast("int")
 
-    def hashes(mask: int) -> Column:
-        return F.transform(starts, lambda i: F.xxhash64(
-            F.lit(mask), *[F.get("words", i + k) for k in MASKS[mask]]))
 
-    rows = table.select(key, _words().alias("words"))
-    rows = rows.select(key, F.concat(*[hashes(m) for m in range(len(MASKS))]).alias("seeds"))
-    # The outer form keeps the optimizer from computing the seeds a second
-    # time, word by word, in a filter on their number.
-    rows = (rows.select(key, F.size("seeds").alias("n"), F.posexplode_outer("seeds").alias("i", "seed"))
-            .where("seed is not null"))
-    return rows.select(key, (F.expr(f"i % (n div {len(MASKS)})") * stride).alias("at"), "seed")
+def _hash(mask: tuple[int, ...]) -> Column:
+    """Hash of the words of a window from ``at`` that the mask names."""
+    return F.xxhash64(F.lit(sum(1 << k for k in mask)), *[F.get("words", F.col("at") + k) for k in mask])
+
+
+def _seeds(table: DataFrame, key: str, seeds: list[Column]) -> DataFrame:
+    """(key, at, seed) for every word of a text and every seed that is not NULL there."""
+    # The outer forms keep the optimizer from splitting each text a second
+    # time in a filter on the number of words.
+    return (table.select(key, _words().alias("words"))
+            .select(key, "words", F.explode_outer(F.sequence(F.lit(0), F.size("words") - 1)).alias("at"))
+            .select(key, "at", F.explode_outer(F.array(*seeds)).alias("seed")).where("seed is not null"))
 
 
 def _best_place(places: Column, percent: int, least: int) -> Column:
@@ -86,8 +91,8 @@ def _best_place(places: Column, percent: int, least: int) -> Column:
         F.size(F.filter(place["found"], lambda f: f)).alias("n_matched"), (-place["shift"]).alias("before"))))
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, percent: int = 75, least: int = 13,
-                       stride: int = 3) -> DataFrame:
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, percent: int = 75,
+                       least: int = 13) -> DataFrame:
     """Benchmark items that documents contain, whole or in part.
 
     One row per (doc_id, item_id) where a stretch of at least ``least`` of
@@ -96,13 +101,22 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, percent: int =
     may be replaced, added or missing.  ``first_word`` is where the item
     begins at the best such place (negative if the document starts inside
     the item); ``n_matched`` of its ``n_words`` are there.  Items of fewer
-    than ``SPAN + stride - 1`` words may be missed and those under ``SPAN``
-    always are: they are too short to tell a leak from chance.  NULL texts
-    and ids give no rows.
+    than ``LONG`` words are found wherever that many words stand in place;
+    of longer ones, places without a window that fits a seed are missed,
+    about one in a hundred with a quarter of the words replaced.  Texts
+    without words and NULL ids give no rows.
     """
-    items = (benchmark.where("item_id is not null").select("item_id", _words().alias("item_words")).distinct())
-    seeds = _seeds(benchmark.where("item_id is not null"), "item_id", 1).withColumnRenamed("at", "item_at")
-    hits = (_seeds(docs.where(F.col(ID).isNotNull()), ID, stride)
+    benchmark = benchmark.where("item_id is not null").where(F.col(TEXT).rlike(r"[^ \t\n\x0B\f\r]"))
+    items = benchmark.select("item_id", _words().alias("item_words")).distinct()
+    n = F.size("words")
+    run = F.when(n < LONG, _run_length(n, percent))
+    runs = [tuple(range(row.run)) for row in
+            benchmark.select(_words().alias("words")).select(run.alias("run")).where("run is not null").distinct().collect()]
+    seeds = _seeds(benchmark, "item_id", [
+        *[F.when((n >= LONG) & (F.col("at") + mask[-1] < n), _hash(mask)) for mask in MASKS],
+        *[F.when((run == len(mask)) & (F.col("at") + mask[-1] < n), _hash(mask)) for mask in runs],
+    ]).withColumnRenamed("at", "item_at")
+    hits = (_seeds(docs.where(F.col(ID).isNotNull()), ID, [_hash(mask) for mask in (*MASKS, *runs)])
             .join(bounded_broadcast(seeds.distinct()), "seed")
             .select(ID, F.struct("item_id", (F.col("at") - F.col("item_at")).alias("shift")).alias("hit"))
             .groupBy(ID).agg(F.collect_set("hit").alias("hits")).withColumnRenamed(ID, "_id"))

@@ -97,6 +97,21 @@ def test_benchmark_passage_in_parts(spark):
     assert sorted((r.doc_id, r.n_matched) for r in found) == [(1, 40), (2, 39), (3, 14)]
 
 
+def test_short_benchmark_items_at_any_position(spark):
+    rng = random.Random(6)
+    docs, items = [], []
+    for i in range(240):
+        item = _prose(1000 + i, 1 + i % 16).split()
+        copy = list(item)
+        for k in rng.sample(range(len(item)), len(item) // 4 if len(item) < 15 else 0):
+            copy[k] = "other"
+        items.append((i, " ".join(item)))
+        docs.append((i, " ".join(["pad"] * (i // 16) + copy + ["end"] * 3)))
+    found = decontamination.benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                                               spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id for r in found.where("doc_id = item_id").collect()} == set(range(240))
+
+
 def test_pair_encoding_round_trip_and_reference(docs):
     import tiktoken
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
