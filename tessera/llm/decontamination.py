@@ -91,46 +91,59 @@ def _best_place(places: Column, percent: int, least: int) -> Column:
         F.size(F.filter(place["found"], lambda f: f)).alias("n_matched"), (-place["shift"]).alias("before"))))
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, percent: int = 75,
-                       least: int = 13) -> DataFrame:
-    """Benchmark items that documents contain, whole or in part.
+def _row_key(table_id: str) -> Column:
+    """Key of a row that may lack an id or share it with other texts."""
+    return F.xxhash64(table_id, TEXT)
 
-    One row per (doc_id, item_id) where a stretch of at least ``least`` of
-    the item's words, or the whole item if it is shorter, stands in the
-    document with at least ``percent`` of its words, ignoring case.  Words
-    may be replaced, added or missing.  ``first_word`` is where the item
-    begins at the best such place (negative if the document starts inside
-    the item); ``n_matched`` of its ``n_words`` are there.  Items of fewer
-    than ``LONG`` words are found wherever that many words stand in place;
-    of longer ones, places without a window that fits a seed are missed,
-    about one in a hundred with a quarter of the words replaced.  Texts
-    without words and NULL ids give no rows.
-    """
-    benchmark = benchmark.where("item_id is not null").where(F.col(TEXT).rlike(r"[^ \t\n\x0B\f\r]"))
-    items = benchmark.select("item_id", _words().alias("item_words")).distinct()
+
+def _passages(docs: DataFrame, benchmark: DataFrame, percent: int, least: int) -> DataFrame:
+    """The rows of ``benchmark_passages`` with the key of the document's row."""
+    benchmark = (benchmark.where(F.col(TEXT).rlike(r"[^ \t\n\x0B\f\r]"))
+                 .select(_row_key("item_id").alias("item"), "item_id", TEXT))
+    docs = docs.select(_row_key(ID).alias("row"), ID, TEXT)
+    items = benchmark.select("item", "item_id", _words().alias("item_words")).distinct()
     n = F.size("words")
     run = F.when(n < LONG, _run_length(n, percent))
     runs = [tuple(range(row.run)) for row in
             benchmark.select(_words().alias("words")).select(run.alias("run")).where("run is not null").distinct().collect()]
-    seeds = _seeds(benchmark, "item_id", [
+    seeds = _seeds(benchmark, "item", [
         *[F.when((n >= LONG) & (F.col("at") + mask[-1] < n), _hash(mask)) for mask in MASKS],
         *[F.when((run == len(mask)) & (F.col("at") + mask[-1] < n), _hash(mask)) for mask in runs],
     ]).withColumnRenamed("at", "item_at")
-    hits = (_seeds(docs.where(F.col(ID).isNotNull()), ID, [_hash(mask) for mask in (*MASKS, *runs)])
+    hits = (_seeds(docs, "row", [_hash(mask) for mask in (*MASKS, *runs)])
             .join(bounded_broadcast(seeds.distinct()), "seed")
-            .select(ID, F.struct("item_id", (F.col("at") - F.col("item_at")).alias("shift")).alias("hit"))
-            .groupBy(ID).agg(F.collect_set("hit").alias("hits")).withColumnRenamed(ID, "_id"))
-    places = (docs.select(ID, TEXT).join(bounded_broadcast(hits), F.col(ID) == F.col("_id"))
-              .select(ID, _words().alias("words"), F.explode("hits").alias("hit"))
-              .select(ID, "words", "hit.item_id", F.col("hit.shift").cast("int").alias("shift"))
-              .join(bounded_broadcast(items), "item_id"))
+            .select("row", F.struct("item", (F.col("at") - F.col("item_at")).alias("shift")).alias("hit"))
+            .groupBy("row").agg(F.collect_set("hit").alias("hits")))
+    places = (docs.join(bounded_broadcast(hits), "row")
+              .select("row", ID, _words().alias("words"), F.explode("hits").alias("hit"))
+              .select("row", ID, "words", "hit.item", "hit.shift")
+              .join(bounded_broadcast(items), "item"))
     equal = F.transform("item_words", lambda word, k: word.eqNullSafe(F.get("words", F.col("shift") + k)))
-    return (places.select(ID, "item_id", F.struct("shift", equal.alias("equal")).alias("place"))
-            .groupBy(ID, "item_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
-            .select(ID, "item_id", F.size(F.col("places")[0]["equal"]).alias("n_words"),
+    return (places.select("row", ID, "item", "item_id", F.struct("shift", equal.alias("equal")).alias("place"))
+            .groupBy("row", ID, "item", "item_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
+            .select("row", ID, "item_id", F.size(F.col("places")[0]["equal"]).alias("n_words"),
                     _best_place(F.col("places"), percent, least).alias("best"))
             .where("best is not null")
-            .select(ID, "item_id", (-F.col("best.before")).alias("first_word"), "best.n_matched", "n_words"))
+            .select("row", ID, "item_id", (-F.col("best.before")).alias("first_word"), "best.n_matched", "n_words"))
+
+
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, percent: int = 75,
+                       least: int = 13) -> DataFrame:
+    """Benchmark items that documents contain, whole or in part.
+
+    One row per document and item where a stretch of at least ``least`` of
+    the item's words, or the whole item if it is shorter, stands in the
+    document with at least ``percent`` of its words, ignoring case.  Words
+    may be replaced, added or missing.  ``first_word`` is where the item
+    begins at the best such place (negative if the document starts inside
+    the item); ``n_matched`` of its ``n_words`` are there.  Items of fewer
+    than ``LONG`` words are found wherever that many words stand in place;
+    of longer ones, places without a window that fits a seed are missed,
+    about one in a hundred with a quarter of the words replaced.  Rows
+    without id are searched like any other; rows equal in id and text count
+    as one.  Texts without words give no rows.
+    """
+    return _passages(docs, benchmark, percent, least).drop("row")
 
 
 def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,8 +151,12 @@ def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
     return benchmark_passages(read_corpus(spark, folder), read_corpus(spark, folder, "benchmark"))
 
 
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, percent: int = 75, least: int = 13) -> DataFrame:
+    """``docs`` without the rows that contain a benchmark item or a long part of one."""
+    leaked = _passages(docs, benchmark, percent, least).select(F.col("row").alias("_leaked")).distinct()
+    return docs.join(bounded_broadcast(leaked), _row_key(ID) == F.col("_leaked"), "left_anti")
+
+
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without those that contain a benchmark item or a long part of one."""
-    found = benchmark_passages(docs, read_corpus(spark, folder, "benchmark"))
-    leaked = found.select(F.col(ID).alias("_leaked")).distinct()
-    return docs.join(bounded_broadcast(leaked), docs[ID] == F.col("_leaked"), "left_anti")
+    """``docs`` without benchmark passages, the benchmark being a table of ``folder``."""
+    return drop_leaked(docs, read_corpus(spark, folder, "benchmark"))

@@ -112,6 +112,15 @@ def test_short_benchmark_items_at_any_position(spark):
     assert {r.doc_id for r in found.where("doc_id = item_id").collect()} == set(range(240))
 
 
+def test_leaked_rows_go_by_text_not_by_id(spark, tmp_path):
+    item = _prose(11, 30)
+    rows = [(None, "before " + item), (None, _prose(12)), (7, item), (7, _prose(13)), (8, None)]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = decontamination.without_benchmark(spark, docs, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {rows[1], rows[3], rows[4]} and len(kept) == 3
+
+
 def test_pair_encoding_round_trip_and_reference(docs):
     import tiktoken
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
