@@ -33,15 +33,19 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bounded_broadcast(ids: DataFrame, rows: int = 4_000_000) -> DataFrame:
+def bounded_broadcast(ids: DataFrame, rows: int = 4_000_000, size: Column | None = None) -> DataFrame:
     """``ids``, a narrow table, to be joined with texts.
 
     It is written and counted first.  Up to ``rows`` rows (64 MB of ids)
     are sent to the scan of the texts, which then need no shuffle; a larger
-    table meets them in a shuffle.
+    table meets them in a shuffle.  Where rows hold texts or arrays,
+    ``size`` is the bytes of each, and every 16 bytes count as a row.
     """
     ids = materialise(ids, "ids")
-    return F.broadcast(ids) if ids.count() <= rows else ids
+    if size is None:
+        return F.broadcast(ids) if ids.count() <= rows else ids
+    held = ids.agg(F.coalesce(F.sum(size), F.lit(0)).alias("bytes")).first()["bytes"]
+    return F.broadcast(ids) if held <= 16 * rows else ids
 
 
 def text_bytes(column: str = TEXT) -> Column:

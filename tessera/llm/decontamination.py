@@ -114,10 +114,13 @@ def _passages(docs: DataFrame, benchmark: DataFrame, percent: int, least: int) -
             .join(bounded_broadcast(seeds.distinct()), "seed")
             .select("row", F.struct("item", (F.col("at") - F.col("item_at")).alias("shift")).alias("hit"))
             .groupBy("row").agg(F.collect_set("hit").alias("hits")))
-    places = (docs.join(bounded_broadcast(hits), "row")
+    # A hit takes 32 bytes; a word 16 and its letters.
+    hits = bounded_broadcast(hits, size=16 + 32 * F.size("hits"))
+    items = bounded_broadcast(items, size=16 * F.size("item_words") + F.octet_length(F.array_join("item_words", "")))
+    places = (docs.join(hits, "row")
               .select("row", ID, _words().alias("words"), F.explode("hits").alias("hit"))
               .select("row", ID, "words", "hit.item", "hit.shift")
-              .join(bounded_broadcast(items), "item"))
+              .join(items, "item"))
     equal = F.transform("item_words", lambda word, k: word.eqNullSafe(F.get("words", F.col("shift") + k)))
     return (places.select("row", ID, "item", "item_id", F.struct("shift", equal.alias("equal")).alias("place"))
             .groupBy("row", ID, "item", "item_id").agg(F.sort_array(F.collect_set("place")).alias("places"))

@@ -8,8 +8,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, decontamination, line_runs, near_duplicates, quality_kernel
+from tessera.llm import byte_bpe, common, decontamination, line_runs, near_duplicates, quality_kernel
 from tessera.llm import quality_rules, secret_scan, sharding, token_grammar, toxicity
 
 SCHEMA = "doc_id long, text string, source string, n_lines string"
@@ -121,6 +122,14 @@ def test_leaked_rows_go_by_text_not_by_id(spark, tmp_path):
     assert {(r.doc_id, r.text) for r in kept} == {rows[1], rows[3], rows[4]} and len(kept) == 3
 
 
+def test_wide_rows_are_not_broadcast(spark):
+    wide = spark.range(4).selectExpr("id", "repeat('x', 1000) AS text")
+    for rows, sent in ((1000, True), (100, False)):
+        table = common.bounded_broadcast(wide, rows, size=F.octet_length("text"))
+        plan = table._jdf.queryExecution().analyzed().toString()
+        assert ("broadcast" in plan) == sent and table.count() == 4
+
+
 def test_pair_encoding_round_trip_and_reference(docs):
     import tiktoken
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
