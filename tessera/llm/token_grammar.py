@@ -28,18 +28,20 @@ SYMBOLS = 1 << 16  # ids and rules together fit in 16 bits
 _BINS = 22
 
 
-def compress(ids: np.ndarray, first_rule: int, rounds: int = 4, least: int = 8) -> tuple[np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, first_rule: int, least: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Re-Pair: (rules, symbols) for an array of ids below ``first_rule``.
 
     Rule ``k`` stands for the two symbols in its row and has the number
     ``first_rule + k``.  A round counts pairs in hash bins, replaces the
     most frequent ones by new symbols, and leaves overlaps to the next.
+    Rounds go on until no pair is replaced ``least`` times, which is when
+    the 8 bytes of a rule pay, or all symbols are used.
     """
     symbols, rules = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)]
-    number, share = first_rule, (SYMBOLS - first_rule) // rounds
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    number = first_rule
+    while number < SYMBOLS and len(symbols) > 1:
+        # Later rounds find pairs of the new symbols: keep some for them.
+        share = min(SYMBOLS - number, max(2048, (SYMBOLS - number) // 4))
         pairs = symbols[:-1] << np.uint32(16) | symbols[1:]
         bins = (pairs * np.uint32(0x9E3779B1)) >> np.uint32(32 - _BINS)
         counts = np.bincount(bins, minlength=1 << _BINS)
@@ -50,12 +52,19 @@ def compress(ids: np.ndarray, first_rule: int, rounds: int = 4, least: int = 8)
         pair_of = np.zeros(1 << _BINS, np.uint32)
         pair_of[bins] = pairs
         symbol_of = np.zeros(1 << _BINS, np.uint32)
-        symbol_of[frequent] = np.arange(number, number + len(frequent), dtype=np.uint32)
+        symbol_of[frequent] = np.arange(1, len(frequent) + 1, dtype=np.uint32)
         new = symbol_of[bins]
         at = np.flatnonzero((new > 0) & (pair_of[bins] == pairs))
         # In a run of overlapping pairs, replace every other one.
         starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         at = at[(np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))) % 2 == 0]
+        # Overlaps and shared bins leave some pairs with too few places.
+        used = np.bincount(new[at], minlength=len(frequent) + 1)[1:] >= least
+        if not used.any():
+            break
+        at = at[used[new[at] - 1]]
+        new[at] = (number - 1 + np.cumsum(used))[new[at] - 1]
+        frequent = frequent[used]
         rules.append(np.stack([pair_of[frequent] >> np.uint32(16), pair_of[frequent] & np.uint32(0xFFFF)], axis=1))
         number += len(frequent)
         keep = np.ones(len(symbols), bool)

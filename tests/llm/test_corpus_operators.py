@@ -161,6 +161,14 @@ def test_token_files_round_trip(docs):
     assert sorted((r.doc_id, r.start, bytes(r.ids)) for r in got) == sorted(rows)
 
 
+def test_many_copies_become_few_symbols():
+    ids = np.tile(np.random.default_rng(4).integers(0, 50_000, 301, np.uint32), 2000)
+    rules, symbols = token_grammar.compress(ids, 50_257)
+    table = token_grammar.expansions(rules, 50_257)
+    assert b"".join(table[s] for s in symbols) == ids.astype("<u4").tobytes()
+    assert 100 * (len(rules) + len(symbols)) < len(ids)
+
+
 def test_shards_are_balanced_and_keep_copies_together(docs):
     rows = sharding.balanced_shards(docs, 3).collect()
     assert len(rows) == docs.count()
