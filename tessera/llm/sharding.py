@@ -1,7 +1,8 @@
 """Shards of nearly equal bytes by Karmarkar-Karp differencing.
 
-Documents with equal texts stay together.  Texts are first dealt by hash
-into a fixed number of items, whose byte sums Spark adds up.  Differencing
+Documents with equal texts stay together.  Texts whose copies are large
+together are items of their own; the others are dealt by hash into a fixed
+number of items.  Spark adds up the bytes of each item.  Differencing
 then repeatedly takes the two partial partitions with the largest spread
 and combines them in opposite order, large sums on small ones.  Its input
 has the same bounded size for any corpus.
@@ -49,17 +50,26 @@ def balanced_shards(docs: DataFrame, shards: int = 8, items: int = 16_384, cell_
     ``size`` is the text's UTF-8 bytes plus 1; NULL counts as the empty text
     and is equal to it.  ``slot`` numbers the documents of a shard from 0
     without gaps.  Repeated rows, and rows without id, are placed like any
-    other.  ``items`` bounds the table that differencing works on and that
-    is sent to all tasks.
+    other.  A text whose copies hold more than 1 / ``items`` of all bytes is
+    placed by itself, the rest in ``items`` buckets; so at most twice
+    ``items`` rows are differenced and sent to all tasks.
     """
     text = F.coalesce(F.col(TEXT), F.lit(""))
     rows = materialise(docs.select(
         ID, (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.pmod(F.xxhash64(text), F.lit(items)).cast("int").alias("item")), "sizes")
+        F.xxhash64(text).alias("text_key")), "sizes").withColumn(
+            "item", F.pmod("text_key", F.lit(items)).cast("int"))
     sums = {row.item: row.bytes for row in rows.groupBy("item").agg(F.sum("size").alias("bytes")).collect()}
+    large = (rows.groupBy("text_key", "item").agg(F.sum("size").alias("bytes"))
+             .where(F.col("bytes") * items > sum(sums.values())).orderBy("text_key").collect())
+    for own, row in enumerate(large, items):
+        sums[row.item] -= row.bytes
+        sums[own] = row.bytes
     spark = docs.sparkSession
+    owners = spark.createDataFrame([(row.text_key, own) for own, row in enumerate(large, items)], "text_key long, own int")
     placed = spark.createDataFrame(list(differencing(sums, shards).items()), "item int, shard int")
-    rows = rows.join(F.broadcast(placed), "item")
+    rows = (rows.join(F.broadcast(owners), "text_key", "left").withColumn("item", F.coalesce("own", "item"))
+            .join(F.broadcast(placed), "item").drop("own", "text_key"))
 
     # Slots: number small cells of a shard, and start each after the cells before it.
     cells = 64 + rows.count() // cell_rows

@@ -179,6 +179,13 @@ def test_shards_are_balanced_and_keep_copies_together(docs):
     assert {sum([8, 7, 6, 5, 4][i] for i in placed if placed[i] == s) for s in (0, 1)} == {14, 16}
 
 
+def test_large_groups_of_copies_are_placed_by_themselves(spark):
+    rows = [(10 * text + copy, f"text {text}") for text in range(7) for copy in range(10)]
+    placed = sharding.balanced_shards(spark.createDataFrame(rows, "doc_id long, text string"), 7, items=8).collect()
+    assert len(placed) == 70 and len({(r.doc_id // 10, r.shard) for r in placed}) == 7
+    assert len({r.shard for r in placed}) == 7
+
+
 def test_secrets_by_owner(spark):
     # Credentials made up for this test.
     rows = [(i, f"password = hunter{'2' * 8} AKIA{'Q' * 16}", f"s{i}") for i in range(4)] + [
