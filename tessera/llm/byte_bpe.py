@@ -12,12 +12,15 @@ import base64
 import os
 from array import array
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import cached_property
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,18 +196,35 @@ def encode_documents(docs: DataFrame, ranks: str | None = None) -> DataFrame:
             .withColumn("n_tokens", F.size("token_ids").cast("long")))
 
 
-def _digests(docs: DataFrame) -> DataFrame:
-    encode, decode = encoding_columns(docs.sparkSession, BytePairEncoder.from_file(_ranks_path(None)))
-    coded = docs.select(ID, encode(F.coalesce(F.col(TEXT), F.lit(""))).alias("ids"))
-    coded = coded.select(ID, "ids", decode("ids").alias("decoded"))
-    return coded.select(ID, F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-                        F.sha2("decoded", 256).alias("decoded_sha256"))
+def coding_digests(docs: DataFrame, ranks: str | None = None) -> DataFrame:
+    """Encode every text, decode its ids again, and return a hash of each.
+
+    NULL is the empty text; repeated rows give one row each.  A task holds
+    the ids of about a million characters, or of one longer text, at a time.
+    """
+    shared = _shared(docs.sparkSession, BytePairEncoder.from_file(_ranks_path(ranks)))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = shared.value
+        numbers = [str(i).encode() for i in range(len(coder.tokens))]
+        for batch in batches:
+            counts, encoded, decoded = [], [], []
+            for ids in coder.encoder(text.as_py() for text in batch[TEXT]):
+                counts.append(len(ids))
+                encoded.append(sha256(b",".join(map(numbers.__getitem__, ids.tolist()))).hexdigest())
+                decoded.append(sha256(coder.decode(ids)).hexdigest())
+            yield pa.record_batch({ID: batch[ID], "n_tokens": pa.array(counts, pa.int64()),
+                                   "ids_sha256": pa.array(encoded, pa.string()),
+                                   "decoded_sha256": pa.array(decoded, pa.string())})
+
+    kind = docs.schema[ID].dataType.simpleString()
+    return docs.select(ID, F.coalesce(F.col(TEXT), F.lit("")).alias(TEXT)).mapInArrow(
+        digest, f"{ID} {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encoding_report(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and hashes of ids and decoded bytes of every document."""
-    return _digests(read_corpus(spark, folder))
+    return coding_digests(read_corpus(spark, folder))
 
 
 def encode_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ has seen and a text costs one lookup per word.
 from __future__ import annotations
 
 import gc
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -20,20 +20,23 @@ class ChunkEncoder:
     ``encode_many`` encodes strings on their own into little-endian 32-bit
     ids.  Cutting before a space is exact when the character before it is
     no white space; other texts are encoded whole.  The memory holds up to
-    twice ``limit`` chunks: those met since it last filled up, and the
-    generation before, from which chunks met again are taken over.
+    twice ``limit`` bytes besides one group of texts: the chunks met since it
+    last filled up, and the generation before, from which chunks met again
+    are taken over.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], limit: int = 350_000,
+    _ENTRY = 180  # bytes of a chunk and its ids besides their characters
+
+    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], limit: int = 64 << 20,
                  encode_chunks: Callable[[list[str]], list[bytes]] | None = None):
         # encode_chunks may encode strings whose only space is their first
         # character in some faster way.
         self.encode_many, self.encode_chunks = encode_many, encode_chunks or encode_many
-        self.limit = limit
+        self.limit, self.size = limit, 0
         self.known: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
 
-    def __call__(self, texts: list[str], size: int = 1 << 20) -> Iterator[np.ndarray]:
+    def __call__(self, texts: Iterable[str], size: int = 1 << 20) -> Iterator[np.ndarray]:
         held: list[str] = []
         total = 0
         for text in texts:
@@ -56,10 +59,11 @@ class ChunkEncoder:
                 gc.enable()
 
     def _encoded(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > self.limit:
-            self.known, self.older = {}, self.known
+        if self.size > self.limit:
+            self.known, self.older, self.size = {}, self.known, 0
         parts = [text.split(" ") for text in texts]
         new = list(set(chain.from_iterable(p[1:-1] for p in parts)).difference(self.known))
+        self.size += self._ENTRY * len(new) + 2 * sum(map(len, new))
         self.known.update({chunk: self.older[chunk] for chunk in new if chunk in self.older})
         new = [chunk for chunk in new if chunk not in self.known]
         cut = [chunk for chunk in new if chunk and not chunk[-1].isspace()]
