@@ -11,19 +11,20 @@ cohort row is collected.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import decimal_text, is_decimal_text
 from tessera.operators.grouping import first_reason
-from tessera.operators.sequence import number_in_order
 from tessera.session import scratch_path
 from tessera.sources.files import read_csv, write_csv
 from tessera.sources.tables import SCHEMAS, read_table
 from tessera.survival import kaplan_meier as km
-from tessera.survival.aft import AftModel, fit_loglogistic_aft, log_likelihood_at
+from tessera.survival.aft import AftModel, fit_loglogistic_aft
 from tessera.survival.concordance import concordance
 from tessera.survival.cox import CoxModel, fit_cox
 from tessera.survival.logrank import pairwise_logrank
@@ -253,16 +254,42 @@ def logrank_by_contract(spark: SparkSession, root: str) -> DataFrame:
 
 # --- Regression models ----------------------------------------------------------
 
-def cox_model(design: DataFrame) -> CoxModel:
-    return fit_cox(design, DURATION, EVENT, [name for name, _, _ in COX_COVARIATES])
+@contextmanager
+def survival_cells(raw: DataFrame) -> Iterator[DataFrame]:
+    """All that the churn models need to know of the raw export, read once.
+
+    One row per distinct (cohort, gender, tenure, churn, indicators) with
+    its number ``n`` of raw rows.  ``cohort`` tells the model cohort from
+    the other rows, which only their number describes.  The table is kept
+    until the block ends.
+    """
+    inside = cohort_filter()
+    sources = {name: indicator(src, level) for name, src, level in COX_COVARIATES + AFT_COVARIATES}
+    columns = {"gender": F.col("gender"), DURATION: F.col("tenure").cast("double"),
+               EVENT: (F.col("Churn") == "Yes").cast("double"), **sources}
+    cells = (raw.select(inside.alias("cohort"), *[F.when(inside, c).alias(name) for name, c in columns.items()])
+             .groupBy("cohort", *columns).agg(F.count(F.lit(1)).alias("n")).cache())
+    try:
+        yield cells
+    finally:
+        cells.unpersist()
+
+
+def _in_cohort(cells: DataFrame) -> DataFrame:
+    return cells.filter("cohort")
 
 
-def aft_model(design: DataFrame) -> AftModel:
-    return fit_loglogistic_aft(design, DURATION, EVENT, [name for name, _, _ in AFT_COVARIATES])
+def cox_model(cells: DataFrame) -> CoxModel:
+    return fit_cox(_in_cohort(cells), DURATION, EVENT, [name for name, _, _ in COX_COVARIATES], weight="n")
+
+
+def aft_model(cells: DataFrame) -> AftModel:
+    return fit_loglogistic_aft(_in_cohort(cells), DURATION, EVENT, [name for name, _, _ in AFT_COVARIATES], weight="n")
 
 
 def cox_fit(spark: SparkSession, root: str) -> DataFrame:
-    return cox_model(design_cox(spark, root)).summary(spark)
+    with survival_cells(raw_customers(spark, root)) as cells:
+        return cox_model(cells).summary(spark)
 
 
 def cox_hazard_ratios(spark: SparkSession, root: str) -> DataFrame:
@@ -282,26 +309,26 @@ def linear_risk(model: CoxModel, covariates: list[tuple[str, str, str]]) -> Colu
     return total
 
 
-def cox_concordance_of(design: DataFrame, model: CoxModel) -> DataFrame:
-    return concordance(design, DURATION, EVENT, linear_risk(model, COX_COVARIATES))
+def cox_concordance_of(cells: DataFrame, model: CoxModel) -> DataFrame:
+    return concordance(_in_cohort(cells), DURATION, EVENT, linear_risk(model, COX_COVARIATES), weight="n")
 
 
 def cox_concordance(spark: SparkSession, root: str) -> DataFrame:
-    design = design_cox(spark, root)
-    return cox_concordance_of(design, cox_model(design))
+    """How well the fitted Cox model orders the customers it was fitted on."""
+    with survival_cells(raw_customers(spark, root)) as cells:
+        found = cox_concordance_of(cells, cox_model(cells))
+        return spark.createDataFrame(found.collect(), found.schema)
 
 
 def aft_fit(spark: SparkSession, root: str) -> DataFrame:
-    return aft_model(design_aft(spark, root)).summary(spark)
-
-
-def aft_log_likelihood_of(design: DataFrame, model: AftModel) -> DataFrame:
-    return log_likelihood_at(design, DURATION, EVENT, [n for n, _, _ in AFT_COVARIATES], model)
+    with survival_cells(raw_customers(spark, root)) as cells:
+        return aft_model(cells).summary(spark)
 
 
 def aft_log_likelihood(spark: SparkSession, root: str) -> DataFrame:
-    design = design_aft(spark, root)
-    return aft_log_likelihood_of(design, aft_model(design))
+    """The log-likelihood that the AFT fit reached; it needs no scan of its own."""
+    with survival_cells(raw_customers(spark, root)) as cells:
+        return spark.createDataFrame([(aft_model(cells).log_likelihood,)], "log_likelihood double")
 
 
 def _customers(cohort: DataFrame, covariates: list[tuple[str, str, str]]) -> DataFrame:
@@ -312,57 +339,59 @@ def _customers(cohort: DataFrame, covariates: list[tuple[str, str, str]]) -> Dat
 
 def aft_predicted_median(spark: SparkSession, root: str) -> DataFrame:
     """Predicted median tenure (the model's alpha) per distinct cohort customer."""
-    cohort = churn_cohort(spark, root)
-    model = aft_model(design_frame(cohort, AFT_COVARIATES))
-    people = _customers(cohort, AFT_COVARIATES)
+    with survival_cells(raw_customers(spark, root)) as cells:
+        model = aft_model(cells)
+    people = _customers(churn_cohort(spark, root), AFT_COVARIATES)
     return people.select("customerID", model.median_expr(
         [F.col(n) for n, _, _ in AFT_COVARIATES]).alias("predicted_median"))
 
 
+def hazard_levels(cells: DataFrame, model: CoxModel) -> DataFrame:
+    """Partial hazard and its dense rank, highest first, per pattern of the Cox indicators.
+
+    There are at most two to the power of the number of indicators.
+    """
+    names = [name for name, _, _ in COX_COVARIATES]
+    hazard = F.exp(linear_risk(model, COX_COVARIATES)).alias("partial_hazard")
+    rank = F.dense_rank().over(Window.orderBy(F.desc("partial_hazard")))
+    found = _in_cohort(cells).select(*names).distinct().select(*names, hazard).withColumn("rank", rank)
+    return cells.sparkSession.createDataFrame(found.collect(), found.schema)
+
+
 def churn_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     """Cox partial hazard per distinct cohort customer and its dense rank, highest first.
 
-    The dense rank is the position of the hazard among the distinct hazard
-    values, numbered on the (small) table of distinct values and joined back.
+    Hazard and rank follow from the customer's indicators, so they are
+    looked up in a table of patterns and customers are never ordered.
     """
-    cohort = churn_cohort(spark, root)
-    model = cox_model(design_frame(cohort, COX_COVARIATES))
-    scored = _customers(cohort, COX_COVARIATES).select(
-        "customerID", F.exp(linear_risk(model, COX_COVARIATES)).alias("partial_hazard"))
-    levels = number_in_order(scored.select("partial_hazard").distinct(),
-                             [F.col("partial_hazard").desc()], "rank")
-    return scored.join(levels, "partial_hazard").select("customerID", "partial_hazard", "rank")
-
-
-def survival_report_of(raw: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Key metrics row and the tables behind it, from the raw export."""
-    spark = raw.sparkSession
-    cohort = silver_cohort(raw)
-    curve = km.event_table(cohort, DURATION, EVENT)
-    cox_design = design_frame(cohort, COX_COVARIATES)
-    aft_design = design_frame(cohort, AFT_COVARIATES)
-    # The two fits are independent: their small Newton-step jobs run side by side.
+    with survival_cells(raw_customers(spark, root)) as cells:
+        levels = hazard_levels(cells, cox_model(cells))
+    customers = _customers(churn_cohort(spark, root), COX_COVARIATES)
+    return (customers.join(F.broadcast(levels), [name for name, _, _ in COX_COVARIATES])
+            .select("customerID", "partial_hazard", "rank"))
+
+
+def fitted_models(cells: DataFrame) -> tuple[CoxModel, AftModel]:
+    """Both regressions.  Their many small jobs run side by side."""
+    cells.count()  # fills the table once, before both read it
     with ThreadPoolExecutor(max_workers=2) as pool:
-        cox_future = pool.submit(cox_model, cox_design)
-        aft_future = pool.submit(aft_model, aft_design)
-        cox, aft = cox_future.result(), aft_future.result()
-    tables = {
-        "km_curve": km.curve_columns(curve, survival_name="Population", with_censored=True),
-        "logrank_pairwise": pairwise_logrank(cohort, "gender", DURATION, EVENT),
-        "cox_fit": cox.summary(spark),
-        "aft_fit": aft.summary(spark),
-    }
-    counts = raw.agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(cohort_filter()).alias("cohort_rows"))
-    metrics = (counts.select(
-        "raw_rows", "cohort_rows",
-        km.medians(curve).scalar().alias("km_median"),
-        cox_concordance_of(cox_design, cox).select("concordance").scalar().alias("cox_concordance"),
-        aft_log_likelihood_of(aft_design, aft).select("log_likelihood").scalar().alias("aft_log_likelihood")))
-    return metrics, tables
+        cox, aft = pool.submit(cox_model, cells), pool.submit(aft_model, cells)
+        return cox.result(), aft.result()
+
+
+def key_metrics(cells: DataFrame, cox: CoxModel, aft: AftModel) -> DataFrame:
+    """The row of key metrics, all of it from the cells and the fitted models."""
+    curve = km.event_table(_in_cohort(cells), DURATION, EVENT, weight="n")
+    row = cells.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("cohort"), F.col("n"))), F.lit(0))).first()
+    return cells.sparkSession.createDataFrame(
+        [(*row, km.medians(curve).first()[0], cox_concordance_of(cells, cox).first()["concordance"], aft.log_likelihood)],
+        "raw_rows long, cohort_rows long, km_median double, cox_concordance double, aft_log_likelihood double")
 
 
 def churn_survival_report(spark: SparkSession, root: str) -> DataFrame:
-    return survival_report_of(raw_customers(spark, root))[0]
+    """Key metrics of the churn job; the raw export is read once."""
+    with survival_cells(raw_customers(spark, root)) as cells:
+        return key_metrics(cells, *fitted_models(cells))
 
 
 def run_churn_job(spark: SparkSession, input_path: str, output_dir: str, csv_input: bool = False) -> DataFrame:
@@ -372,18 +401,27 @@ def run_churn_job(spark: SparkSession, input_path: str, output_dir: str, csv_inp
     ``csv_input``, else the Parquet folder holding ``telco_customers``),
     writes the silver cohort, the quarantined rows with their reason, the
     curve, the gender log-rank tests, both model summaries and the
-    key-metrics row, and returns the metrics.
+    key-metrics row, and returns the metrics.  Nothing is replaced unless
+    both models could be fitted.
     """
     schema = SCHEMAS["telco_customers"]
     raw = read_csv(spark, input_path, schema) if csv_input else raw_customers(spark, input_path)
-    out = output_dir.rstrip("/")
-    silver_cohort(raw).write.mode("overwrite").parquet(f"{out}/silver")
-    quarantine(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
-    metrics, tables = survival_report_of(raw)
-    for name, table in tables.items():
-        table.write.mode("overwrite").parquet(f"{out}/{name}")
-    metrics.write.mode("overwrite").parquet(f"{out}/key_metrics")
-    return spark.read.parquet(f"{out}/key_metrics")
+    with survival_cells(raw) as cells:
+        cox, aft = fitted_models(cells)
+        subjects = _in_cohort(cells)
+        tables = {
+            "silver": silver_cohort(raw),
+            "quarantine": quarantine(raw),
+            "km_curve": km.curve_columns(km.event_table(subjects, DURATION, EVENT, weight="n"),
+                                         survival_name="Population", with_censored=True),
+            "logrank_pairwise": pairwise_logrank(subjects, "gender", DURATION, EVENT, weight="n"),
+            "cox_fit": cox.summary(spark),
+            "aft_fit": aft.summary(spark),
+            "key_metrics": key_metrics(cells, cox, aft),
+        }
+        for name, table in tables.items():
+            table.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{name}")
+    return spark.read.parquet(f"{output_dir.rstrip('/')}/key_metrics")
 
 
 def csv_round_trip(cohort: DataFrame, folder: str) -> DataFrame:

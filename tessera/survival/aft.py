@@ -111,14 +111,15 @@ def _step_sums(table: DataFrame, theta: np.ndarray, p: int) -> tuple[float, np.n
 
 
 def fit_loglogistic_aft(design: DataFrame, duration: str, event: str, covariates: list[str],
-                        max_iter: int = 100, tol: float = 1e-10) -> AftModel:
+                        max_iter: int = 100, tol: float = 1e-10, weight: str | None = None) -> AftModel:
     """Fit the log-logistic AFT model by maximum likelihood.
 
+    A row counts as many equal subjects as its column ``weight`` says.
     Raises ``FitError`` on a non-positive duration, no events, a constant
     covariate or no convergence.
     """
     p = len(covariates)
-    collapsed = cached_cells(cells(design, duration, event, covariates))
+    collapsed = cached_cells(cells(design, duration, event, covariates, weight))
     try:
         facts = frame_facts(collapsed, covariates)
         if not facts.min_duration > 0:

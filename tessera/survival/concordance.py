@@ -27,13 +27,18 @@ from pyspark.sql import functions as F
 
 from tessera.operators.running import Running, running
 from tessera.operators.sequence import number_in_order
+from tessera.survival.design import rows_of
 
 
-def concordance(subjects: DataFrame, duration: str, event: str, risk: Column) -> DataFrame:
-    """One row: concordant, tied_risk, comparable and the concordance index."""
-    points = (subjects.select(F.col(duration).cast("double").alias("t"),
-                              F.col(event).cast("double").alias("e"), risk.alias("risk"))
-              .groupBy("t", "e", "risk").agg(F.count(F.lit(1)).alias("m")))
+def concordance(subjects: DataFrame, duration: str, event: str, risk: Column,
+                weight: str | None = None) -> DataFrame:
+    """One row: concordant, tied_risk, comparable and the concordance index.
+
+    A row counts as many equal subjects as its column ``weight`` says.
+    """
+    points = (subjects.groupBy(F.col(duration).cast("double").alias("t"),
+                               F.col(event).cast("double").alias("e"), risk.alias("risk"))
+              .agg(rows_of(weight).cast("long").alias("m")))
     classes = points.select("risk").distinct()
     ranked = number_in_order(classes, [F.col("risk").asc()], "_k")
     n_classes = ranked.count()

@@ -28,10 +28,10 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.stats import py_neg_log2, py_normal_two_sided_p
+from tessera.functions.stats import chi2_1_upper_tail, neg_log2, py_neg_log2, py_normal_two_sided_p
 from tessera.operators.running import SINGLE_TASK_ROWS, Running, running
 from tessera.survival.design import FitError, cached_cells, cells, frame_facts, newton_step, upper_pairs
 
@@ -79,8 +79,16 @@ def _prepare(table: DataFrame, means: list[float]) -> DataFrame:
     return cached_cells(centred)
 
 
-def _step_sums(table: DataFrame, beta: np.ndarray, two_level: bool = False) -> tuple[float, np.ndarray, np.ndarray]:
-    """Log-likelihood, gradient and information at ``beta`` in one Spark job.
+_FIRST = "CASE WHEN _c = 0 THEN {} ELSE 0D END"
+
+
+def _gradient_term(j: int) -> str:
+    """What a row of ``_tie_sums`` adds to the gradient of covariate ``j``."""
+    return f"({_FIRST.format(f'sx{j}')} - (R1_{j} * f.Sa - E1_{j} * f.Sb))"
+
+
+def _tie_sums(table: DataFrame, beta: np.ndarray, two_level: bool = False) -> DataFrame:
+    """Sums per event time, and per chunk ``_c`` of its ties, at ``beta``.
 
     Expressions are written as SQL text so that each costs one call into
     the JVM however many terms it has.
@@ -114,10 +122,16 @@ def _step_sums(table: DataFrame, beta: np.ndarray, two_level: bool = False) -> t
         "'T0', acc.T0 + 1D / pow(R0 - (l / d) * E0, 2), "
         "'T1', acc.T1 + (l / d) / pow(R0 - (l / d) * E0, 2), "
         "'T2', acc.T2 + pow(l / d, 2) / pow(R0 - (l / d) * E0, 2))) AS f")
-    folded = chunked.selectExpr("*", fold)
-    first = "CASE WHEN _c = 0 THEN {} ELSE 0D END"
-    terms = [f"sum({first.format('seta')} - f.L) AS ll"]
-    terms += [f"sum({first.format(f'sx{j}')} - (R1_{j} * f.Sa - E1_{j} * f.Sb)) AS g{j}" for j in range(p)]
+    return chunked.selectExpr("*", fold)
+
+
+def _step_sums(table: DataFrame, beta: np.ndarray, two_level: bool = False) -> tuple[float, np.ndarray, np.ndarray]:
+    """Log-likelihood, gradient and information at ``beta`` in one Spark job."""
+    p = len(beta)
+    pairs = upper_pairs(p)
+    folded = _tie_sums(table, beta, two_level)
+    terms = [f"sum({_FIRST.format('seta')} - f.L) AS ll"]
+    terms += [f"sum({_gradient_term(j)}) AS g{j}" for j in range(p)]
     for j, k in pairs:
         terms.append(
             f"sum(R2_{j}_{k} * f.Sa - E2_{j}_{k} * f.Sb - (R1_{j} * R1_{k} * f.T0 "
@@ -132,13 +146,14 @@ def _step_sums(table: DataFrame, beta: np.ndarray, two_level: bool = False) -> t
 
 
 def fit_cox(design: DataFrame, duration: str, event: str, covariates: list[str],
-            max_iter: int = 50, tol: float = 1e-10) -> CoxModel:
+            max_iter: int = 50, tol: float = 1e-10, weight: str | None = None) -> CoxModel:
     """Fit the Cox model on ``design`` (no intercept, no penalty, Efron ties).
 
+    A row counts as many equal subjects as its column ``weight`` says.
     Raises ``FitError`` when there is no event, a covariate is constant, the
     likelihood has no single maximum, or Newton's method does not converge in ``max_iter`` steps.
     """
-    collapsed = cached_cells(cells(design, duration, event, covariates))
+    collapsed = cached_cells(cells(design, duration, event, covariates, weight))
     try:
         facts = frame_facts(collapsed, covariates)
         table = _prepare(collapsed, facts.means)
@@ -168,3 +183,48 @@ def fit_cox(design: DataFrame, duration: str, event: str, covariates: list[str],
         raise FitError(f"Cox fit did not converge in {max_iter} steps")
     finally:
         table.unpersist()
+
+
+def proportionality_test(design: DataFrame, duration: str, event: str, model: CoxModel,
+                         weight: str | None = None) -> DataFrame:
+    """Score test per covariate that its hazard ratio is the same at all times.
+
+    Each event time adds a vector to the gradient; the vectors sum to zero
+    at the optimum, and a trend of theirs over time speaks for a hazard
+    ratio that changes.  (covariate, test_statistic, p, neg_log2_p), the
+    statistic being chi-square with one degree of freedom.  Raises
+    ``FitError`` when all events share one time.
+    """
+    table = cells(design, duration, event, model.covariates, weight)
+    centred = table.select("t", "e", "w", *[F.col(f"x{j}").alias(f"c{j}") for j in range(len(model.coef))])
+    times = centred.groupBy("t").agg(F.sum(F.col("w") * F.col("e")).alias("d"))
+    total, mean, spread = times.agg(
+        F.sum("d"), F.sum(F.col("d") * F.col("t")) / F.sum("d"), F.var_pop(F.when(F.col("d") > 0, F.col("t")))).first()
+    if not spread:
+        raise FitError("all events share one time")
+    drift = [f"sum((t - {mean!r}) * {_gradient_term(j)}) AS a{j}" for j in range(len(model.coef))]
+    row = _tie_sums(centred, model.coef).agg(F.expr(f"sum({_FIRST.format('d')} * pow(t - {mean!r}, 2)) AS s"),
+                                             *[F.expr(term) for term in drift]).first()
+    turned = model.covariance @ np.array(row[1:], float)
+    statistics = total * turned ** 2 / (np.diag(model.covariance) * row["s"])
+    found = design.sparkSession.createDataFrame(
+        [(name, float(value)) for name, value in zip(model.covariates, statistics)], "covariate string, test_statistic double")
+    found = found.withColumn("p", chi2_1_upper_tail(F.col("test_statistic")))
+    return found.withColumn("neg_log2_p", neg_log2(F.col("p")))
+
+
+def cumulative_hazard(design: DataFrame, duration: str, event: str, hazard: Column, times: DataFrame,
+                      weight: str | None = None) -> DataFrame:
+    """(time, hazard): the baseline hazard summed up to each of ``times`` (time).
+
+    At an event time it grows by the events there over the summed partial
+    ``hazard`` of the subjects still at risk; it is 0 before the first event.
+    """
+    w = F.lit(1) if weight is None else F.col(weight)
+    sums = (design.groupBy(F.col(duration).cast("double").alias("time"))
+            .agg(F.sum(w * F.col(event)).cast("double").alias("d"), F.sum(w * hazard).alias("r")))
+    at_risk = running(sums, ["time"], [Running("risk", F.col("r"))], descending=True)
+    growth = at_risk.select("time", F.when(F.col("d") > 0, F.col("d") / F.col("risk")).otherwise(0.0).alias("growth"))
+    asked = times.select(F.col("time").cast("double")).distinct()
+    steps = (growth.unionByName(asked.withColumn("growth", F.lit(0.0))).groupBy("time").agg(F.sum("growth").alias("growth")))
+    return running(steps, ["time"], [Running("hazard", F.col("growth"))]).select("time", "hazard")

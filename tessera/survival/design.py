@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -52,12 +52,20 @@ def frame_facts(cell_table: DataFrame, covariates: list[str]) -> FrameFacts:
     return FrameFacts(n, events, [float(row[f"m{i}"]) for i in range(len(covariates))], float(row["tmin"]))
 
 
-def cells(df: DataFrame, duration: str, event: str, covariates: list[str]) -> DataFrame:
+def rows_of(weight: str | None) -> Column:
+    """How many subjects a group of rows stands for.
+
+    Rows that were collapsed before carry their number of subjects in the
+    column ``weight``; otherwise each row is one subject.
+    """
+    return F.count(F.lit(1)) if weight is None else F.sum(weight)
+
+
+def cells(df: DataFrame, duration: str, event: str, covariates: list[str], weight: str | None = None) -> DataFrame:
     """(t, e, x0..x{p-1}, w): rows collapsed to distinct values with a count."""
     cols = [F.col(duration).cast("double").alias("t"), F.col(event).cast("double").alias("e")]
     cols += [F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(covariates)]
-    names = ["t", "e"] + [f"x{i}" for i in range(len(covariates))]
-    return df.select(*cols).groupBy(*names).agg(F.count(F.lit(1)).cast("double").alias("w"))
+    return df.groupBy(*cols).agg(rows_of(weight).cast("double").alias("w"))
 
 
 def cached_cells(table: DataFrame, single_task_rows: int = 2_000_000) -> DataFrame:

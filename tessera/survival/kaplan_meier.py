@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.running import SINGLE_TASK_ROWS, Running, running
+from tessera.survival.design import rows_of
 
 # Two-sided 95% normal quantile used for the band.
 Z_95 = 1.959964
@@ -24,17 +25,19 @@ MEDIAN_SLACK = 1e-12
 
 
 def event_table(subjects: DataFrame, duration: str, event: str, groups: list[str] | None = None,
-                two_level: bool | None = None) -> DataFrame:
+                two_level: bool | None = None, weight: str | None = None) -> DataFrame:
     """(groups..., time, at_risk, events, censored, survival) per distinct time.
 
-    ``event`` is 1 for an event and 0 for censoring.  Time 0 is added to a
-    group that has no subject at time 0, with no events and survival 1.
+    ``event`` is 1 for an event and 0 for censoring; a row counts as many
+    equal subjects as its column ``weight`` says.  Time 0 is added to a group that has no subject at time 0, with no events and survival 1.
     Running values use ``operators.running`` (one window when the table of
     distinct times is small, a two-level scan otherwise).
     """
     groups = groups or []
+    happened = F.col(event).cast("long")
     counts = (subjects.groupBy(*groups, F.col(duration).cast("double").alias("time"))
-              .agg(F.count(F.lit(1)).alias("_m"), F.sum(F.col(event).cast("long")).alias("events")))
+              .agg(rows_of(weight).cast("long").alias("_m"),
+                   F.sum(happened if weight is None else happened * F.col(weight)).cast("long").alias("events")))
     starts = (counts.groupBy(*groups).agg(F.max(F.col("time") == 0.0).alias("_has0"))
               .filter(~F.col("_has0"))
               .select(*groups, F.lit(0.0).alias("time"), F.lit(0).cast("long").alias("_m"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.stats import chi2_1_upper_tail, neg_log2
 from tessera.operators.running import Running, running
+from tessera.survival.design import rows_of
 
 
 def group_pairs(groups: DataFrame, group: str) -> DataFrame:
@@ -39,14 +40,18 @@ def group_pairs(groups: DataFrame, group: str) -> DataFrame:
             .filter(F.col("group_a") < F.col("group_b")))
 
 
-def pairwise_logrank(subjects: DataFrame, group: str, duration: str, event: str) -> DataFrame:
+def pairwise_logrank(subjects: DataFrame, group: str, duration: str, event: str,
+                     weight: str | None = None) -> DataFrame:
     """(group_a, group_b, test_statistic, p, neg_log2_p) for every pair of groups.
 
-    Subjects with a NULL group are left out.
+    Subjects with a NULL group are left out.  A row counts as many equal
+    subjects as its column ``weight`` says.
     """
     kept = subjects.filter(F.col(group).isNotNull())
+    happened = F.col(event).cast("long")
     cells = (kept.groupBy(F.col(group).alias("_grp"), F.col(duration).cast("double").alias("time"))
-             .agg(F.count(F.lit(1)).alias("_m"), F.sum(F.col(event).cast("long")).alias("_d")))
+             .agg(rows_of(weight).cast("long").alias("_m"),
+                  F.sum(happened if weight is None else happened * F.col(weight)).cast("long").alias("_d")))
     pairs = group_pairs(cells.select(F.col("_grp")), "_grp")
     members = pairs.select("group_a", "group_b", F.explode(F.array("group_a", "group_b")).alias("_grp"))
     in_a = F.col("_grp") == F.col("group_a")

@@ -184,8 +184,8 @@ def test_fits_refuse_frames_without_an_optimum(spark, fit):
 
 
 def test_churn_fits_converge(spark, tables):
-    design = churn.design_cox(spark, f"{tables}/sf0.01")
-    model = churn.cox_model(design)
+    with churn.survival_cells(churn.raw_customers(spark, f"{tables}/sf0.01")) as cells:
+        model = churn.cox_model(cells)
     assert np.max(np.abs(model.gradient)) / model.rows < 1e-6
     ratios = churn.cox_hazard_ratios(spark, f"{tables}/sf0.01").collect()
     assert [r.position for r in sorted(ratios, key=lambda r: r.position)] == [1, 2, 3, 4]
@@ -245,3 +245,22 @@ def test_logrank_by_payment_method_covers_every_pair(spark, tables):
     assert sorted((r.group_a, r.group_b) for r in rows) == [
         (a, b) for i, a in enumerate(methods) for b in methods[i + 1:]]
     assert all(r.test_statistic >= 0 and 0 <= r.p <= 1 for r in rows)
+
+
+def test_weighted_rows_count_as_equal_subjects(spark):
+    rng = np.random.default_rng(12)
+    rows = [(float(rng.integers(1, 12)), int(rng.random() < 0.6), str(rng.integers(0, 2)), float(rng.integers(0, 2)),
+             int(rng.integers(1, 5))) for _ in range(150)]
+    grouped = spark.createDataFrame(rows, "t double, e int, g string, x double, n long")
+    single = grouped.selectExpr("t", "e", "g", "x", "explode(sequence(1L, n)) AS copy")
+    for fit in (cox.fit_cox, aft.fit_loglogistic_aft):
+        plain, weighted = fit(single, "t", "e", ["x"]), fit(grouped, "t", "e", ["x"], weight="n")
+        assert weighted.rows == plain.rows and weighted.log_likelihood == pytest.approx(plain.log_likelihood, rel=1e-12)
+    ll = aft.log_likelihood_at(single, "t", "e", ["x"], weighted).first()[0]
+    assert ll == pytest.approx(weighted.log_likelihood, rel=1e-9)
+    for one, many in ((concordance.concordance(single, "t", "e", F.col("x")),
+                       concordance.concordance(grouped, "t", "e", F.col("x"), weight="n")),
+                      (km.event_table(single, "t", "e", ["g"]), km.event_table(grouped, "t", "e", ["g"], weight="n")),
+                      (logrank.pairwise_logrank(single, "g", "t", "e"),
+                       logrank.pairwise_logrank(grouped, "g", "t", "e", weight="n"))):
+        assert sorted(map(repr, one.collect())) == sorted(map(repr, many.collect()))
