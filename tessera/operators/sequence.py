@@ -2,23 +2,14 @@
 
 ``number_in_storage_order`` numbers the rows of a Parquet scan that pass a
 predicate 0, 1, 2, ... in storage order (files by name, rows in file order),
-like an RDD ``zipWithIndex`` after a ``filter``.  When few rows are dropped
-(header lines, say) the dropped positions of each file are broadcast and
-every id is arithmetic plus a binary search.  Otherwise the block method
-applies:
-
-1. Every row carries its file and its position in the file
-   (``_metadata.row_index``).  Positions are cut into blocks of
-   ``block_rows``.
-2. One small aggregate counts kept and dropped rows per (file, block) and a
-   running sum over that table (one row per block) gives each block's first
-   id.
-   The offsets table is broadcast when it has at most
-   ``MAX_BROADCAST_BLOCKS`` rows (checked), else joined by a shuffle.
-3. In a block with no dropped row, a row's id is its block offset plus its
-   position inside the block: pure arithmetic, no shuffle.  Only blocks that
-   contain dropped rows shuffle, by (file, block), and number their kept rows
-   with ``row_number``; each such window holds at most ``block_rows`` rows.
+like an RDD ``zipWithIndex`` after a ``filter``.  Every row carries its file
+and its position in it (``_metadata.row_index``), and positions are cut into
+blocks.  One small aggregate finds each block's kept rows and the positions
+of its dropped ones; a running sum over the blocks gives their first ids.  A
+kept row's id is then its block's first id, plus its position in the block,
+less the dropped rows before it (a binary search in the JVM): two scans,
+however many rows are dropped, and no shuffle of rows as long as the table of
+blocks is small enough to send to every task.
 
 ``number_in_order`` gives 1-based positions in a total order.  Small inputs
 use one window; large ones are sorted once (range partitioned), written with
@@ -31,11 +22,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.lookup import measured_side
 from tessera.session import checkpoint_root
 
-DEFAULT_BLOCK_ROWS = 1 << 20
-# Largest offsets table (one row per block) that is broadcast to every task.
-MAX_BROADCAST_BLOCKS = 2_000_000
+BLOCK_ROWS = 1 << 20
 
 
 def with_storage_position(df: DataFrame) -> DataFrame:
@@ -67,60 +57,30 @@ def count_below(sorted_values: str, value: str) -> F.Column:
 
 
 def number_in_storage_order(df: DataFrame, keep: Column, id_col: str = "row_id",
-                            max_inline_drops: int = 1_000_000,
-                            block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                            block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Keep rows where ``keep`` is true and number them in storage order.
 
     ``df`` must come straight from a Parquet scan so that each row still
     knows its file and position, or carry ``_file`` and ``_pos`` itself.
     The result has ``df``'s columns plus ``id_col`` (bigint, 0-based, no
     gaps).
-
-    When at most ``max_inline_drops`` rows are dropped (checked on a small
-    per-file aggregate), each file's sorted dropped positions are broadcast
-    and a kept row's id is ``file offset + position - dropped rows before
-    it``: three scans, no shuffle of rows.  With more dropped rows the
-    block method below is used.
     """
     cols = [c for c in df.columns if c not in ("_file", "_pos")]
-    base = with_storage_position(df).withColumn("_keep", F.coalesce(keep, F.lit(False)))
-    per_file = (base.groupBy("_file")
-                .agg(F.count_if("_keep").alias("_kept"), F.count_if(~F.col("_keep")).alias("_dropped"))
-                .cache())
-    totals = per_file.agg(F.count(F.lit(1)).alias("files"), F.sum("_dropped").alias("dropped")).first()
-    if (totals["dropped"] or 0) > max_inline_drops or totals["files"] > MAX_BROADCAST_BLOCKS:
-        return _number_by_blocks(base, cols, id_col, block_rows)
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per file, plus the dropped positions (at most max_inline_drops).
-    offsets = per_file.select("_file", F.coalesce(F.sum("_kept").over(before), F.lit(0)).alias("_offset"))
-    gaps = (base.filter(~F.col("_keep")).groupBy("_file")
-            .agg(F.sort_array(F.collect_list("_pos")).alias("_gaps")))
-    table = offsets.join(gaps, "_file", "left")
-    kept = base.filter("_keep").join(F.broadcast(table), "_file")
-    row_id = F.col("_offset") + F.col("_pos") - count_below("_gaps", "_pos")
-    return kept.select(*cols, row_id.cast("long").alias(id_col))
-
-
-def _number_by_blocks(base: DataFrame, cols: list[str], id_col: str, block_rows: int) -> DataFrame:
-    """Block method for inputs with many dropped rows (see the module notes)."""
-    base = base.withColumn("_block", F.floor(F.col("_pos") / F.lit(block_rows)))
-    stats = (base.groupBy("_file", "_block")
-             .agg(F.count_if("_keep").alias("_kept"),
-                  F.count_if(~F.col("_keep")).alias("_dropped")))
-    # One row per block of ``block_rows`` rows: the table that the offsets
-    # window sorts is the data size divided by the block size.
+    base = (with_storage_position(df).withColumn("_keep", F.coalesce(keep, F.lit(False)))
+            .withColumn("_block", F.expr(f"_pos DIV {block_rows}")))
+    blocks = (base.groupBy("_file", "_block")
+              .agg(F.count_if("_keep").alias("_kept"),
+                   F.sort_array(F.collect_list(F.when(~F.col("_keep"), F.col("_pos")))).alias("_gaps")))
+    # One row per block: the table that this window sorts is the data size
+    # divided by the block size.
     before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.select("_file", "_block", "_dropped",
-                           F.coalesce(F.sum("_kept").over(before), F.lit(0)).alias("_offset"))
-    offsets = offsets.cache()
-    small = offsets.count() <= MAX_BROADCAST_BLOCKS
-    kept = base.filter("_keep").join(F.broadcast(offsets) if small else offsets, ["_file", "_block"])
-    clean = (kept.filter(F.col("_dropped") == 0)
-             .withColumn(id_col, F.col("_offset") + F.col("_pos") - F.col("_block") * F.lit(block_rows)))
-    in_block = Window.partitionBy("_file", "_block").orderBy("_pos")
-    gapped = (kept.filter(F.col("_dropped") > 0)
-              .withColumn(id_col, F.col("_offset") + F.row_number().over(in_block) - 1))
-    return clean.select(*cols, id_col).unionByName(gapped.select(*cols, id_col))
+    offsets = blocks.select("_file", "_block", "_gaps",
+                            F.coalesce(F.sum("_kept").over(before), F.lit(0)).alias("_offset"))
+    offsets = measured_side(offsets, 64 + F.length("_file") + 8 * F.size("_gaps"))
+    kept = base.filter("_keep").join(offsets, ["_file", "_block"])
+    gaps = F.when(F.size("_gaps") == 0, 0).otherwise(count_below("_gaps", "_pos"))
+    row_id = F.col("_offset") + F.col("_pos") - F.col("_block") * F.lit(block_rows) - gaps
+    return kept.select(*cols, row_id.cast("long").alias(id_col))
 
 
 def number_in_order(df: DataFrame, order: list[Column], position_col: str = "position",

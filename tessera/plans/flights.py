@@ -12,10 +12,13 @@ trimming, so ``' ATL'``, ``'atl'`` and ``'"ATL"'`` are not the pinned key.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import field
+from tessera.operators.grouping import Key, group_first
 from tessera.operators.placement import partition_audit, place_by_id, round_robin_or_pinned
 from tessera.operators.sequence import number_in_storage_order
 from tessera.sources.files import read_positioned_lines
@@ -31,15 +34,15 @@ def first_line(spark: SparkSession, root: str, text: bool = False) -> str | None
     """The input's first line: line 0 of the first file by name that has rows.
 
     ``text`` reads ``root`` as raw text files instead of the Parquet table.
+    Files are opened one after another until one has a row, of which only
+    that row is read.
     """
-    if text:
-        files = sorted(spark.read.text(root).inputFiles())
-        row = spark.read.text(files[0]).first() if files else None
-        return None if row is None else row[0]
-    # Files without rows have no first line and drop out by themselves.
-    return (spark.read.parquet(table_path(root, "departure_lines"))
-            .where(F.col("_metadata.row_index") == 0)
-            .agg(F.min_by("value", F.col("_metadata.file_path"))).first()[0])
+    read, location = (spark.read.text, root) if text else (spark.read.parquet, table_path(root, "departure_lines"))
+    for path in map(unquote, sorted(read(location).inputFiles())):
+        row = read(path).first()
+        if row is not None:
+            return row["value"]
+    return None
 
 
 def raw_lines(spark: SparkSession, root: str, text: bool = False) -> DataFrame:
@@ -93,14 +96,14 @@ def placement_preview(placed: DataFrame, rows: int = 5) -> DataFrame:
             .orderBy("_pid", "row_id").limit(rows).drop("_pid"))
 
 
-def line_quarantine(spark: SparkSession, root: str, text: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Split kept lines into (good typed rows, bad rows with a reason).
+def _checked(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``lines`` into (rows with typed fields, rows with a reason).
 
     A line must have exactly five fields: an eight-digit date, integer delay
     and distance (optional leading minus) and two three-letter upper-case
-    airport codes.  The first broken rule is the reason.
+    airport codes.  The first broken rule is the reason.  Columns other than
+    ``value`` stay.
     """
-    lines = kept_lines(spark, root, text).withColumn("_f", F.split("value", ",", -1))
     parts = F.col("_f")
     code = r"^[A-Z]{3}\z"
     number = r"^-?[0-9]+\z"
@@ -109,11 +112,12 @@ def line_quarantine(spark: SparkSession, root: str, text: bool = False) -> tuple
               .when(~(parts[1].rlike(number) & parts[2].rlike(number)), "number")
               .when(~parts[3].rlike(code), "origin")
               .when(~parts[4].rlike(code), "destination"))
-    checked = lines.withColumn("reason", reason)
-    bad = checked.filter(F.col("reason").isNotNull()).select("row_id", "value", "reason")
+    checked = lines.withColumn("_f", F.split("value", ",", -1)).withColumn("reason", reason)
+    others = [c for c in lines.columns if c not in ("value", "origin")]
+    bad = checked.filter(F.col("reason").isNotNull()).select(*others, "value", "reason")
     # A number too long for 64 bits is well formed, but has no value here: NULL.
     good = checked.filter(F.col("reason").isNull()).select(
-        "row_id",
+        *others,
         parts[0].alias("date"),
         parts[1].try_cast("long").alias("delay"),
         parts[2].try_cast("long").alias("distance"),
@@ -122,6 +126,11 @@ def line_quarantine(spark: SparkSession, root: str, text: bool = False) -> tuple
     return good, bad
 
 
+def line_quarantine(spark: SparkSession, root: str, text: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Split kept lines into (good typed rows, bad rows with a reason), each with its ``row_id``."""
+    return _checked(kept_lines(spark, root, text))
+
+
 def bad_lines(spark: SparkSession, root: str) -> DataFrame:
     return line_quarantine(spark, root)[1]
 
@@ -236,7 +245,8 @@ def delay_by_origin(spark: SparkSession, root: str, late_minutes: int = 15) -> D
     Lines, mean and largest delay, mean distance, and the share of lines
     delayed by more than ``late_minutes`` minutes.
     """
-    good, _ = line_quarantine(spark, root)
+    header = first_line(spark, root)
+    good, _ = _checked(raw_lines(spark, root).filter(not_header(header)))
     return (good.groupBy("origin")
             .agg(F.count(F.lit(1)).alias("lines"), F.avg("delay").alias("avg_delay"),
                  F.max("delay").alias("max_delay"), F.avg("distance").alias("avg_distance"),
@@ -249,3 +259,34 @@ DELAY_BY_ORIGIN_SQL = LINE_QUARANTINE_SQL.replace(
        max(CAST(f[2] AS BIGINT)) AS max_delay, avg(CAST(f[3] AS BIGINT)) AS avg_distance,
        avg(CASE WHEN CAST(f[2] AS BIGINT) > 15 THEN 1.0 ELSE 0.0 END) AS late_share
 FROM r JOIN p USING (row_id) WHERE reason IS NULL GROUP BY f[4]""")
+
+
+def airport_peak_hour(spark: SparkSession, root: str, minutes: int = 60) -> DataFrame:
+    """The busiest ``minutes`` of each origin, and how late flights left in them.
+
+    Lines are first counted per minute, so a day of one airport is a sliding
+    sum over at most 1,440 rows.  Every minute with a departure opens a
+    period, which ends at midnight at the latest; the earliest of equally
+    busy ones counts.
+    """
+    good, _ = _checked(raw_lines(spark, root).filter(not_header(first_line(spark, root))))
+    hour, minute = F.substring("date", 5, 2).cast("int"), F.substring("date", 7, 2).cast("int")
+    counts = (good.where((hour < 24) & (minute < 60)).groupBy("origin", "date")
+              .agg(F.count(F.lit(1)).alias("n"), F.count("delay").alias("known"), F.sum("delay").alias("delay")))
+    ahead = (Window.partitionBy("origin", F.substring("date", 1, 4)).orderBy(hour * 60 + minute)
+             .rangeBetween(0, minutes - 1))
+    periods = counts.select("origin", "date", *[F.sum(c).over(ahead).alias(c) for c in ("n", "known", "delay")])
+    peak = group_first(periods, ["origin"], [Key(F.col("n"), descending=True), Key(F.col("date"))],
+                       {c: F.col(c) for c in ("date", "n", "known", "delay")})
+    return peak.select("origin", F.col("date").alias("peak_start"), F.col("n").alias("departures"),
+                       F.try_divide("delay", "known").alias("mean_delay"))
+
+
+AIRPORT_PEAK_HOUR_SQL = LINE_QUARANTINE_SQL.replace("SELECT row_id, value, reason FROM r WHERE reason IS NOT NULL", """,
+g AS (SELECT f[4] AS origin, f[1] AS start, f[1][1:4] AS day, CAST(f[1][5:6] AS INT) * 60 + CAST(f[1][7:8] AS INT) AS minute_of_day,
+             CAST(f[2] AS BIGINT) AS delay
+      FROM r JOIN p USING (row_id) WHERE reason IS NULL AND f[1][5:6] < '24' AND f[1][7:8] < '60'),
+w AS (SELECT DISTINCT origin, start, count(*) OVER h AS n, avg(delay) OVER h AS mean_delay FROM g
+      WINDOW h AS (PARTITION BY origin, day ORDER BY minute_of_day RANGE BETWEEN CURRENT ROW AND 59 FOLLOWING))
+SELECT origin, start AS peak_start, n::BIGINT AS departures, mean_delay FROM w
+QUALIFY row_number() OVER (PARTITION BY origin ORDER BY n DESC, start) = 1""")

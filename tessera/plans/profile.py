@@ -1,43 +1,55 @@
 """Data profile of the raw inputs: one row per table and column.
 
-For each table one aggregation pass computes the row count and, per
-column, the NULL count and the exact number of distinct non-NULL values.
-Spark plans the several exact distinct counts as one expanded aggregate
-(one shuffle per table), not one job per column.
+Every table is turned into narrow (column, value) pairs, which are counted by
+pair and then by column.  Pairs are combined before they are shuffled, so a
+column with few values costs next to nothing and a frequent value never
+gathers in one task.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.sources.tables import RAW_TABLES, SCHEMAS, read_table
 
 
-def profile_table(df: DataFrame, table_name: str) -> DataFrame:
+def _as_text(field: T.StructField) -> Column:
+    """Text that is equal exactly for equal values of the column."""
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        value = value + F.lit(0.0)  # -0.0 and 0.0 are equal
+    elif isinstance(field.dataType, T.TimestampType):
+        value = F.unix_micros(value)  # local times repeat when clocks go back
+    return value.cast("string")
+
+
+def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, column_name, position, data_type, rows, nulls, distinct_values)."""
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"_z{i}"))
-        aggs.append(F.count_distinct(F.col(f.name)).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    stacked = ", ".join(
-        f"'{f.name}', {i + 1}, '{f.dataType.simpleString()}', _z{i}, _d{i}" for i, f in enumerate(fields))
-    return wide.select(
-        F.lit(table_name).alias("table_name"),
-        F.expr(f"stack({len(fields)}, {stacked}) AS (column_name, position, data_type, nulls, distinct_values)"),
-        F.col("_rows").alias("rows"),
-    ).select("table_name", "column_name", F.col("position").cast("int"), "data_type", "rows",
-             F.col("nulls").cast("long"), F.col("distinct_values").cast("long"))
+    described, pairs = [], []
+    for name, df in tables.items():
+        fields = df.schema.fields
+        described += [(name, f.name, i + 1, f.dataType.simpleString()) for i, f in enumerate(fields)]
+        texts = df.select(*[_as_text(f).alias(str(i + 1)) for i, f in enumerate(fields)])
+        pairs.append(texts.unpivot([], texts.columns, "position", "value")
+                     .select(F.lit(name).alias("table_name"), F.col("position").cast("int"), "value"))
+    counts = (reduce(DataFrame.unionByName, pairs).groupBy("table_name", "position", "value")
+              .agg(F.count(F.lit(1)).alias("n")).groupBy("table_name", "position")
+              .agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+                   F.count("value").alias("distinct_values")))
+    columns = next(iter(tables.values())).sparkSession.createDataFrame(
+        described, "table_name string, column_name string, position int, data_type string")
+    found = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "distinct_values")]
+    return columns.join(counts, ["table_name", "position"], "left").select(
+        "table_name", "column_name", "position", "data_type", *found)
 
 
 def table_profile(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:
     """Profile of every raw input table under ``root``."""
-    parts = [profile_table(read_table(spark, root, t), t) for t in (tables or RAW_TABLES)]
-    return reduce(DataFrame.unionByName, parts)
+    return profile_tables({name: read_table(spark, root, name) for name in tables or RAW_TABLES})
 
 
 def _profile_sql(table: str) -> str:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.lookup import measured_side
+
 # Options for reading CSV exports: header line, doubled quotes inside quoted
 # fields, no white-space trimming, empty fields are NULL.
 CSV_READ = {
@@ -54,11 +56,6 @@ def write_csv(df: DataFrame, path: str, **options: str) -> None:
     df.write.mode("overwrite").options(**CSV_WRITE).options(**options).csv(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw text lines, one row per line, in a ``value`` column."""
-    return spark.read.text(path)
-
-
 def read_positioned_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text lines with ``_file`` and ``_pos``, the 0-based line number in its file.
 
@@ -77,7 +74,7 @@ def read_positioned_lines(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     # One row per file split.
     splits = splits.select("_file", "_start", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    return (lines.join(F.broadcast(splits), ["_file", "_start"])
+    return (lines.join(measured_side(splits, 48 + F.length("_file")), ["_file", "_start"])
             .select("value", "_file", (F.col("_base") + F.col("_id") - F.col("_first")).alias("_pos")))
 
 

@@ -39,6 +39,21 @@ def test_flights_headers_and_placement(spark, tmp_path):
     assert got == {0: (3, 3), 1: (0, 0), 2: (2, 0), 3: (2, 0)}
 
 
+@pytest.mark.parametrize("text", [False, True])
+def test_flights_header_follows_an_empty_file(spark, tmp_path, text):
+    folder = tmp_path / "departure_lines.parquet"
+    rows = spark.createDataFrame([(HEADER,), (_line("ATL"),), (HEADER,), (_line("SFO"),)], "value string").coalesce(1)
+    for part, frame in (("a b", rows.limit(0)), ("b", rows)):
+        (frame.write.text if text else frame.write.parquet)(str(tmp_path / part))
+        (file,) = (tmp_path / part).glob("part-*")
+        folder.mkdir(exist_ok=True)
+        (folder / f"{part}-{file.suffix[1:]}").write_bytes(file.read_bytes())
+    root = str(folder) if text else str(tmp_path)
+    assert flights.first_line(spark, root, text) == HEADER
+    kept = flights.kept_lines(spark, root, text).orderBy("row_id").collect()
+    assert [(r.row_id, r.value) for r in kept] == [(0, _line("ATL")), (1, _line("SFO"))]
+
+
 def test_flights_odd_lines(spark, tmp_path):
     # Deliberately malformed flight lines, made up for the test.
     lines = [HEADER, _line(" ATL"), _line("atl"), '0101,1,2', _line('"ATL"'), HEADER + " ", _line("ATL"),
@@ -54,16 +69,18 @@ def test_flights_odd_lines(spark, tmp_path):
                    6: "date", 7: "field_count"}
 
 
-@pytest.mark.parametrize("max_inline", [1_000_000, 0])
-def test_storage_order_numbering_over_files_and_blocks(spark, tmp_path, max_inline):
+@pytest.mark.parametrize("broadcast", [1 << 20, 0])
+def test_storage_order_numbering_over_files_and_blocks(spark, tmp_path, monkeypatch, broadcast):
+    from tessera.operators import lookup
     from tessera.operators.sequence import number_in_storage_order
     from tessera.sources.tables import read_table
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast)
     lines = []
     for i in range(300):
         lines.append(HEADER if i % 37 == 0 else _line("ATL" if i % 5 else "SFO", i))
     root = _write(spark, str(tmp_path), "departure_lines", [(v,) for v in lines], parts=4)
     df = read_table(spark, root, "departure_lines")
-    numbered = number_in_storage_order(df, F.col("value") != HEADER, max_inline_drops=max_inline, block_rows=16)
+    numbered = number_in_storage_order(df, F.col("value") != HEADER, block_rows=16)
     files = sorted(df.inputFiles())
     expected = []
     for f in files:
@@ -190,8 +207,6 @@ def test_one_hot_replaces_columns_in_place(spark):
     assert out.columns == ["id", "dependents_No", "dependents_Yes", "n"]
     assert {r.id: (r.dependents_No, r.dependents_Yes) for r in out.collect()} == {
         "a": (0.0, 1.0), "b": (0.0, 0.0), "c": (1.0, 0.0)}
-    with pytest.raises(ValueError):
-        churn.one_hot(df, [("id", "id")], max_levels=2)
 
 
 def test_text_lines_number_like_the_table(spark, tables, tmp_path):

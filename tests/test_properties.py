@@ -72,9 +72,8 @@ def test_results_do_not_depend_on_file_layout(spark, root, tmp_path, query):
 
 
 @FAST
-@given(st.lists(st.booleans(), min_size=1, max_size=300), st.integers(1, 4), st.sampled_from([4, 64, 1 << 20]),
-       st.sampled_from([0, 1_000_000]))
-def test_storage_numbering_matches_enumeration(spark, tmp_path_factory, keep, files, block, inline):
+@given(st.lists(st.booleans(), min_size=1, max_size=300), st.integers(1, 4), st.sampled_from([4, 64, 1 << 20]))
+def test_storage_numbering_matches_enumeration(spark, tmp_path_factory, keep, files, block):
     folder = str(tmp_path_factory.mktemp("lines"))
     rows = [(f"{i}:{'k' if k else 'd'}",) for i, k in enumerate(keep)]
     size = -(-len(rows) // files)
@@ -88,7 +87,7 @@ def test_storage_numbering_matches_enumeration(spark, tmp_path_factory, keep, fi
     for f in sorted(df.inputFiles()):
         ordered += [r.value for r in spark.read.parquet(f).collect()]
     expected = [v for v in ordered if v.endswith(":k")]
-    got = number_in_storage_order(df, F.col("value").endswith(":k"), max_inline_drops=inline, block_rows=block)
+    got = number_in_storage_order(df, F.col("value").endswith(":k"), block_rows=block)
     assert [r.value for r in got.orderBy("row_id").collect()] == expected
     assert sorted(r.row_id for r in got.collect()) == list(range(len(expected)))
 
