@@ -17,7 +17,7 @@ from tessera.sources.tables import SCHEMAS, read_table
 COLUMNS = SCHEMAS["retail_orders"].fieldNames()
 
 
-def _raw(spark: SparkSession, root: str) -> DataFrame:
+def raw_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "retail_orders")
 
 
@@ -43,41 +43,36 @@ def clean_lines(raw: DataFrame) -> DataFrame:
 
 
 def retail_clean(spark: SparkSession, root: str) -> DataFrame:
-    return clean_lines(_raw(spark, root))
+    return clean_lines(raw_lines(spark, root))
 
 
-def row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows and the rows removed by each cleaning rule, in one shuffle.
+def counts_by_rule(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """Raw rows and the rows removed by each cleaning rule, ``clean`` being the clean lines.
 
-    Rows that fail a rule collapse into one group per rule on the map side;
-    only passing rows are grouped by their full content to find repeats.
+    One scan of three columns and the number of clean rows, which a written
+    table knows without being read.  (Counters kept while writing would count
+    the rows of repeated tasks again.)
     """
-    raw = _raw(spark, root)
-    rule = F.when(_cancelled(), "cancelled").when(_non_positive(), "non_positive").otherwise("pass")
-    keyed = raw.select(rule.alias("_rule"),
-                       F.when(rule == "pass", F.struct(*COLUMNS)).alias("_row"))
-    groups = keyed.groupBy("_rule", "_row").agg(F.count(F.lit(1)).alias("_n"))
+    rows = raw.agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(_cancelled()).alias("cancelled_rows"),
+                   F.count_if(~_cancelled() & _non_positive()).alias("non_positive_rows"))
+    kept = clean.agg(F.count(F.lit(1))).scalar()
+    repeats = F.col("raw_rows") - F.col("cancelled_rows") - F.col("non_positive_rows") - F.col("clean_rows")
+    return rows.withColumn("clean_rows", kept).select(
+        "raw_rows", "cancelled_rows", "non_positive_rows", repeats.alias("repeat_rows"), "clean_rows")
 
-    def rows_of(name: str) -> F.Column:
-        return F.coalesce(F.sum(F.when(F.col("_rule") == name, F.col("_n"))), F.lit(0)).cast("long")
 
-    distinct_pass = F.count_if(F.col("_rule") == "pass").cast("long")
-    return groups.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("raw_rows"),
-        rows_of("cancelled").alias("cancelled_rows"),
-        rows_of("non_positive").alias("non_positive_rows"),
-        (rows_of("pass") - distinct_pass).alias("repeat_rows"),
-        distinct_pass.alias("clean_rows"))
+def row_counts(spark: SparkSession, root: str) -> DataFrame:
+    raw = raw_lines(spark, root)
+    return counts_by_rule(raw, clean_lines(raw))
 
 
-def orders_by_hour(spark: SparkSession, root: str) -> DataFrame:
+def hourly_orders(clean: DataFrame) -> DataFrame:
     """Distinct invoices and lines per hour of the stored invoice time."""
-    clean = retail_clean(spark, root)
     return (clean.groupBy(F.hour("InvoiceDate").alias("hour"))
             .agg(F.count_distinct("InvoiceNo").alias("orders"), F.count(F.lit(1)).alias("lines")))
 
 
-def orders_by_country(spark: SparkSession, root: str) -> DataFrame:
+def country_orders(clean: DataFrame) -> DataFrame:
     """Invoices, customers, lines and invoice share per country.
 
     One pass: clean lines collapse to (country, invoice, customer) with
@@ -86,7 +81,7 @@ def orders_by_country(spark: SparkSession, root: str) -> DataFrame:
     distinct invoices of all countries (an invoice that spans countries
     counts once there).
     """
-    base = (retail_clean(spark, root).groupBy("Country", "InvoiceNo", "CustomerID")
+    base = (clean.groupBy("Country", "InvoiceNo", "CustomerID")
             .agg(F.count(F.lit(1)).alias("_lines")))
     rolled = base.rollup("Country").agg(
         F.count_distinct("InvoiceNo").alias("orders"),
@@ -107,30 +102,29 @@ def product_orders(clean: DataFrame, by: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.sum("_q").cast("long").alias("quantity"))
 
 
-def top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def leading_products(clean: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products on most invoices; ties by smaller code."""
-    products = product_orders(retail_clean(spark, root), [])
+    products = product_orders(clean, [])
     top = products.orderBy(F.col("orders").desc(), F.col("StockCode").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("orders").desc(), F.col("StockCode").asc()))
     return top.select(rank.alias("rank"), "StockCode", "orders", "quantity")
 
 
-def top_products_by_country(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+def leading_products_by_country(clean: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` products on most invoices in each country."""
-    products = product_orders(retail_clean(spark, root), ["Country"])
+    products = product_orders(clean, ["Country"])
     w = Window.partitionBy("Country").orderBy(F.col("orders").desc(), F.col("StockCode").asc())
     return (products.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("Country", "rank", "StockCode", "orders"))
 
 
-def country_hour_orders(spark: SparkSession, root: str) -> DataFrame:
+def hourly_orders_by_country(clean: DataFrame) -> DataFrame:
     """Invoices per country and hour, as a share of the country's invoices.
 
     One pass: a rollup over (country, hour) counts distinct invoices per
     hour and, in the per-country rows, over all hours.
     """
-    pairs = (retail_clean(spark, root)
-             .select("Country", F.hour("InvoiceDate").alias("hour"), "InvoiceNo").distinct())
+    pairs = (clean.select("Country", F.hour("InvoiceDate").alias("hour"), "InvoiceNo").distinct())
     rolled = pairs.rollup("Country", "hour").agg(F.count_distinct("InvoiceNo").alias("orders"),
                                                  F.grouping_id().alias("_gid"))
     per_country = Window.partitionBy("Country")
@@ -143,19 +137,81 @@ def country_hour_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_customers_by_country(spark: SparkSession, root: str, rsd: float = 0.015) -> DataFrame:
     """Raw lines and an HyperLogLog estimate of distinct customers per country."""
-    return (_raw(spark, root).groupBy("Country")
+    return (raw_lines(spark, root).groupBy("Country")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.approx_count_distinct("CustomerID", rsd).alias("customers_estimate")))
 
 
+def orders_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return hourly_orders(retail_clean(spark, root))
+
+
+def orders_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return country_orders(retail_clean(spark, root))
+
+
+def top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return leading_products(retail_clean(spark, root), k)
+
+
+def top_products_by_country(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    return leading_products_by_country(retail_clean(spark, root), k)
+
+
+def country_hour_orders(spark: SparkSession, root: str) -> DataFrame:
+    return hourly_orders_by_country(retail_clean(spark, root))
+
+
+def headline_findings(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """One row: sizes, the midday share of orders, and the leading country and product.
+
+    Midday orders have a line from 10:00 until before 15:00.  Ties go to the
+    smaller text.  Without clean lines counts are 0 and the rest is NULL.
+    """
+    hour = F.hour("InvoiceDate")
+    invoices = (clean.groupBy("InvoiceNo").agg(F.count(F.lit(1)).alias("lines"), F.max((hour >= 10) & (hour < 15)).alias("midday"))
+                .agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("clean_rows"), F.count(F.lit(1)).alias("orders"),
+                     F.count_if("midday").alias("midday_orders")))
+
+    def leading(column: str, renamed: str) -> DataFrame:
+        counts = clean.select(column, "InvoiceNo").distinct().groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        best = F.min(F.struct((-F.col("n")).alias("n"), F.col(column).alias("name")))
+        return counts.agg(best.alias("b")).select(F.col("b.name").alias(renamed), (-F.col("b.n")).alias(f"{renamed}_orders"))
+
+    # Each side of these joins is one row.
+    found = (invoices.withColumn("one", F.lit(1)).join(leading("Country", "top_country").withColumn("one", F.lit(1)), "one")
+             .join(leading("StockCode", "top_product").withColumn("one", F.lit(1)), "one"))
+    return found.select(
+        raw.agg(F.count(F.lit(1))).scalar().alias("raw_rows"), "clean_rows", "orders", "midday_orders",
+        F.try_divide("midday_orders", "orders").alias("midday_share"), "top_country",
+        F.try_divide("top_country_orders", "orders").alias("top_country_share"), "top_product", "top_product_orders")
+
+
+def patterns_report(spark: SparkSession, root: str) -> DataFrame:
+    return headline_findings(raw_lines(spark, root), retail_clean(spark, root))
+
+
 def run_retail_job(spark: SparkSession, input_root: str, output_dir: str) -> DataFrame:
-    """Clean the order lines and write the pattern tables; returns the clean table."""
-    out = output_dir.rstrip("/")
-    retail_clean(spark, input_root).write.mode("overwrite").parquet(f"{out}/retail_clean")
-    for name, fn in [("orders_by_hour", orders_by_hour), ("orders_by_country", orders_by_country),
-                     ("top_products", top_products), ("row_counts", row_counts)]:
-        fn(spark, input_root).write.mode("overwrite").parquet(f"{out}/{name}")
-    return spark.read.parquet(f"{out}/retail_clean")
+    """Clean the order lines, write every pattern table and return the headline findings.
+
+    The lines are cleaned once; all patterns read the clean table that was
+    written.  Earlier outputs under ``output_dir`` are replaced.
+    """
+    out, raw = output_dir.rstrip("/"), raw_lines(spark, input_root)
+    clean_lines(raw).write.mode("overwrite").parquet(f"{out}/retail_clean")
+    clean = spark.read.parquet(f"{out}/retail_clean")
+    tables = {
+        "row_counts": counts_by_rule(raw, clean),
+        "orders_by_hour": hourly_orders(clean),
+        "orders_by_country": country_orders(clean),
+        "top_products": leading_products(clean),
+        "top_products_by_country": leading_products_by_country(clean),
+        "retail_country_hour_orders": hourly_orders_by_country(clean),
+        "report": headline_findings(raw, clean),
+    }
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/report")
 
 
 # Reference SQL (DuckDB, over views named after the tables) stating what the
@@ -238,3 +294,15 @@ SELECT strftime(InvoiceDate, '%Y-%m') AS month, count(DISTINCT InvoiceNo)::BIGIN
        sum(CAST(Quantity AS DECIMAL(20, 0)) * CAST(UnitPrice AS DECIMAL(20, 4)))::DOUBLE AS revenue
 FROM (""" + CLEAN_SQL + """) c GROUP BY 1
 """
+
+PATTERNS_REPORT_SQL = """
+WITH c AS (""" + CLEAN_SQL + """),
+o AS (SELECT InvoiceNo, bool_or(hour(InvoiceDate) BETWEEN 10 AND 14) AS midday FROM c GROUP BY 1),
+n AS (SELECT Country, count(DISTINCT InvoiceNo) AS orders FROM c GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1),
+p AS (SELECT StockCode, count(DISTINCT InvoiceNo) AS orders FROM c GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1)
+SELECT (SELECT count(*) FROM retail_orders)::BIGINT AS raw_rows, (SELECT count(*) FROM c)::BIGINT AS clean_rows,
+       count(*)::BIGINT AS orders, count_if(midday)::BIGINT AS midday_orders, count_if(midday) / count(*) AS midday_share,
+       (SELECT Country FROM n) AS top_country, (SELECT orders FROM n) / count(*) AS top_country_share,
+       (SELECT StockCode FROM p) AS top_product, (SELECT orders FROM p)::BIGINT AS top_product_orders
+FROM o
+"""

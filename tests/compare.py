@@ -32,6 +32,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, dt.date):  # DuckDB returns dates as timestamps
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, bool):

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import glob
 
+import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import churn, courses, flights, health, retail, segments
+from tessera.plans import churn, courses, flights, genes, health, retail, segments
 from tessera.sources.tables import read_table
+from tessera.survival.aft import log_likelihood_at
+from tessera.survival.concordance import concordance
+from tessera.survival.design import FitError
 
 
 def _twice(job, *args):
@@ -71,6 +75,34 @@ def test_churn_job(spark, tables, tmp_path):
         assert spark.read.parquet(f"{out}/{name}").count() > 0, name
 
 
+def test_churn_report_reads_the_export_once(spark, tables):
+    raw = churn.raw_customers(spark, f"{tables}/sf0.01")
+    cohort = churn.silver_cohort(raw)
+    with churn.survival_cells(raw) as cells:
+        assert cells.agg(F.sum("n")).first()[0] == raw.count()
+        models = churn.fitted_models(cells)
+        row = churn.key_metrics(cells, *models).first()
+        plan = cells._jdf.queryExecution().withCachedData().toString()
+        assert "InMemoryRelation" in plan and plan.count("Relation") == 1
+    frame = churn.design_frame(cohort, churn.COX_COVARIATES)
+    assert (row.raw_rows, row.cohort_rows) == (raw.count(), cohort.count())
+    assert row.km_median == churn.km_median(spark, f"{tables}/sf0.01").first()[0]
+    direct = concordance(frame, "tenure", "churn", churn.linear_risk(models[0], churn.COX_COVARIATES)).first()
+    assert row.cox_concordance == direct.concordance
+    likelihood = log_likelihood_at(churn.design_frame(cohort, churn.AFT_COVARIATES), "tenure", "churn",
+                                   [name for name, _, _ in churn.AFT_COVARIATES], models[1]).first()[0]
+    assert row.aft_log_likelihood == pytest.approx(likelihood, rel=1e-9)
+
+
+def test_churn_job_writes_nothing_when_a_fit_fails(spark, tables, tmp_path):
+    # An export in which nobody leaves, made up for the test.
+    raw = read_table(spark, f"{tables}/sf0.001", "telco_customers").withColumn("Churn", F.lit("No"))
+    raw.write.parquet(str(tmp_path / "telco_customers.parquet"))
+    with pytest.raises(FitError):
+        churn.run_churn_job(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_churn_job_from_csv(spark, tables, tmp_path):
     raw = read_table(spark, f"{tables}/sf0.001", "telco_customers")
     csv = str(tmp_path / "telco_csv")
@@ -82,9 +114,19 @@ def test_churn_job_from_csv(spark, tables, tmp_path):
 
 def test_retail_job(spark, tables, tmp_path):
     out = str(tmp_path / "retail")
-    rows = _twice(retail.run_retail_job, spark, f"{tables}/sf0.001", out)
+    (row,) = _twice(retail.run_retail_job, spark, f"{tables}/sf0.001", out)
     counts = spark.read.parquet(f"{out}/row_counts").first()
-    assert counts.clean_rows == len(rows)
+    assert counts.clean_rows == row.clean_rows == spark.read.parquet(f"{out}/retail_clean").count()
+    for name in ("top_products_by_country", "retail_country_hour_orders", "orders_by_hour"):
+        assert spark.read.parquet(f"{out}/{name}").count() > 0, name
+
+
+def test_genes_job(spark, tables, tmp_path):
+    out = str(tmp_path / "genes")
+    rows = _twice(genes.run_genes_job, spark, f"{tables}/sf0.001", out)
+    calls = read_table(spark, f"{tables}/sf0.001", "gene_calls").count()
+    assert sum(r.sequences for r in rows) == calls
+    assert sum(r.paired for r in rows) + spark.read.parquet(f"{out}/quarantine").count() == calls
 
 
 def test_command_line(spark, tables, tmp_path):

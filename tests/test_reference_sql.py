@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import churn, courses, flights, genes, health, profile, retail, segments
+from tessera.plans import churn, courses, flights, genes, health, profile, retail, segments, shop_customers
 from tessera.streaming import runs
 
 from compare import assert_same, duckdb_frame
@@ -67,6 +67,12 @@ CASES = {
     "vj_pair_by_repertoire": (genes.pair_by_repertoire, genes.PAIR_BY_REPERTOIRE_SQL),
     "vj_pair_counts_stream": (runs.vj_pair_counts_stream, genes.PAIR_COUNTS_SQL),
     "gene_usage_by_locus": (genes.gene_usage_by_locus, genes.GENE_USAGE_BY_LOCUS_SQL),
+    "retail_patterns_report": (retail.patterns_report, retail.PATTERNS_REPORT_SQL),
+    "retail_customer_recency": (shop_customers.customer_recency, shop_customers.CUSTOMER_RECENCY_SQL),
+    "retail_cohort_retention": (shop_customers.cohort_retention, shop_customers.COHORT_RETENTION_SQL),
+    "vj_pair_enrichment": (genes.pair_enrichment, genes.PAIR_ENRICHMENT_SQL),
+    "gene_pair_report": (genes.repertoire_report, genes.REPERTOIRE_REPORT_SQL),
+    "airport_peak_hour": (flights.airport_peak_hour, flights.AIRPORT_PEAK_HOUR_SQL),
     "table_profile": (profile.table_profile, profile.TABLE_PROFILE_SQL),
 }
 
