@@ -24,7 +24,7 @@ import sys
 
 from tessera.session import build_session
 
-BATCH_JOBS = ("flights", "courses", "segments", "health", "screening", "churn", "retention", "retail", "genes")
+BATCH_JOBS = ("flights", "courses", "segments", "health", "screening", "churn", "retention", "retail", "returns", "genes")
 STREAM_JOBS = ("cohort", "origin_counts", "hourly_orders", "vj_counts")
 
 
@@ -64,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
         source = jobs.StreamSource(args.source, max_files_per_trigger=args.max_files_per_trigger)
         start[args.name](spark, source, args.sink, args.checkpoint, available_now=args.available_now).awaitTermination()
         return 0
-    from tessera.plans import churn, churn_checks, courses, flights, genes, health, retail, screening, segments
+    from tessera.plans import churn, churn_checks, courses, flights, genes, health, retail, returns, screening, segments
     if args.job == "segments":
         props = {"driver": args.jdbc_driver} if args.jdbc_driver else None
         result = segments.run_segments_job(spark, args.output, args.input, args.jdbc_url, props, args.read_partitions)
@@ -75,7 +75,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         run = {"courses": courses.run_courses_job, "health": health.run_health_job,
                "screening": screening.run_screening_job, "retention": churn_checks.run_retention_job,
-               "retail": retail.run_retail_job, "genes": genes.run_genes_job}[args.job]
+               "retail": retail.run_retail_job, "returns": returns.run_returns_job, "genes": genes.run_genes_job}[args.job]
         result = run(spark, args.input, args.output)
     result.show(truncate=False)
     return 0

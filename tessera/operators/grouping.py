@@ -1,10 +1,11 @@
-"""Grouped operators built from hash aggregates.
+"""Grouped operators built from aggregates that combine on the map side.
 
 ``group_first`` picks one row per group by a sort order with an aggregate
 over a struct (``min(struct(order keys, payload))``) instead of a
-``row_number`` window.  The aggregate combines partially on the map side,
-so a group holding a third of all rows costs one small buffer per task
-rather than one task sorting the whole group.
+``row_number`` window.  Spark sorts for it rather than hashes, as structs
+have no fixed width, but each task combines its rows first, so a group
+holding a third of all rows costs one small buffer per task rather than one
+task sorting the whole group.
 
 ``pivot_gaps`` turns per-group values into named differences between pairs
 of groups, as one row (``wide``) or one row per pair (``long``), without

@@ -232,42 +232,28 @@ def run_segments_job(spark: SparkSession, output_dir: str, input_root: str | Non
 
 # Reference SQL (DuckDB, over views named after the tables) stating what the
 # queries above return; the tests compare each query with it.
-_YEAR_TOTALS_SQL = """
-WITH t AS (
-  SELECT c.Segment, y.CustomerID, sum(y.Consumption) AS year_total
-  FROM yearmonth y JOIN card_customers c ON y.CustomerID = c.CustomerID
-  WHERE c.Currency = 'CZK' AND y.Date BETWEEN '201301' AND '201312'
-  GROUP BY c.Segment, y.CustomerID),
-m AS (
-  SELECT Segment, CustomerID, year_total,
-         row_number() OVER (PARTITION BY Segment ORDER BY year_total ASC NULLS FIRST, CustomerID ASC) AS rn
-  FROM t)
+_SPENT_SQL = """(
+  SELECT Segment, CustomerID, spent FROM card_customers
+  JOIN (SELECT CustomerID, sum(Consumption) AS spent FROM yearmonth
+        WHERE Date >= '201301' AND Date <= '201312' GROUP BY CustomerID) USING (CustomerID)
+  WHERE Currency = 'CZK')"""
+
+SEGMENT_MINIMUMS_SQL = """
+SELECT DISTINCT ON (Segment) Segment, CustomerID, spent AS annual_avg_consumption
+FROM """ + _SPENT_SQL + """ ORDER BY Segment, spent NULLS FIRST, CustomerID
 """
 
-SEGMENT_MINIMUMS_SQL = _YEAR_TOTALS_SQL + """
-SELECT Segment, CustomerID, year_total AS annual_avg_consumption FROM m WHERE rn = 1
+SEGMENT_GAPS_LONG_SQL = """
+WITH lowest AS (""" + SEGMENT_MINIMUMS_SQL + """)
+SELECT pair AS difference_type, a.annual_avg_consumption - b.annual_avg_consumption AS difference_value
+FROM (SELECT unnest(['SME-LAM', 'LAM-KAM', 'KAM-SME']) AS pair)
+LEFT JOIN lowest a ON a.Segment = pair[:3] LEFT JOIN lowest b ON b.Segment = pair[5:]
 """
 
-SEGMENT_GAPS_REFERENCE_SQL = _YEAR_TOTALS_SQL + """,
-v AS (SELECT Segment, year_total AS value FROM m WHERE rn = 1),
-p(difference_type, a, b) AS (VALUES ('SME-LAM', 'SME', 'LAM'), ('LAM-KAM', 'LAM', 'KAM'), ('KAM-SME', 'KAM', 'SME'))
-SELECT p.difference_type,
-       (SELECT value FROM v WHERE v.Segment = p.a) - (SELECT value FROM v WHERE v.Segment = p.b) AS difference_value
-FROM p
-"""
-
-SEGMENT_GAPS_ROW_SQL = _YEAR_TOTALS_SQL + """,
-v AS (SELECT Segment, year_total AS value FROM m WHERE rn = 1)
-SELECT max(CASE WHEN Segment = 'SME' THEN value END) - max(CASE WHEN Segment = 'LAM' THEN value END) AS diff_SME_LAM,
-       max(CASE WHEN Segment = 'LAM' THEN value END) - max(CASE WHEN Segment = 'KAM' THEN value END) AS diff_LAM_KAM,
-       max(CASE WHEN Segment = 'KAM' THEN value END) - max(CASE WHEN Segment = 'SME' THEN value END) AS diff_KAM_SME
-FROM v
-"""
-
-SEGMENT_AVERAGE_SQL = _YEAR_TOTALS_SQL + """
-SELECT Segment, count(*)::BIGINT AS customers, sum(year_total) AS total_consumption,
-       sum(year_total) / count(*) AS annual_avg_consumption
-FROM t GROUP BY Segment
+SEGMENT_AVERAGE_SQL = """
+SELECT Segment, count(*)::BIGINT AS customers, sum(spent) AS total_consumption,
+       sum(spent) / count(*) AS annual_avg_consumption
+FROM """ + _SPENT_SQL + """ GROUP BY Segment
 """
 
 CUSTOMER_YEAR_TOTALS_SQL = """
@@ -280,24 +266,17 @@ GROUP BY y.CustomerID, year, c.Segment, c.Currency
 """
 
 SEGMENT_YEAR_GAPS_SQL = """
-WITH j AS (
-  SELECT y.CustomerID, y.Date, y.Consumption, c.Segment
-  FROM yearmonth y JOIN card_customers c ON y.CustomerID = c.CustomerID WHERE c.Currency = 'CZK'),
-years AS (SELECT DISTINCT substr(Date, 1, 4) AS y FROM j WHERE regexp_full_match(Date, '[0-9]{6}')),
-t AS (
-  SELECT years.y, j.Segment, j.CustomerID, sum(j.Consumption) AS year_total
-  FROM years JOIN j ON j.Date BETWEEN years.y || '01' AND years.y || '12'
-  GROUP BY years.y, j.Segment, j.CustomerID),
-m AS (
-  SELECT y, Segment, year_total,
-         row_number() OVER (PARTITION BY y, Segment ORDER BY year_total ASC NULLS FIRST, CustomerID ASC) AS rn
-  FROM t),
-v AS (SELECT y, Segment, year_total AS value FROM m WHERE rn = 1),
-p(difference_type, a, b) AS (VALUES ('SME-LAM', 'SME', 'LAM'), ('LAM-KAM', 'LAM', 'KAM'), ('KAM-SME', 'KAM', 'SME'))
-SELECT CAST(years.y AS INTEGER) AS year, p.difference_type,
-       (SELECT value FROM v WHERE v.y = years.y AND v.Segment = p.a)
-         - (SELECT value FROM v WHERE v.y = years.y AND v.Segment = p.b) AS difference_value
-FROM years, p
+WITH seen AS (SELECT * FROM yearmonth JOIN card_customers USING (CustomerID) WHERE Currency = 'CZK'),
+years AS (SELECT DISTINCT Date[:4] AS year FROM seen WHERE regexp_full_match(Date, '[0-9]{6}')),
+lowest AS (
+  SELECT DISTINCT ON (year, Segment) year, Segment, spent
+  FROM (SELECT year, Segment, CustomerID, sum(Consumption) AS spent
+        FROM years JOIN seen ON Date >= year || '01' AND Date <= year || '12' GROUP BY ALL)
+  ORDER BY year, Segment, spent NULLS FIRST, CustomerID)
+SELECT years.year::INTEGER AS year, pair AS difference_type, a.spent - b.spent AS difference_value
+FROM years CROSS JOIN (SELECT unnest(['SME-LAM', 'LAM-KAM', 'KAM-SME']) AS pair)
+LEFT JOIN lowest a ON a.year = years.year AND a.Segment = pair[:3]
+LEFT JOIN lowest b ON b.year = years.year AND b.Segment = pair[5:]
 """
 
 SEGMENT_MONTHLY_PIVOT_SQL = """
@@ -320,3 +299,49 @@ WITH r AS (
   FROM yearmonth y)
 SELECT CustomerID, Date, Consumption, reason FROM r WHERE reason IS NOT NULL
 """
+
+
+def consumption_change(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly consumption per segment and currency against the same month a year earlier.
+
+    The difference is split into customers gained, customers lost, and the
+    change of those with both months.  Each amount is sent once as this
+    month's and once as next year's earlier one, so that a customer's two
+    months meet in an aggregate and need no join.
+    """
+    customers, yearmonth = _inputs(spark, root)
+    known = yearmonth.where(F.col("Consumption").isNotNull() & F.col("Date").rlike(r"^[0-9]{4}(0[1-9]|1[0-2])\z"))
+    amounts = known.join(customers, "CustomerID")
+    months = amounts.select("Date").distinct()
+    next_year = F.lpad((F.col("Date").cast("int") + 100).cast("string"), 6, "0")
+    none = F.lit(None).cast("double")
+    who = ["CustomerID", "Segment", "Currency"]
+    both = (amounts.select(*who, "Date", F.col("Consumption").alias("now"), none.alias("before"))
+            .union(amounts.select(*who, next_year, none, "Consumption"))
+            .groupBy(*who, "Date").agg(F.sum("now").alias("now"), F.sum("before").alias("before")))
+
+    def total(amount: F.Column, name: str) -> F.Column:
+        return F.coalesce(F.sum(amount), F.lit(0.0)).alias(name)
+
+    now, before = F.col("now"), F.col("before")
+    sums = both.groupBy("Segment", "Currency", "Date").agg(
+        total(before, "previous"), total(F.when(before.isNull(), now), "gained"), total(F.when(now.isNull(), before), "lost"),
+        total(now - before, "changed"), total(now, "consumption"))
+    # There are at most twelve months per four-digit year.
+    return (sums.join(F.broadcast(months), "Date", "left_semi")
+            .join(F.broadcast(months.select(next_year.alias("Date"))), "Date", "left_semi")
+            .select("Segment", "Currency", "Date", "previous", "gained", "lost", "changed", "consumption"))
+
+
+CONSUMPTION_CHANGE_SQL = """
+WITH a AS (SELECT CustomerID, Segment, Currency, Date, sum(Consumption) AS amount
+           FROM yearmonth JOIN card_customers USING (CustomerID)
+           WHERE Consumption IS NOT NULL AND regexp_full_match(Date, '[0-9]{4}(0[1-9]|1[0-2])') GROUP BY ALL),
+b AS (SELECT * REPLACE (lpad((Date::INTEGER + 100)::VARCHAR, 6, '0') AS Date) FROM a),
+j AS (SELECT coalesce(a.Segment, b.Segment) AS Segment, coalesce(a.Currency, b.Currency) AS Currency,
+             coalesce(a.Date, b.Date) AS Date, a.amount AS x, b.amount AS y
+      FROM a FULL JOIN b ON a.CustomerID = b.CustomerID AND a.Date = b.Date)
+SELECT Segment, Currency, Date, coalesce(sum(y), 0) AS previous, coalesce(sum(x) FILTER (WHERE y IS NULL), 0) AS gained,
+       coalesce(sum(y) FILTER (WHERE x IS NULL), 0) AS lost, coalesce(sum(x - y), 0) AS changed, coalesce(sum(x), 0) AS consumption
+FROM j WHERE Date IN (SELECT Date FROM a) AND Date IN (SELECT Date FROM b) GROUP BY Segment, Currency, Date
+"""

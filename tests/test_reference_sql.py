@@ -26,13 +26,13 @@ CASES = {
     "course_rating_by_job_title": (courses.rating_by_job_title, courses.RATING_BY_JOB_TITLE_SQL),
     "instructor_top_course": (courses.instructor_top_course, courses.INSTRUCTOR_TOP_COURSE_SQL),
     "courses_created_by_year": (courses.created_by_year, courses.CREATED_BY_YEAR_SQL),
-    "segment_gaps": (segments.segment_gaps, segments.SEGMENT_GAPS_REFERENCE_SQL),
-    "segment_gaps_sql": (segments.segment_gaps_sql, segments.SEGMENT_GAPS_ROW_SQL),
+    "segment_gaps": (segments.segment_gaps, segments.SEGMENT_GAPS_LONG_SQL),
     "segment_minimum_customers": (segments.segment_minimum_customers, segments.SEGMENT_MINIMUMS_SQL),
     "segment_average_consumption": (segments.segment_average_consumption, segments.SEGMENT_AVERAGE_SQL),
     "segment_year_gaps": (segments.segment_year_gaps, segments.SEGMENT_YEAR_GAPS_SQL),
     "customer_year_totals": (segments.customer_year_totals, segments.CUSTOMER_YEAR_TOTALS_SQL),
     "segment_monthly_pivot": (segments.segment_monthly_pivot, segments.SEGMENT_MONTHLY_PIVOT_SQL),
+    "segment_consumption_change": (segments.consumption_change, segments.CONSUMPTION_CHANGE_SQL),
     "yearmonth_quarantine": (segments.yearmonth_quarantine, segments.YEARMONTH_QUARANTINE_SQL),
     "health_class_distribution": (health.class_distribution, health.CLASS_DISTRIBUTION_SQL),
     "health_class_report": (health.class_report, health.CLASS_REPORT_SQL),
@@ -84,3 +84,11 @@ def test_query_matches_reference_sql(spark, tables, table_set, name):
     folder = f"{tables}/{table_set}"
     got = query(spark, folder).toPandas()
     assert_same(got, duckdb_frame(folder, sql))
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_both_forms_of_the_segment_gaps_agree(spark, tables, table_set):
+    rows = {r.difference_type: r.difference_value for r in segments.segment_gaps(spark, f"{tables}/{table_set}").collect()}
+    (wide,) = segments.segment_gaps_sql(spark, f"{tables}/{table_set}").collect()
+    assert wide.asDict() == {f"diff_{pair.replace('-', '_')}": pytest.approx(value, rel=1e-12) if value is not None else None
+                             for pair, value in rows.items()}
