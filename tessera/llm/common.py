@@ -48,6 +48,14 @@ def bounded_broadcast(ids: DataFrame, rows: int = 4_000_000, size: Column | None
     return F.broadcast(ids) if held <= 16 * rows else ids
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``docs`` has no such column."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_bytes(column: str = TEXT) -> Column:
     """The UTF-8 bytes of a text column, with NULL as the empty text."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
@@ -69,13 +77,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
 
     The labels are chosen by a hash of ``doc_id``, so the sample does not
     depend on storage order.  At most ``bound`` pairs of (id, label) are
-    broadcast to the scan of ``docs``; texts are never shuffled.
+    broadcast to the scan of ``docs``; only the texts found move.  Of rows
+    that share an id one text is taken.
     """
     chosen = (labels.where(F.col(ID).isNotNull() & F.col(label).isNotNull() & usable)
               .groupBy(ID).agg(F.max(label).cast("int").alias("label"))
               .orderBy(F.xxhash64(ID), ID).limit(bound))
     return (docs.select(ID, TEXT).join(F.broadcast(chosen), ID)
-            .select(ID, "label", text_bytes().alias("data")))
+            .groupBy(ID, "label").agg(F.max(text_bytes()).alias("data")))
 
 
 _RNG = np.random.default_rng(20)

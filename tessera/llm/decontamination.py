@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import ID, TEXT, bounded_broadcast, read_corpus
+from tessera.llm.common import ID, TEXT, bounded_broadcast, read_corpus, unused_name
 
 # Word positions that each seed hashes, of a window of seven.
 MASKS = ((0, 1, 2, 4, 6), (0, 2, 3, 5, 6))
@@ -156,8 +156,9 @@ def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, percent: int = 75, least: int = 13) -> DataFrame:
     """``docs`` without the rows that contain a benchmark item or a long part of one."""
-    leaked = _passages(docs, benchmark, percent, least).select(F.col("row").alias("_leaked")).distinct()
-    return docs.join(bounded_broadcast(leaked), _row_key(ID) == F.col("_leaked"), "left_anti")
+    name = unused_name(docs, "leaked")
+    leaked = _passages(docs, benchmark, percent, least).select(F.col("row").alias(name)).distinct()
+    return docs.join(bounded_broadcast(leaked), _row_key(ID) == F.col(name), "left_anti")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Removal of lines that many documents share, with levelled sorted runs.
 
 Line keys live in runs: Parquet tables sorted by key, each written once.
-Batches arrive newest documents first.  A batch is merge-joined with the
-runs: keys that no run holds enter the batch's own run with the document
-that keeps the line, keys already held only add to their count.  When a
-level has collected ``fan`` runs they are compacted into one run of the
-next level, so the number of runs stays logarithmic.
+A batch is merge-joined with the runs: keys that no run holds for so new a
+document enter the batch's own run with the document that keeps the line,
+all others only add to their count.  When a level has collected ``fan`` runs
+they are compacted into one run of the next level, so the number of runs
+stays logarithmic.  Batches may come in any order; with the newest documents
+first, a line has one keeper from the start.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import ID, TEXT, materialise, read_corpus, text_bytes
+from tessera.llm.common import ID, TEXT, materialise, read_corpus, text_bytes, unused_name
 
 _KEYS = "doc_id long, version long, key binary, positions array<int>"
 
@@ -79,16 +80,16 @@ class LineRuns:
                 .agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper")))
 
     def add(self, batch: DataFrame) -> None:
-        """Take in the keys of documents older than all added before."""
+        """Take in the keys of documents that were not added before."""
         counted = (batch.groupBy("key", ID).agg(F.lit(1).alias("one")).groupBy("key")
                    .agg(F.count("one").alias("documents"), F.max(ID).alias("keeper")))
         runs = [run for level in self.levels for run in level]
         if runs:
-            # A key's keeper is in exactly one run, the one that saw it first.
             held = (reduce(DataFrame.unionByName, runs).where("keeper is not null")
-                    .select("key", F.lit(True).alias("held")))
+                    .groupBy("key").agg(F.max("keeper").alias("held")))
+            newer = F.col("held").isNull() | (F.col("keeper") > F.col("held"))
             counted = counted.join(held, "key", "left").select(
-                "key", "documents", F.when(F.col("held").isNull(), F.col("keeper")).alias("keeper"))
+                "key", "documents", F.when(newer, F.col("keeper")).alias("keeper"))
         self._write(counted, 0)
 
     def shared(self, documents: int) -> DataFrame:
@@ -119,18 +120,24 @@ def drop_shared_lines(docs: DataFrame, *, documents: int = 3, shortest: int = 20
         if oldest is not None:
             batch = batch.where(F.col(ID) > oldest)
         runs.add(batch)
+    doc, version, drop = (unused_name(docs, name) for name in ("drop_id", "drop_version", "drop_lines"))
     drops = (keys.join(runs.shared(documents), "key").where(F.col(ID) != F.col("keeper"))
-             .groupBy(ID, "version").agg(F.array_distinct(F.flatten(F.collect_list("positions"))).alias("_drops"))
-             .withColumnsRenamed({ID: "_id", "version": "_version"}))
+             .groupBy(F.col(ID).alias(doc), F.col("version").alias(version))
+             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("positions")))).alias(drop)))
     plain = docs.drop("n_lines", "n_dropped")
-    joined = plain.join(drops, (F.col(ID).cast("long") == F.col("_id")) & (_version() == F.col("_version")), "left")
+    joined = plain.join(drops, (F.col(ID).cast("long") == F.col(doc)) & (_version() == F.col(version)), "left")
     lines = F.split(F.coalesce(F.col(TEXT), F.lit("")), "\n")
-    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_drops", i)), "\n")
+    # A flag per line, from one dropped line to the next: one step per line.
+    flags = F.flatten(F.transform(drop, lambda at, k: F.concat(
+        F.array_repeat(F.lit(False), (at - F.coalesce(F.get(F.col(drop), k - 1), F.lit(-1)) - 1).cast("int")),
+        F.array(F.lit(True)))))
+    pairs = F.arrays_zip(lines.alias("line"), flags.alias("gone"))
+    kept = F.array_join(F.transform(F.filter(pairs, lambda p: ~F.coalesce(p["gone"], F.lit(False))), lambda p: p["line"]), "\n")
     return joined.select(
-        *[F.when(F.col("_drops").isNull(), F.col(TEXT)).otherwise(kept).alias(TEXT) if c == TEXT
+        *[F.when(F.col(drop).isNull(), F.col(TEXT)).otherwise(kept).alias(TEXT) if c == TEXT
           else F.col(f"`{c}`") for c in plain.columns],
         F.size(lines).cast("long").alias("n_lines"),
-        F.greatest(F.size("_drops"), F.lit(0)).cast("long").alias("n_dropped"))
+        F.greatest(F.size(drop), F.lit(0)).cast("long").alias("n_dropped"))
 
 
 def shared_line_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,5 +148,10 @@ def shared_line_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with lines that three or more documents share kept only once."""
-    return drop_shared_lines(docs).select(docs.columns)
+    """``docs`` with lines that three or more documents share kept only once.
+
+    Documents that lose all of their text go: newer ones hold every line.
+    """
+    kept = drop_shared_lines(docs)
+    emptied = (F.col("n_dropped") > 0) & ~F.coalesce(F.col(TEXT), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    return kept.where(~emptied).select([F.col(f"`{column}`") for column in docs.columns])
