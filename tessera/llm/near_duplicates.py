@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import (
-    ID, bounded_broadcast, materialise, read_corpus, text_bytes, window_hashes, word_hashes)
+    ID, bounded_broadcast, materialise, read_corpus, text_bytes, unused_name, window_hashes, word_hashes)
 
 _SPREAD = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -61,7 +61,7 @@ def common_shingles(docs: DataFrame, bound: int = 1 << 18) -> np.ndarray:
     They come last in the order of prefixes, so that a passage which many
     documents quote does not make them all candidates.  The list changes
     only how many candidates there are, never which links are found.  Only
-    shingles repeated within a partition are counted.
+    shingles repeated within a batch of texts are counted.
     """
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +155,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of document ids whose whole sets reach the similarity."""
+    """The pairs (a, b) of document ids whose whole sets reach the similarity.
+
+    Both joins use the one shuffle that leaves a set per id.
+    """
     sets = _shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias(ID)))
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
@@ -174,7 +177,7 @@ def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
     chosen = _texts(docs).join(named, ID, "left_semi").mapInArrow(whole, "doc_id long, shingles array<long>")
-    return materialise(chosen.dropDuplicates([ID]), "shingle-sets")
+    return chosen.dropDuplicates([ID])
 
 
 def near_duplicate_classes(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -182,24 +185,32 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     ``component_id`` is the smallest id reachable over links, a link being
     a Jaccard similarity of at least ``percent`` / 100.  Texts without words
-    link with nothing, equal sets always link, repeated rows give one row.
+    link with nothing, equal sets always link, repeated rows give one row each.
     """
     sketches = materialise(
         prefixes(docs, common_shingles(docs), percent)
         .withColumn("group_key", F.xxhash64("n", "prefix")), "prefixes")
     # A class is all documents with one set; a group, all classes with equal
     # prefix and size.  Each is known by its smallest id.
-    classes = (sketches.where("n > 0").groupBy("group_key", "n", "set_key")
-               .agg(F.min(ID).alias("class_id")))
-    classes = materialise(classes, "classes")
-    leaders = classes.groupBy("group_key").agg(F.min("class_id").alias("leader"))
-
-    # Postings of one shingle in order of set size; a shingle of one group
-    # leaves no row, since only changes from one group to the next remain.
+    classes = materialise(sketches.where("n > 0").groupBy("group_key", "n", "set_key")
+                          .agg(F.min(ID).alias("class_id")), "classes")
+    leaders = bounded_broadcast(classes.groupBy("group_key").agg(F.min("class_id").alias("leader")))
+    members = classes.join(leaders, "group_key").select("leader", "n", "class_id")
+
+    # The leader alone posts the shingles of its group.  Postings of one
+    # shingle stand in order of set size; a shingle of one group leaves no
+    # row, since only changes from one group to the next remain.
     # The centre is the group of about that size with the fewest rarer shingles:
     # of many edited copies, the one closest to them all.
-    postings = (sketches.where("n > 0").select("n", "group_key", F.posexplode("prefix").alias("at", "shingle"))
-                .select("shingle", "at", F.struct("n", "group_key").alias("item"), F.floor(4 * F.log("n")).alias("scale")))
+    heads = sketches.join(leaders.select(F.col("group_key").alias("g"), "leader"),
+                          (F.col("group_key") == F.col("g")) & (F.col(ID) == F.col("leader")), "left_semi")
+    # Moved as three numbers; all else is worked out on the other side.
+    postings = (heads.select(F.col("n").cast("int"), ID, F.posexplode("prefix").alias("at", "shingle"))
+                .select("shingle", (F.shiftleft(F.col("n").cast("long"), 32) + F.col("at")).alias("place"),
+                        F.col(ID).alias("leader")).repartition("shingle")
+                .select("shingle", F.shiftright("place", 32).alias("n"), "leader",
+                        F.col("place").bitwiseAND(0xFFFFFFFF).cast("int").alias("at"))
+                .select("shingle", "at", F.struct("n", "leader").alias("item"), F.floor(4 * F.log("n")).alias("scale")))
     run = Window.partitionBy("shingle").orderBy("item")
     first = F.first(F.struct("item", "at")).over(run)
     centre = F.min(F.struct("at", "item")).over(Window.partitionBy("shingle", "scale"))
@@ -210,7 +221,6 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 75) -> DataFrame:
     # First compare each class with the leader of its group, and each group
     # with the ones it meets most often as neighbour in size and as centre.
     # That joins most of a large group of copies in two comparisons each.
-    names = leaders.select(F.col("group_key").alias("g"), "leader")
     partner = F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("before").alias("other")),
                                 F.struct(F.lit(1).alias("kind"), F.col("centre").alias("other"))))
     met = (steps.select("item", partner.alias("p")).select("item", "p.*").where("item <> other")
@@ -219,22 +229,17 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 75) -> DataFrame:
            .groupBy("item", "kind").agg(F.max_by("other", F.struct("times", "other")).alias("other"),
                                         F.max("times").alias("times"))
            .where("20 * times >= item.n"))
-    near = (met.select(F.col("item.group_key").alias("h"), F.col("other.group_key").alias("g"))
-            .join(names, "g").select("h", F.col("leader").alias("a"))
-            .join(names.withColumnRenamed("g", "h"), "h")
-            .select(F.least("a", "leader").alias("a"), F.greatest("a", "leader").alias("b")))
-    within = (classes.join(leaders, "group_key").where("class_id <> leader")
-              .select(F.col("leader").alias("a"), F.col("class_id").alias("b")))
+    near = met.select(F.least("item.leader", "other.leader").alias("a"), F.greatest("item.leader", "other.leader").alias("b"))
+    within = members.where("class_id <> leader").select(F.col("leader").alias("a"), F.col("class_id").alias("b"))
     links = verified(materialise(near.union(within).distinct(), "pairs"), docs, percent)
     labels = connected_components(links)
 
     # Every class that shares a prefix shingle with another, or a whole prefix.
-    crowded = classes.groupBy("group_key").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
-    shared = (steps.select("shingle", "item.group_key", "at").union(steps.select("shingle", "hub.item.group_key", "hub.at"))
-              .select("shingle", "group_key", F.lit(False).alias("whole"), "at").distinct()
-              .union(crowded.select("group_key", "group_key", F.lit(True), F.lit(0)))
-              .join(classes, "group_key").select("shingle", "whole", "at", "n", "class_id"))
-    shared = materialise(shared, "shared")
+    crowded = members.groupBy("leader").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
+    shared = (steps.select("shingle", "item.leader", "at").union(steps.select("shingle", "hub.item.leader", "hub.at"))
+              .select("shingle", "leader", F.lit(False).alias("whole"), "at").distinct()
+              .union(crowded.select("leader", "leader", F.lit(True), F.lit(0)))
+              .join(members, "leader").select("shingle", "whole", "at", "n", "class_id"))
 
     # Compare what is still apart: pairs of components first, then members.
     # Sets of m and n shingles need p (m + n) / (100 + p) in common, so the
@@ -275,6 +280,7 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
     Rows without an id stay; rows that share an id share their fate.
     """
+    name = unused_name(docs, "copy")
     copies = (near_duplicate_classes(docs).where(F.col("component_id") != F.col(ID))
-              .select(F.col(ID).alias("_copy")).distinct())
-    return docs.join(bounded_broadcast(copies), docs[ID].cast("long") == F.col("_copy"), "left_anti")
+              .select(F.col(ID).alias(name)).distinct())
+    return docs.join(bounded_broadcast(copies), F.col(ID).cast("long") == F.col(name), "left_anti")
