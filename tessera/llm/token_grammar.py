@@ -5,7 +5,9 @@ about a million token ids.  Re-Pair compresses each shard on its own:
 frequent neighbouring ids are replaced by new symbols, again and again.  A
 shard is one row of a Parquet table with its rules, the length every rule
 expands to, the remaining symbols, and where each document starts.  Any
-document can be decoded without the rest of the shard.
+document can be decoded without the rest of the shard.  The row's
+``vocabulary``, the number of ids that are no rules, also says whether
+symbols have 16 or 32 bits (``symbol_type``).
 """
 
 from __future__ import annotations
@@ -24,54 +26,68 @@ from pyspark.sql import functions as F
 from tessera.llm.chunks import ChunkEncoder
 from tessera.llm.common import ID, TEXT, bounded_broadcast, materialise, read_corpus
 
-SYMBOLS = 1 << 16  # ids and rules together fit in 16 bits
-_BINS = 22
+_LARGE = np.uint64(32)
+
+
+def symbol_type(vocabulary: int) -> np.dtype:
+    """Little-endian 16-bit symbols if ids leave a fifth of them to rules, else 32-bit."""
+    return np.dtype("<u2" if 5 * vocabulary <= 4 << 16 else "<u4")
 
 
 def compress(ids: np.ndarray, first_rule: int, least: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Re-Pair: (rules, symbols) for an array of ids below ``first_rule``.
 
     Rule ``k`` stands for the two symbols in its row and has the number
-    ``first_rule + k``.  A round counts pairs in hash bins, replaces the
-    most frequent ones by new symbols, and leaves overlaps to the next.
-    Rounds go on until no pair is replaced ``least`` times, which is when
-    the 8 bytes of a rule pay, or all symbols are used.
+    ``first_rule + k``.  A round replaces the most frequent pairs by new
+    symbols and leaves overlaps to the next.  Pairs never become more
+    frequent, so later rounds count only those that were frequent before
+    and the pairs of the new symbols.  Rounds go on until no pair is
+    replaced ``least`` times, which is when a rule pays, or all symbols are
+    used.
     """
+    kind = symbol_type(first_rule)
+    last = min(1 << 8 * kind.itemsize, first_rule + len(ids))
     symbols, rules = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)]
+    live = np.ones(len(symbols), bool)  # whether a pair that begins here may be frequent
+    live[-1:] = False
     number = first_rule
-    while number < SYMBOLS and len(symbols) > 1:
-        # Later rounds find pairs of the new symbols: keep some for them.
-        share = min(SYMBOLS - number, max(2048, (SYMBOLS - number) // 4))
-        pairs = symbols[:-1] << np.uint32(16) | symbols[1:]
-        bins = (pairs * np.uint32(0x9E3779B1)) >> np.uint32(32 - _BINS)
-        counts = np.bincount(bins, minlength=1 << _BINS)
-        frequent = np.flatnonzero(counts >= least)
-        frequent = frequent[np.argsort(-counts[frequent], kind="stable")][:share]
-        if not len(frequent):
+    while number < last:
+        at = np.flatnonzero(live)
+        pairs = symbols[at].astype(np.uint64) << _LARGE | symbols[at + 1]
+        ordered = np.sort(pairs)
+        starts = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+        counts = np.diff(starts, append=len(ordered))
+        often = counts >= least
+        if not often.any():
             break
-        pair_of = np.zeros(1 << _BINS, np.uint32)
-        pair_of[bins] = pairs
-        symbol_of = np.zeros(1 << _BINS, np.uint32)
-        symbol_of[frequent] = np.arange(1, len(frequent) + 1, dtype=np.uint32)
-        new = symbol_of[bins]
-        at = np.flatnonzero((new > 0) & (pair_of[bins] == pairs))
+        values, counts = ordered[starts[often]], counts[often]
+        place = np.minimum(np.searchsorted(values, pairs), len(values) - 1)
+        found = values[place] == pairs
+        live[at[~found]] = False
+        at, place = at[found], place[found]
+        # Later rounds find pairs of the new symbols: keep some for them.
+        share = min(last - number, max(2048, (last - number) // 4))
+        chosen = np.zeros(len(values), bool)
+        chosen[np.argsort(-counts, kind="stable")[:share]] = True
+        at, place = at[chosen[place]], place[chosen[place]]
         # In a run of overlapping pairs, replace every other one.
-        starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
-        at = at[(np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))) % 2 == 0]
-        # Overlaps and shared bins leave some pairs with too few places.
-        used = np.bincount(new[at], minlength=len(frequent) + 1)[1:] >= least
+        heads = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+        other = (np.arange(len(at)) - np.repeat(heads, np.diff(heads, append=len(at)))) % 2 == 0
+        at, place = at[other], place[other]
+        # Overlaps leave some pairs with too few places.
+        used = np.bincount(place, minlength=len(values)) >= least
         if not used.any():
             break
-        at = at[used[new[at] - 1]]
-        new[at] = (number - 1 + np.cumsum(used))[new[at] - 1]
-        frequent = frequent[used]
-        rules.append(np.stack([pair_of[frequent] >> np.uint32(16), pair_of[frequent] & np.uint32(0xFFFF)], axis=1))
-        number += len(frequent)
+        at, place = at[used[place]], place[used[place]]
+        rules.append(np.stack([values[used] >> _LARGE, values[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
+        symbols[at] = (number - 1 + np.cumsum(used))[place]
+        number += int(used.sum())
+        live[at] = live[at - (at > 0)] = True
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols[at] = new[at]
-        symbols = symbols[keep]
-    return np.concatenate(rules).astype(np.uint16), symbols.astype(np.uint16)
+        symbols, live = symbols[keep], live[keep]
+        live[-1:] = False
+    return np.concatenate(rules).astype(kind), symbols.astype(kind)
 
 
 @lru_cache(maxsize=2)
@@ -137,7 +153,8 @@ class CorpusTokenizer:
         return ChunkEncoder(self._encode_many, encode_chunks=self._encode_chunks)
 
 
-_SHARD = ("doc_ids array<long>, starts array<long>, n_ids long, rules binary, lengths binary, symbols binary")
+_SHARD = ("vocabulary int, doc_ids array<long>, starts array<long>, n_ids long, rules binary, lengths binary, "
+          "symbols binary")
 
 
 def write_shards(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2,
@@ -166,6 +183,7 @@ def write_shards(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2,
             for left, right in rules.tolist():
                 lengths.append(lengths[left] + lengths[right])
             return pa.record_batch({
+                "vocabulary": pa.array([tokens.size], pa.int32()),
                 "doc_ids": pa.array([ids], pa.list_(pa.int64())),
                 "starts": pa.array([np.cumsum([0, *counts[:-1]])], pa.list_(pa.int64())),
                 "n_ids": pa.array([sum(counts)], pa.int64()), "rules": pa.array([rules.tobytes()]),
@@ -190,7 +208,7 @@ def write_shards(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2,
     return materialise(ordered.mapInArrow(encode, _SHARD), "token-shards")
 
 
-def read_documents(shards: DataFrame, vocabulary: int) -> DataFrame:
+def read_documents(shards: DataFrame) -> DataFrame:
     """(doc_id, start, ids) of every document, ids as little-endian bytes.
 
     ``start`` counts the ids of all documents before it.
@@ -205,8 +223,10 @@ def read_documents(shards: DataFrame, vocabulary: int) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                rules = np.frombuffer(row["rules"], np.uint16).reshape(-1, 2)
-                symbols = np.frombuffer(row["symbols"], np.uint16)
+                vocabulary = row["vocabulary"]
+                kind = symbol_type(vocabulary)
+                rules = np.frombuffer(row["rules"], kind).reshape(-1, 2)
+                symbols = np.frombuffer(row["symbols"], kind)
                 lengths = np.concatenate([np.ones(vocabulary, np.int64), np.frombuffer(row["lengths"], np.uint32)])
                 ends, table = np.cumsum(lengths[symbols]), expansions(rules, vocabulary)
                 stops = [*row["starts"][1:], row["n_ids"]]
@@ -218,12 +238,12 @@ def read_documents(shards: DataFrame, vocabulary: int) -> DataFrame:
 
     placed = (shards.withColumn("shard", F.xxhash64("symbols", "rules", "doc_ids"))
               .join(bounded_broadcast(offsets.distinct()), "shard"))
-    return placed.select("doc_ids", "starts", "n_ids", "rules", "lengths", "symbols", "offset").mapInArrow(
+    return placed.select("vocabulary", "doc_ids", "starts", "n_ids", "rules", "lengths", "symbols", "offset").mapInArrow(
         decode, "doc_id long, start long, ids binary")
 
 
 def token_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Place, length and checksum of every document, read back from the shards."""
     shards = write_shards(read_corpus(spark, folder))
-    return read_documents(shards, 50_257).select(
+    return read_documents(shards).select(
         ID, "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -80,6 +80,20 @@ def test_shared_lines_stay_in_the_newest_document(docs):
     assert kept[5].text is None and kept[5].n_lines == 1 and kept[6].text == ""
 
 
+def test_line_runs_take_batches_in_any_order(spark):
+    lines = {i: [f"line {k} that several of the documents have" for k in range(9) if (i + k) % (k + 1) == 0] for i in range(12)}
+    docs = spark.createDataFrame([(i, "\n".join(found)) for i, found in lines.items()], "doc_id long, text string")
+    keys = line_runs.line_keys(docs).cache()
+    holders = [[i for i in lines if (i + k) % (k + 1) == 0] for k in range(9)]
+    for order in (range(12), [5, 11, 0, 3, 8, 1, 10, 2, 4, 9, 6, 7]):
+        runs = line_runs.LineRuns(fan=3)
+        for i in range(0, 12, 2):
+            runs.add(keys.where(keys.doc_id.isin(*list(order)[i:i + 2])))
+        found = sorted((r.documents, r.keeper) for r in runs.shared(3).collect())
+        assert found == sorted((len(h), max(h)) for h in holders if len(h) >= 3)
+        assert len(runs.levels) > 1 and all(len(level) < 3 for level in runs.levels)
+
+
 def test_benchmark_passage_with_replaced_words(spark, docs):
     words = _prose(2).split()[10:40]
     words[4] = words[20] = "other"
@@ -157,7 +171,7 @@ def test_token_files_round_trip(docs):
         ids = tokenizer.encode(row.text or "", add_special_tokens=False).ids + [2]
         rows.append((row.doc_id, start, np.array(ids, "<u4").tobytes()))
         start += len(ids)
-    got = token_grammar.read_documents(token_grammar.write_shards(docs), 50_257).collect()
+    got = token_grammar.read_documents(token_grammar.write_shards(docs)).collect()
     assert sorted((r.doc_id, r.start, bytes(r.ids)) for r in got) == sorted(rows)
 
 
@@ -169,6 +183,18 @@ def test_many_copies_become_few_symbols():
     assert 100 * (len(rules) + len(symbols)) < len(ids)
 
 
+@pytest.mark.parametrize("vocabulary", [300, 50_257, 65_000, 100_000, 70_000_000])
+def test_ids_of_any_vocabulary_survive(vocabulary):
+    rng = np.random.default_rng(5)
+    rare = rng.integers(0, vocabulary, 4000, np.uint32)
+    for ids in (np.concatenate([rare, np.tile(rare[:50], 30), np.full(99, vocabulary - 1, np.uint32)]), rare[:1], rare[:0]):
+        rules, symbols = token_grammar.compress(ids, vocabulary)
+        spelt = {}
+        for k, pair in enumerate(rules.tolist(), vocabulary):
+            spelt[k] = [i for s in pair for i in spelt.get(s, [s])]
+        assert [i for s in symbols.tolist() for i in spelt.get(s, [s])] == ids.tolist()
+
+
 def test_shards_are_balanced_and_keep_copies_together(docs):
     rows = sharding.balanced_shards(docs, 3).collect()
     assert len(rows) == docs.count()
