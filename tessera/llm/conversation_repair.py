@@ -285,7 +285,8 @@ def repair_report(rows: DataFrame, conversations: DataFrame | None = None) -> Da
     # Turns leave a task in order, so they are hashed there without a shuffle.
     hashed = repaired_turns(rows, found).mapInArrow(_hashes, "repaired_id long, repaired_sha256 string")
     if conversations is not None:
-        named = conversations.select(F.col("conv_id").cast("long")).distinct().join(found.select("conv_id"), "conv_id", "left_anti")
+        named = (conversations.select(F.col("conv_id").cast("long")).distinct()
+                 .join(found.select("conv_id"), "conv_id", "left_anti"))
         found = found.unionByName(named, allowMissingColumns=True)
     counts = [F.coalesce(c, F.lit(0)).alias(c) for c in _SUMMARY.names[1:-1]]
     return (found.join(hashed, F.col("conv_id").eqNullSafe(F.col("repaired_id")), "left")

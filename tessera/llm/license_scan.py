@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import ID, TEXT, bounded_broadcast, read_corpus, text_bytes, window_hashes, word_hashes
+from tessera.llm.common import ID, bounded_broadcast, read_corpus, text_bytes, window_hashes, word_hashes
 
 # Names of licenses, which must stand word by word.
 NAMES = {
