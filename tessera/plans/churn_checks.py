@@ -91,7 +91,8 @@ def calibration(cells: DataFrame, model: AftModel, months: list[int] | None = No
         *[F.min(F.when(F.col("time") <= month, F.col("survival"))).alias(f"o{month}") for month in months])
     stacked = ", ".join(f"{month}, p{month}, o{month}" for month in months)
     return (predicted.join(observed, ["covariate", "value"])
-            .selectExpr("covariate", "value", "subjects", "longest", f"stack({len(months)}, {stacked}) AS (month, predicted, seen)")
+            .selectExpr("covariate", "value", "subjects", "longest",
+                        f"stack({len(months)}, {stacked}) AS (month, predicted, seen)")
             .select("covariate", "value", F.col("month").cast("int"), "subjects", "predicted",
                     F.when(F.col("month") <= F.col("longest"), F.col("seen")).alias("observed")))
 

@@ -115,7 +115,8 @@ def pair_enrichment(spark: SparkSession, root: str) -> DataFrame:
 def _repertoire_report(calls: DataFrame) -> DataFrame:
     """Pair usage and its diversity per repertoire; see ``repertoire_report``."""
     called = F.col("v_call").isNotNull() & F.col("j_call").isNotNull()
-    pairs = (calls.groupBy("repertoire_id", F.when(called, F.col("v_call")).alias("v"), F.when(called, F.col("j_call")).alias("j"))
+    pairs = (calls.groupBy("repertoire_id", F.when(called, F.col("v_call")).alias("v"),
+                           F.when(called, F.col("j_call")).alias("j"))
              .agg(F.count(F.lit(1)).alias("n")))
     paired = F.when(F.col("v").isNotNull(), F.col("n"))
     top = F.min(F.when(F.col("v").isNotNull(), F.struct((-F.col("n")).alias("n"), "v", "j")))

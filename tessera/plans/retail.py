@@ -169,7 +169,8 @@ def headline_findings(raw: DataFrame, clean: DataFrame) -> DataFrame:
     smaller text.  Without clean lines counts are 0 and the rest is NULL.
     """
     hour = F.hour("InvoiceDate")
-    invoices = (clean.groupBy("InvoiceNo").agg(F.count(F.lit(1)).alias("lines"), F.max((hour >= 10) & (hour < 15)).alias("midday"))
+    invoices = (clean.groupBy("InvoiceNo")
+                .agg(F.count(F.lit(1)).alias("lines"), F.max((hour >= 10) & (hour < 15)).alias("midday"))
                 .agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("clean_rows"), F.count(F.lit(1)).alias("orders"),
                      F.count_if("midday").alias("midday_orders")))
 

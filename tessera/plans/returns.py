@@ -29,7 +29,8 @@ def matched_returns(raw: DataFrame) -> DataFrame:
     total = Window.partitionBy("CustomerID", "StockCode").orderBy("handed_in", F.desc("least"))
     moves = (bought.unionByName(known, allowMissingColumns=True)
              .withColumn("handed_in", F.coalesce(F.sum("units").over(so_far), F.lit(0)))
-             .withColumn("room", F.when(F.col("units").isNotNull(), F.coalesce(F.sum("bought").over(so_far), F.lit(0)) - F.col("handed_in")))
+             .withColumn("so_far", F.coalesce(F.sum("bought").over(so_far), F.lit(0)))
+             .withColumn("room", F.when(F.col("units").isNotNull(), F.col("so_far") - F.col("handed_in")))
              .withColumn("least", F.least(F.lit(0), F.min("room").over(so_far)))
              .where(F.col("units").isNotNull()).withColumn("all_taken", F.col("handed_in") + F.col("least")))
     taken = F.col("all_taken") - F.coalesce(F.lag("all_taken").over(total), F.lit(0))

@@ -39,7 +39,8 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     last = F.max(F.add_months("cohort_month", F.col("months_since"))).over(Window.partitionBy())
     cohorts = (counts.withColumn("last", last).where("months_since = 0")
                .select("cohort_month", F.col("active_customers").alias("customers"),
-                       F.explode(F.sequence(F.lit(0), F.months_between("last", "cohort_month").cast("int"))).alias("months_since")))
+                       F.explode(F.sequence(F.lit(0), F.months_between("last", "cohort_month").cast("int")))
+                       .alias("months_since")))
     active_customers = F.coalesce("active_customers", F.lit(0))
     return (cohorts.join(counts, ["cohort_month", "months_since"], "left")
             .select("cohort_month", "months_since", "customers", active_customers.alias("active_customers"),
@@ -59,7 +60,8 @@ WITH c AS (SELECT DISTINCT CustomerID, date_trunc('month', InvoiceDate)::DATE AS
            FROM (""" + retail.CLEAN_SQL + """) WHERE CustomerID IS NOT NULL),
 f AS (SELECT CustomerID, min(month) AS cohort_month FROM c GROUP BY CustomerID),
 s AS (SELECT cohort_month, count(*)::BIGINT AS customers FROM f GROUP BY cohort_month),
-g AS (SELECT cohort_month, customers, unnest(range(0, date_diff('month', cohort_month, (SELECT max(month) FROM c)) + 1)) AS k FROM s)
+g AS (SELECT cohort_month, customers,
+             unnest(range(0, date_diff('month', cohort_month, (SELECT max(month) FROM c)) + 1)) AS k FROM s)
 SELECT g.cohort_month, g.k::INTEGER AS months_since, g.customers, count(c.CustomerID)::BIGINT AS active_customers,
        count(c.CustomerID) / g.customers AS retention
 FROM g LEFT JOIN f ON f.cohort_month = g.cohort_month

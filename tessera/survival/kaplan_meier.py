@@ -29,7 +29,8 @@ def event_table(subjects: DataFrame, duration: str, event: str, groups: list[str
     """(groups..., time, at_risk, events, censored, survival) per distinct time.
 
     ``event`` is 1 for an event and 0 for censoring; a row counts as many
-    equal subjects as its column ``weight`` says.  Time 0 is added to a group that has no subject at time 0, with no events and survival 1.
+    equal subjects as its column ``weight`` says.  Time 0 is added to a
+    group that has no subject at time 0, with no events and survival 1.
     Running values use ``operators.running`` (one window when the table of
     distinct times is small, a two-level scan otherwise).
     """
