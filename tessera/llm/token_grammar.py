@@ -27,6 +27,7 @@ from tessera.llm.chunks import ChunkEncoder
 from tessera.llm.common import ID, TEXT, bounded_broadcast, materialise, read_corpus
 
 _LARGE = np.uint64(32)
+_BINS, _SHIFT, _MIX = 1 << 20, np.uint64(44), np.uint64(0x9E3779B97F4A7C15)
 
 
 def symbol_type(vocabulary: int) -> np.dtype:
@@ -54,17 +55,23 @@ def compress(ids: np.ndarray, first_rule: int, least: int = 5) -> tuple[np.ndarr
     while number < last:
         at = np.flatnonzero(live)
         pairs = symbols[at].astype(np.uint64) << _LARGE | symbols[at + 1]
-        ordered = np.sort(pairs)
+        # Most rare pairs are alone in their hash bin and need not be sorted.
+        bins = (pairs * _MIX >> _SHIFT).astype(np.int64)
+        shared = np.bincount(bins, minlength=_BINS)[bins] >= least
+        live[at[~shared]] = False
+        at, pairs = at[shared], pairs[shared]
+        order = np.argsort(pairs)
+        ordered = pairs[order]
         starts = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
         counts = np.diff(starts, append=len(ordered))
         often = counts >= least
         if not often.any():
             break
+        place = np.empty(len(pairs), np.int64)  # of each pair among the frequent ones, or -1
+        place[order] = np.repeat(np.where(often, np.cumsum(often) - 1, -1), counts)
         values, counts = ordered[starts[often]], counts[often]
-        place = np.minimum(np.searchsorted(values, pairs), len(values) - 1)
-        found = values[place] == pairs
-        live[at[~found]] = False
-        at, place = at[found], place[found]
+        live[at[place < 0]] = False
+        at, place = at[place >= 0], place[place >= 0]
         # Later rounds find pairs of the new symbols: keep some for them.
         share = min(last - number, max(2048, (last - number) // 4))
         chosen = np.zeros(len(values), bool)
@@ -150,7 +157,7 @@ class CorpusTokenizer:
 
     @cached_property
     def encode(self) -> ChunkEncoder:
-        return ChunkEncoder(self._encode_many, encode_chunks=self._encode_chunks)
+        return ChunkEncoder(self._encode_many, limit=128 << 20, encode_chunks=self._encode_chunks)
 
 
 _SHARD = ("vocabulary int, doc_ids array<long>, starts array<long>, n_ids long, rules binary, lengths binary, "
