@@ -29,9 +29,14 @@ def _non_positive() -> F.Column:
     return ~F.coalesce((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0), F.lit(False))
 
 
+def is_purchase() -> F.Column:
+    """Whether a line is no cancellation and has a positive quantity and price."""
+    return ~_cancelled() & ~_non_positive()
+
+
 def passing_lines(raw: DataFrame) -> DataFrame:
     """Drop cancellations and non-positive quantities or prices."""
-    return raw.filter(~_cancelled() & ~_non_positive())
+    return raw.filter(is_purchase())
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from tessera.plans import retail
 
 
+def _spread(lines: DataFrame, total: int, *keys: str) -> DataFrame:
+    """``lines`` with equal ``keys`` together, in one task for every 100,000 of ``total`` lines.
+
+    What a task holds then stays the same, however long the table is.
+    """
+    return lines.repartition(total // 100_000 + 1, *keys)
+
+
 def matched_returns(raw: DataFrame) -> DataFrame:
     """Every return line with the units ``taken`` back from purchases and those ``unmatched``.
 
@@ -17,32 +25,33 @@ def matched_returns(raw: DataFrame) -> DataFrame:
     running values give: no return needs to look for its purchases.  Returns
     without a customer are unmatched.
     """
-    returns = (raw.where(F.col("InvoiceNo").startswith("C") & (F.col("Quantity") < 0)).dropDuplicates(retail.COLUMNS)
-               .withColumn("units", -F.col("Quantity").cast("long")))
-    bought = (retail.clean_lines(raw).where(F.col("CustomerID").isNotNull()).groupBy("CustomerID", "StockCode", "InvoiceDate")
-              .agg(F.sum("Quantity").alias("bought")))
-    known = returns.where(F.col("CustomerID").isNotNull())
-    # One window per customer and product; a purchase counts for returns of the same minute.
+    is_return = F.col("InvoiceNo").startswith("C") & (F.col("Quantity") < 0)
+    units = F.abs(F.col("Quantity").cast("long"))
+    known = raw.where(F.col("CustomerID").isNotNull() & (retail.is_purchase() | is_return))
+    lines = (_spread(known, raw.count(), "CustomerID", "StockCode").dropDuplicates(retail.COLUMNS)
+             .withColumns({"is_return": is_return, "units": units}))
+    # One sort per customer and product; a purchase counts for returns of the same minute.
     so_far = (Window.partitionBy("CustomerID", "StockCode")
-              .orderBy("InvoiceDate", F.col("units").isNotNull(), "UnitPrice", "InvoiceNo", "units")
+              .orderBy("InvoiceDate", "is_return", "UnitPrice", "InvoiceNo", "units")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = Window.partitionBy("CustomerID", "StockCode").orderBy("handed_in", F.desc("least"))
-    moves = (bought.unionByName(known, allowMissingColumns=True)
-             .withColumn("handed_in", F.coalesce(F.sum("units").over(so_far), F.lit(0)))
-             .withColumn("so_far", F.coalesce(F.sum("bought").over(so_far), F.lit(0)))
-             .withColumn("room", F.when(F.col("units").isNotNull(), F.col("so_far") - F.col("handed_in")))
+    moves = (lines.withColumns({"handed_in": F.sum(F.when(F.col("is_return"), F.col("units")).otherwise(0)).over(so_far),
+                                "bought": F.sum(F.when(F.col("is_return"), 0).otherwise(F.col("units"))).over(so_far)})
+             .withColumn("room", F.when(F.col("is_return"), F.col("bought") - F.col("handed_in")))
              .withColumn("least", F.least(F.lit(0), F.min("room").over(so_far)))
-             .where(F.col("units").isNotNull()).withColumn("all_taken", F.col("handed_in") + F.col("least")))
+             .where("is_return").withColumn("all_taken", F.col("handed_in") + F.col("least")))
     taken = F.col("all_taken") - F.coalesce(F.lag("all_taken").over(total), F.lit(0))
     matched = moves.withColumn("taken", taken).select(*retail.COLUMNS, "units", "taken")
-    guests = returns.where(F.col("CustomerID").isNull()).select(*retail.COLUMNS, "units", F.lit(0).cast("long").alias("taken"))
+    guests = (raw.where(F.col("CustomerID").isNull() & is_return).dropDuplicates(retail.COLUMNS)
+              .select(*retail.COLUMNS, units.alias("units"), F.lit(0).cast("long").alias("taken")))
     return matched.unionByName(guests).select(*retail.COLUMNS, "taken", (F.col("units") - F.col("taken")).alias("unmatched"))
 
 
 def product_returns(raw: DataFrame, returns: DataFrame) -> DataFrame:
     """Units sold and returned, revenue and refunds per product."""
-    sales = retail.clean_lines(raw).select("StockCode", F.col("Quantity").cast("long").alias("sold"),
-                                           (F.col("Quantity") * F.col("UnitPrice")).alias("revenue"))
+    sales = (retail.clean_lines(_spread(raw, raw.count(), "InvoiceNo", "StockCode"))
+             .select("StockCode", F.col("Quantity").cast("long").alias("sold"),
+                     (F.col("Quantity") * F.col("UnitPrice")).alias("revenue")))
     back = returns.select("StockCode", F.col("taken").alias("returned"), "unmatched",
                           (F.col("taken") * F.col("UnitPrice")).alias("refunds"))
     names = ["sold", "returned", "unmatched", "revenue", "refunds"]

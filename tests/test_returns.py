@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import retail, returns
 
@@ -40,3 +41,15 @@ def test_returns_take_back_earlier_purchases(spark, tables, tmp_path, table_set)
         assert row.net_revenue == pytest.approx(revenue - refunds, abs=1e-4)
     assert sum(r.unmatched for r in spark.read.parquet(str(tmp_path / "unmatched_returns")).collect()) == \
         sum(row[2] for row in expected.values())
+
+
+def test_tasks_stay_small_however_many_lines(spark):
+    raw = spark.range(450_000).selectExpr(
+        "if(id % 9 = 0, 'C', '') || id AS InvoiceNo", "string(id % 89) AS StockCode", "'LAMP' AS Description",
+        "if(id % 9 = 0, -1, 2) AS Quantity", "timestamp_ntz'2011-01-01' + make_dt_interval(0, 0, 0, id) AS InvoiceDate",
+        "double(3) AS UnitPrice", "id % 1009 AS CustomerID", "'France' AS Country")
+    found = returns.matched_returns(raw)
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*").alias("lines")).collect()
+    assert sum(t.lines for t in tasks) == 50_000 and max(t.lines for t in tasks) < 20_000
+    # Purchases and returns are sorted once together, the returns once more.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Sort [") == 2
