@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tessera.llm import byte_bpe, line_runs, near_duplicates, quality_rules, secret_scan, sharding, token_grammar
+from tessera.llm import byte_bpe, chunks, line_runs, near_duplicates, quality_rules, secret_scan, sharding, token_grammar
 
 SPACE = " \t\n\v\f\r"
 WORDS = [a + b for a in ("ba", "ko", "mi", "tu", "re", "éa") for b in ("lan", "sor", "vek", "dim", "pon", "gar")]
@@ -183,3 +183,16 @@ def test_pipeline_stages_take_empty_tables(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder).count() == 0
+
+
+def test_words_before_another_mark_are_not_encoded_again():
+    asked = []
+
+    def encode(texts):
+        asked.extend(texts)
+        return [np.frombuffer(text.encode("utf-32-le"), "<u4").tobytes() for text in texts]
+
+    encoder = chunks.ChunkEncoder(encode)
+    texts = ["a lamp, a lamp. a lamp", "the lamp; lamp\nand  lamp", " lamp! ", ""]
+    assert ["".join(map(chr, ids)) for ids in encoder(texts)] == texts
+    assert asked.count(" lamp") == 1 and not {" lamp,", " lamp.", " lamp;"} & set(asked)
