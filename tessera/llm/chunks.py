@@ -33,11 +33,8 @@ class ChunkEncoder:
 
     _ENTRY = 180  # bytes of a chunk and its ids besides their characters
 
-    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], limit: int = 64 << 20,
-                 encode_chunks: Callable[[list[str]], list[bytes]] | None = None):
-        # encode_chunks may encode strings whose only space is their first
-        # character in some faster way.
-        self.encode_many, self.encode_chunks = encode_many, encode_chunks or encode_many
+    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], limit: int = 64 << 20):
+        self.encode_many = encode_many
         self.limit, self.size = limit, 0
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -105,10 +102,7 @@ class ChunkEncoder:
         needed.update(dict.fromkeys(word for word, _ in cut.values() if word not in known))
         known.update({chunk: older[chunk] for chunk in needed if chunk in older})
         fresh = [chunk for chunk in needed if chunk not in known]
-        plain = [chunk for chunk in fresh if chunk and not chunk[-1].isspace()]
-        known.update(zip(plain, self.encode_chunks([" " + chunk for chunk in plain])))
-        odd = [chunk for chunk in fresh if chunk not in known]
-        known.update(zip(odd, self.encode_many([" " + chunk for chunk in odd])))
+        known.update(zip(fresh, self.encode_many([" " + chunk for chunk in fresh])))
         rests = list({rest for _, rest in cut.values()})
         ids = dict(zip(rests, self.encode_many(rests)))
         known.update({chunk: known[word] + ids[rest] for chunk, (word, rest) in cut.items()})

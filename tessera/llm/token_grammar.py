@@ -13,21 +13,20 @@ symbols have 16 or 32 bits (``symbol_type``).
 from __future__ import annotations
 
 import os
-from array import array
+import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.chunks import ChunkEncoder
 from tessera.llm.common import ID, TEXT, bounded_broadcast, materialise, read_corpus
+from tessera.llm.pieces import PieceEncoder, ranges
 
 _LARGE = np.uint64(32)
-_BINS, _SHIFT, _MIX = 1 << 20, np.uint64(44), np.uint64(0x9E3779B97F4A7C15)
 
 
 def symbol_type(vocabulary: int) -> np.dtype:
@@ -52,47 +51,56 @@ def compress(ids: np.ndarray, first_rule: int, least: int = 5) -> tuple[np.ndarr
     live = np.ones(len(symbols), bool)  # whether a pair that begins here may be frequent
     live[-1:] = False
     number = first_rule
+    width, bits = last.bit_length(), len(ids).bit_length()
     while number < last:
+        # Sorting numbers made of a pair and its place brings equal pairs together.
         at = np.flatnonzero(live)
-        pairs = symbols[at].astype(np.uint64) << _LARGE | symbols[at + 1]
-        # Most rare pairs are alone in their hash bin and need not be sorted.
-        bins = (pairs * _MIX >> _SHIFT).astype(np.int64)
-        shared = np.bincount(bins, minlength=_BINS)[bins] >= least
-        live[at[~shared]] = False
-        at, pairs = at[shared], pairs[shared]
-        order = np.argsort(pairs)
-        ordered = pairs[order]
-        starts = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
-        counts = np.diff(starts, append=len(ordered))
+        pairs = symbols[at].astype(np.int64)
+        if 2 * width + bits < 64:
+            pairs <<= width
+            pairs |= symbols[1:][at]
+        else:  # too long for one number: sort by the pairs' ranks
+            pairs = np.unique(pairs.astype(np.uint64) << _LARGE | symbols[1:][at].astype(np.uint64),
+                              return_inverse=True)[1]
+        pairs <<= bits
+        at |= pairs
+        at.sort()
+        np.right_shift(at, bits, out=pairs)
+        at &= (1 << bits) - 1
+        starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+        counts = np.diff(starts, append=len(pairs))
         often = counts >= least
         if not often.any():
             break
-        place = np.empty(len(pairs), np.int64)  # of each pair among the frequent ones, or -1
-        place[order] = np.repeat(np.where(often, np.cumsum(often) - 1, -1), counts)
-        values, counts = ordered[starts[often]], counts[often]
-        live[at[place < 0]] = False
-        at, place = at[place >= 0], place[place >= 0]
+        live[at[np.repeat(~often, counts)]] = False
+        starts, counts = starts[often], counts[often]
         # Later rounds find pairs of the new symbols: keep some for them.
         share = min(last - number, max(2048, (last - number) // 4))
-        chosen = np.zeros(len(values), bool)
-        chosen[np.argsort(-counts, kind="stable")[:share]] = True
-        at, place = at[chosen[place]], place[chosen[place]]
+        chosen = np.sort(np.argsort(-counts, kind="stable")[:share])
+        starts, counts = starts[chosen], counts[chosen]
+        firsts = at[starts]
+        values = np.stack([symbols[firsts], symbols[firsts + 1]], axis=1)
+        # Back to the order of the text, with each place's pair in the low bits.
+        found = at[ranges(starts, counts)] << 32 | np.repeat(np.arange(len(values)), counts)
+        found.sort()
+        at, place = found >> 32, found & 0xFFFFFFFF
         # In a run of overlapping pairs, replace every other one.
         heads = np.flatnonzero(np.diff(at, prepend=-2) != 1)
-        other = (np.arange(len(at)) - np.repeat(heads, np.diff(heads, append=len(at)))) % 2 == 0
+        other = (at - np.repeat(at[heads], np.diff(heads, append=len(at)))) & 1 == 0
         at, place = at[other], place[other]
         # Overlaps leave some pairs with too few places.
         used = np.bincount(place, minlength=len(values)) >= least
         if not used.any():
             break
         at, place = at[used[place]], place[used[place]]
-        rules.append(np.stack([values[used] >> _LARGE, values[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
+        rules.append(values[used])
         symbols[at] = (number - 1 + np.cumsum(used))[place]
         number += int(used.sum())
         live[at] = live[at - (at > 0)] = True
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols, live = symbols[keep], live[keep]
+        kept = np.flatnonzero(keep)
+        symbols, live = symbols[kept], live[kept]
         live[-1:] = False
     return np.concatenate(rules).astype(kind), symbols.astype(kind)
 
@@ -111,14 +119,6 @@ def expansions(rules: np.ndarray, first_rule: int) -> list[bytes]:
     return table
 
 
-def decode_range(symbols: np.ndarray, ends: np.ndarray, table: list[bytes], start: int, stop: int) -> bytes:
-    """Ids ``start`` to ``stop`` of a shard; ``ends`` are the symbols' running lengths."""
-    first, last = np.searchsorted(ends, [start, stop - 1], "right")
-    data = b"".join(map(table.__getitem__, symbols[first:last + 1].tolist()))
-    skip = start - (int(ends[first - 1]) if first else 0)
-    return data[4 * skip:4 * (skip + stop - start)]
-
-
 class CorpusTokenizer:
     """A tokenizer definition, loaded once per process."""
 
@@ -139,25 +139,51 @@ class CorpusTokenizer:
         return self._tokenizer.get_vocab_size()
 
     @cached_property
-    def _after_space(self) -> np.ndarray:
-        """Whether each id's token begins with a space."""
-        return np.array([(self._tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(self.size)])
+    def _widths(self) -> np.ndarray:
+        """The bytes each id stands for; byte-level tokens have a character for each."""
+        return np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(self.size)])
 
-    def _encode_many(self, texts: list[str]) -> list[bytes]:
-        return [array("I", encoding.ids).tobytes()
+    @cached_property
+    def _added(self) -> str:
+        """A pattern of the strings that are tokens wherever they stand."""
+        return "|".join(re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values())
+
+    def _encode_many(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(encoding.ids, np.uint32)
                 for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """Encode chunks in a row; each begins at the only token with a space."""
-        found = []
-        for data in self._encode_many(["".join(chunks[i:i + 500]) for i in range(0, len(chunks), 500)]):
-            starts = (4 * np.flatnonzero(self._after_space[np.frombuffer(data, "<u4")])).tolist()
-            found += [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
-        return found
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and how many each has."""
+        texts, sizes = pieces.to_numpy(zero_copy_only=False).tolist(), pc.binary_length(pieces).to_numpy()
+        # Pieces that begin with a space and end in no white space can stand in a row.
+        joined = np.array([text[0] == " " and not text[-1].isspace() for text in texts], bool)
+        order = np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)])
+        rows = [texts[i] for i in order.tolist()]
+        many = int(joined.sum())
+        found = self._encode_many(["".join(rows[i:min(i + 500, many)]) for i in range(0, many, 500)] + rows[many:])
+        ids = np.concatenate([np.zeros(0, np.uint32), *found])
+        ends = np.cumsum(self._widths[ids])
+        stops = np.searchsorted(ends, np.cumsum(sizes[order]), "right")
+        if len(ids) and ends[-1] != sizes.sum():  # the tokenizer changes characters
+            found = self._encode_many(rows)
+            ids, stops = np.concatenate(found), np.cumsum([len(row) for row in found])
+        counts = np.diff(stops, prepend=0)
+        back = np.argsort(order)
+        return ids[ranges((stops - counts)[back], counts[back])], counts[back]
 
     @cached_property
-    def encode(self) -> ChunkEncoder:
-        return ChunkEncoder(self._encode_many, limit=128 << 20, encode_chunks=self._encode_chunks)
+    def _pieces(self) -> PieceEncoder:
+        return PieceEncoder(self._encode_pieces)
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of every text of a column without NULLs."""
+        whole = np.zeros(len(texts), bool)
+        if self._added:
+            whole = pc.match_substring_regex(texts, self._added).to_numpy(zero_copy_only=False)
+        # Texts with added tokens are left to the tokenizer as they are.
+        found = self._pieces(pc.if_else(pa.array(whole), "", texts) if whole.any() else texts)
+        for i, ids in enumerate(found):
+            yield self._encode_many([texts[i].as_py()])[0] if whole[i] else ids
 
 
 _SHARD = ("vocabulary int, doc_ids array<long>, starts array<long>, n_ids long, rules binary, lengths binary, "
@@ -199,7 +225,7 @@ def write_shards(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2,
 
         size = 0
         for batch in batches:
-            for doc, found in zip(batch[ID].to_pylist(), tokens.encode(batch[TEXT].to_pylist())):
+            for doc, found in zip(batch[ID].to_pylist(), tokens.encode(batch[TEXT])):
                 ids.append(doc)
                 parts += [found, end]
                 counts.append(len(found) + 1)
@@ -232,16 +258,17 @@ def read_documents(shards: DataFrame) -> DataFrame:
             for row in batch.to_pylist():
                 vocabulary = row["vocabulary"]
                 kind = symbol_type(vocabulary)
-                rules = np.frombuffer(row["rules"], kind).reshape(-1, 2)
                 symbols = np.frombuffer(row["symbols"], kind)
                 lengths = np.concatenate([np.ones(vocabulary, np.int64), np.frombuffer(row["lengths"], np.uint32)])
-                ends, table = np.cumsum(lengths[symbols]), expansions(rules, vocabulary)
-                stops = [*row["starts"][1:], row["n_ids"]]
+                table = expansions(np.frombuffer(row["rules"], kind).reshape(-1, 2), vocabulary)
+                expanded = np.frombuffer(b"".join(table), "<u4")
+                ids = expanded[ranges((np.cumsum(lengths) - lengths)[symbols], lengths[symbols])]
+                bounds = 4 * np.array([*row["starts"], row["n_ids"]])
                 yield pa.record_batch({
                     "doc_id": pa.array(row["doc_ids"], pa.int64()),
                     "start": pa.array([row["offset"] + s for s in row["starts"]], pa.int64()),
-                    "ids": pa.array([decode_range(symbols, ends, table, s, e)
-                                     for s, e in zip(row["starts"], stops)], pa.binary())})
+                    "ids": pa.Array.from_buffers(pa.binary(), len(row["starts"]), [
+                        None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids)])})
 
     placed = (shards.withColumn("shard", F.xxhash64("symbols", "rules", "doc_ids"))
               .join(bounded_broadcast(offsets.distinct()), "shard"))

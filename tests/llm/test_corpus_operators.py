@@ -7,11 +7,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import byte_bpe, common, decontamination, line_runs, near_duplicates, quality_kernel
-from tessera.llm import quality_rules, secret_scan, sharding, token_grammar, toxicity
+from tessera.llm import pieces, quality_rules, secret_scan, sharding, token_grammar, toxicity
 
 SCHEMA = "doc_id long, text string, source string, n_lines string"
 WORDS = [a + b for a in ("ba", "ko", "mi", "tu", "re") for b in ("lan", "sor", "vek", "dim", "pon", "gar")]
@@ -252,3 +253,30 @@ def test_empty_tables(spark, docs):
     assert quality_kernel.fit_quality(docs, labels).score(np.zeros((1, 12)))[0] == 0.5
     assert toxicity.fit_toxicity(docs, labels).score(b"any") == 0.5
     assert quality_rules.fit_rules(docs, labels) == []
+
+
+def test_distinct_pieces_are_encoded_once_and_as_in_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as lines:
+        tokens = token_grammar.CorpusTokenizer(lines.read())
+    # Texts made up for the test, with white space and marks of many kinds.
+    parts = ["a", "The", "it's", "l'eau", ",", ".", "'", "'s", "\n", "\n\n", " ", " ", "  ", "é", "×", "÷",
+             " ", "　", " ", "”", "слово", "中", "12", "\t", "\r\n",
+             "é", "<|endoftext|>", "<|", "|>", "\U0001f600", "_", "\x1c", "\x85", "​", "҂"]
+    rng = random.Random(6)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(5000)] + ["", "\n", " "]
+    expected = [e.ids for e in tokens._tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in tokens.encode(pa.array(texts))] == expected
+
+    asked = []
+
+    def encode(column):
+        found = column.to_pylist()
+        asked.extend(found)
+        return np.frombuffer("".join(found).encode("utf-32-le"), np.uint32), np.array([*map(len, found)], np.int64)
+
+    encoder = pieces.PieceEncoder(encode, limit=1000)
+    texts = ["a lamp, a lamp. a lamp", "the lamp; lamp\nand  lamp", " lamp! ", "", *map(str, range(300)), "a lamp"]
+    assert ["".join(map(chr, ids)) for ids in encoder(pa.array(texts))] == texts
+    assert len(asked) == len(set(asked)) and not {" lamp,", " lamp.", " lamp;"} & set(asked)
+    # Small groups of texts fill the memory again and again.
+    assert ["".join(map(chr, ids)) for ids in encoder(pa.array(texts), 40)] == texts
